@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import _c, clean_text, trim_ws
+from .text import _c, trim_ws
 
 # Canonical protein class labels; lookups match them case-insensitively.
 CANONICAL_LABELS = [
@@ -123,10 +123,10 @@ def format_label(c) -> Column:
 
     Blank, ``n/a`` and ``na`` give null; a known label (any case) gets its
     canonical spelling; ``Known: suffix`` gives the canonicalised suffix;
-    anything else is returned cleaned and trimmed.
+    anything else is returned trimmed, inner characters unchanged.
     """
     m = _label_map()
-    t = clean_text(c)
+    t = trim_ws(F.coalesce(_c(c).cast("string"), F.lit("")))
     low = F.lower(t)
     parts = F.split(t, ":", 2)
     prefix = trim_ws(F.get(parts, 0))

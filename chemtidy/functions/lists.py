@@ -96,7 +96,7 @@ def merge_token_lists(*arrays: Column) -> Column:
 
 def hierarchy_tokens(c) -> Column:
     """Split a class path on ``.``, ``:`` or ``>``; tokens trimmed, blanks dropped."""
-    parts = F.transform(F.split(clean_text(c), r"[.:>]"), lambda x: trim_ws(x))
+    parts = F.transform(F.split(F.coalesce(_c(c), F.lit("")), r"[.:>]"), lambda x: trim_ws(x))
     return F.filter(parts, lambda x: x != "")
 
 
