@@ -212,3 +212,31 @@ def document_metrics_zero_filled(spark: SparkSession, root: str) -> DataFrame:
                                            read_table(spark, root, "activity"),
                                            read_table(spark, root, "citation_fraction"),
                                            zero_fill=True)
+
+
+def activity_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the activity exports into a keyed current-state table and read it back.
+
+    The table and the stream checkpoint live in a fresh folder under the
+    session's shared checkpoint folder.
+    """
+    from ..session import scratch_path
+    from ..sources.tables import table_path
+    from ..streaming import activity as S
+    base = scratch_path(spark, "activity-current-state")
+    query = S.start_current_state_upsert(S.read_activity_stream(spark, table_path(root, "activity")),
+                                         f"{base}/table", f"{base}/checkpoint")
+    S.run_to_end(query)
+    return S.read_current_state(spark, f"{base}/table")
+
+
+def activity_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the activity exports into running per-publication counts and read them back."""
+    from ..session import scratch_path
+    from ..sources.tables import table_path
+    from ..streaming import activity as S
+    base = scratch_path(spark, "activity-counts")
+    query = S.start_citation_counts(S.read_activity_stream(spark, table_path(root, "activity")),
+                                    f"{base}/table", f"{base}/checkpoint")
+    S.run_to_end(query)
+    return S.read_citation_counts(spark, f"{base}/table")

@@ -145,3 +145,10 @@ WITH per_row AS (
 SELECT activity_id, sum(n)::BIGINT AS n_rows, count(*)::BIGINT AS n_variants
 FROM per_row GROUP BY activity_id HAVING sum(n) > 1
 """
+
+ACTIVITY_COUNTS_STREAM_SQL = f"""
+SELECT document_chembl_id, count(*)::BIGINT AS n_activity,
+       count(*) FILTER (WHERE coalesce({_CITATION}, false))::BIGINT AS citations
+FROM activity WHERE document_chembl_id IS NOT NULL
+GROUP BY document_chembl_id
+"""

@@ -66,7 +66,7 @@ def _present(df: DataFrame, name: str) -> Column:
 
 def pmid_digits(c: Column) -> Column:
     """A trailing ``.0`` dropped, then every non-ASCII-digit removed; null when nothing is left."""
-    return F.nullif(digits_only(F.regexp_replace(c, r"\.0$", "")), F.lit(""))
+    return F.nullif(digits_only(F.regexp_replace(c, r"\.0\z", "")), F.lit(""))
 
 
 def resolved_pmid(df: DataFrame, candidates: Sequence[str] = PMID_CANDIDATES) -> Column:
