@@ -38,17 +38,59 @@ def root():
     return data_root("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(root):
+def duck_views(folder: str, ordered: bool = False):
+    """A DuckDB connection with one view per table; ``ordered`` adds ``file_row_number``."""
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    opt = ", file_row_number = true" if ordered else ""
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet'{opt})")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(root):
+    con = duck_views(root)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def duck_ordered(root):
+    con = duck_views(root, ordered=True)
     yield con
     con.close()
 
 
+@pytest.fixture(scope="session")
+def odd_root():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_root):
+    con = duck_views(odd_root, ordered=True)
+    yield con
+    con.close()
+
+
+def frame(spark, table: str, rows: list):
+    """A DataFrame with ``table``'s declared schema from dicts (absent keys are null).
+
+    Adds the table-order ordinal ``_ord`` from the list position, as a file
+    scan would.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StructType
+    from chemtidy.sources.tables import SCHEMAS
+    schema = StructType.fromDDL(SCHEMAS[table])
+    data = [tuple(r.get(f.name) for f in schema.fields) + (i,) for i, r in enumerate(rows)]
+    df = spark.createDataFrame(data, schema.add("_pos", "long"))
+    return df.withColumn("_ord", F.struct(F.lit("f").alias("file"), F.col("_pos").alias("row"))) \
+        .drop("_pos")
+
+
 def _norm(v):
     if v is None:
         return (0, "")
