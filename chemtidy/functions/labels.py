@@ -107,11 +107,34 @@ CROSSREF_TYPE_DROP = ["journal-article", "article"]
 OPENALEX_GENRE_DROP = ["0", "article"]
 
 
+def sql_literal(value) -> str:
+    """A Python string, number or None as a Spark SQL literal."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        return repr(value)
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
 def literal_map(mapping: dict) -> Column:
-    kvs = []
-    for k, v in mapping.items():
-        kvs += [F.lit(k), F.lit(v).cast("string")]
-    return F.create_map(*kvs)
+    """A constant map column built by one SQL expression (one call into the JVM)."""
+    body = ", ".join(f"{sql_literal(k)}, {sql_literal(v)}" for k, v in mapping.items())
+    return F.expr(f"map({body})")
+
+
+def literal_array(values) -> Column:
+    """A constant array column built by one SQL expression."""
+    return F.expr(f"array({', '.join(sql_literal(v) for v in values)})")
+
+
+def struct_map(mapping: dict, fields) -> Column:
+    """A constant map from keys to structs of the named ``fields`` (one SQL expression)."""
+    def struct(values):
+        return "named_struct(" + ", ".join(f"'{f}', {sql_literal(v)}"
+                                           for f, v in zip(fields, values)) + ")"
+    body = ", ".join(f"{sql_literal(k)}, {struct(v)}" for k, v in mapping.items())
+    return F.expr(f"map({body})")
 
 
 def _label_map() -> Column:

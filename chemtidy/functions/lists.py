@@ -11,6 +11,7 @@ from typing import Iterable, Mapping, Optional
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .labels import literal_array, literal_map
 from .text import _c, clean_text, normalize_token, trim_ws
 
 PIPE_RE = r"\|"
@@ -30,14 +31,6 @@ def first_token(c, strip_brackets: bool = True) -> Column:
     return F.get(split_pipe(c, strip_brackets), 0)
 
 
-def _literal_map(mapping: Mapping[str, Optional[str]]) -> Column:
-    kvs = []
-    for k, v in mapping.items():
-        kvs.append(F.lit(k))
-        kvs.append(F.lit(v).cast("string"))
-    return F.create_map(*kvs)
-
-
 def _prepare_aliases(aliases: Optional[Mapping[str, Optional[str]]]) -> dict:
     """Normalise alias keys and values like tokens (lower-case, single spaces)."""
     out = {}
@@ -58,13 +51,13 @@ def clean_tokens(c, aliases: Optional[Mapping[str, Optional[str]]] = None,
     toks = F.filter(toks, lambda t: t.isNotNull())
     amap = _prepare_aliases(aliases)
     if amap:
-        m = _literal_map(amap)
+        m = literal_map(amap)
         toks = F.transform(toks, lambda t: F.when(F.map_contains_key(m, t), F.element_at(m, t))
                            .otherwise(t))
         toks = F.filter(toks, lambda t: t.isNotNull())
     drops = _prepare_drops(drop)
     if drops:
-        d = F.array(*[F.lit(x) for x in drops])
+        d = literal_array(drops)
         toks = F.filter(toks, lambda t: ~F.array_contains(d, t))
     toks = F.array_distinct(toks)
     if sort:

@@ -102,3 +102,28 @@ def finalize_counts(df: DataFrame, columns) -> DataFrame:
     present = [c for c in columns if c in df.columns]
     return df.withColumns({c: F.coalesce(lenient_cast_column(col(c), "bigint"), F.lit(0))
                            for c in present})
+
+
+# Spellings of the activity id an export may use, in order of preference.
+ACTIVITY_ID_COLUMNS = ("activity_id", "ACTIVITY_ID", "activity_chembl_id")
+FACT_COLUMNS = ("activity_id", "document_chembl_id", "assay_chembl_id", "molecule_chembl_id",
+                "is_citation")
+
+
+def prepare_activity(activity: DataFrame) -> DataFrame:
+    """The five columns a rollup needs, typed, from any activity export.
+
+    The id is the first of ``activity_id``, ``ACTIVITY_ID``, ``activity_chembl_id``
+    that exists (chosen from the schema, not per row), cast leniently to a whole
+    number; an absent ``is_citation`` counts as false; absent references are null.
+    """
+    from ..functions.text import parse_flag
+    from .schema import first_existing
+    id_col = first_existing(activity, ACTIVITY_ID_COLUMNS)
+    ident = lenient_cast_column(col(id_col), "bigint") if id_col else F.lit(None).cast("bigint")
+    refs = [col(c).cast("string").alias(c) if c in activity.columns
+            else F.lit(None).cast("string").alias(c)
+            for c in ("document_chembl_id", "assay_chembl_id", "molecule_chembl_id")]
+    flag = (F.coalesce(parse_flag(col("is_citation")), F.lit(False))
+            if "is_citation" in activity.columns else F.lit(False))
+    return activity.select(ident.alias("activity_id"), *refs, flag.alias("is_citation"))

@@ -133,9 +133,12 @@ def cellularity(df: DataFrame) -> Column:
     ranks = [F.lower(trim_ws(F.coalesce(_present(df, c), F.lit(""))))
              for c in ("lineage_phylum", "lineage_class")]
 
+    unicellular = L.literal_array(L.UNICELLULAR_PHYLA)
+    multicellular = L.literal_array(L.MULTICELLULAR_PHYLA)
+
     def decide(r: Column) -> Column:
-        return (F.when(r.isin(*L.UNICELLULAR_PHYLA), F.lit("unicellular"))
-                .when(r.isin(*L.MULTICELLULAR_PHYLA), F.lit("multicellular")))
+        return (F.when(F.array_contains(unicellular, r), F.lit("unicellular"))
+                .when(F.array_contains(multicellular, r), F.lit("multicellular")))
 
     eukaryote = F.when((ranks[0] == "") & (ranks[1] == ""), F.lit("unicellular")) \
         .otherwise(F.coalesce(decide(ranks[0]), decide(ranks[1]), F.lit("ambiguous")))
@@ -161,10 +164,7 @@ def _prediction(l1: Column, l2: Column, l3: Column, rule_id: str, evidence: str,
 
 
 def _triple_map(mapping: dict, key_fn) -> Column:
-    kvs = []
-    for k, (a, b) in mapping.items():
-        kvs += [F.lit(key_fn(k)), F.struct(F.lit(a).alias("L1"), F.lit(b).alias("L2"))]
-    return F.create_map(*kvs)
+    return L.struct_map({key_fn(k): v for k, v in mapping.items()}, ("L1", "L2"))
 
 
 _SEP = "\u0001"
@@ -249,10 +249,7 @@ def json_prediction(df: DataFrame) -> Column:
 
 
 def _ec_class_map() -> Column:
-    kvs = []
-    for k, (a, b, c) in L.EC_MAJOR_CLASSES.items():
-        kvs += [F.lit(k), F.struct(F.lit(a).alias("L1"), F.lit(b).alias("L2"), F.lit(c).alias("L3"))]
-    return F.create_map(*kvs)
+    return L.struct_map(L.EC_MAJOR_CLASSES, ("L1", "L2", "L3"))
 
 
 def ec_prediction(df: DataFrame, cellularity_col: Column) -> Column:
@@ -504,10 +501,7 @@ def _lookup_map(rows, key_index: int) -> Column:
         key = (ec, c, s, ch, l2)[key_index]
         if key is not None and key not in seen:
             seen[key] = ("n/a", "n/a", f"{c}.{s}", c, s, ch, "n/a", "n/a")
-    kvs = []
-    for key, values in seen.items():
-        kvs += [F.lit(key), F.struct(*[F.lit(v).alias(f) for v, f in zip(values, TAXONOMY_FIELDS)])]
-    return F.create_map(*kvs)
+    return L.struct_map(seen, TAXONOMY_FIELDS)
 
 
 TIERS = ["own", "ec_major", "class", "l2", "catch_all"]

@@ -121,3 +121,15 @@ def test_snapshot_choice(spark, folder):
     assert pick("20240301", f"{folder}/fb") == "output.activity_20240301.csv"
     assert pick("20240701") == "output.activity_20240601.csv"
     assert pick("20200101") == "output.activity_20250101.csv"
+
+
+def test_load_table_by_spec(spark, folder):
+    with open(f"{folder}/t.csv", "w") as fh:
+        fh.write("id,stale,n,flag\n3,x,5.0,TRUE\n1,y,NA,0\n2,z,7,\n")
+    spec = D.TableSpec(paths=[f"{folder}/t.csv"], columns=["n", "id", "flag", "absent"],
+                       types={"id": "int", "n": "int", "flag": "bool"}, drop=["stale"],
+                       with_order=True)
+    df = D.load_table(spark, spec)
+    assert df.columns == ["n", "id", "flag", "_ord"]
+    got = [tuple(r)[:3] for r in df.orderBy("_ord").collect()]
+    assert got == [(5, 3, True), (None, 1, False), (7, 2, None)]
