@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
-from ..functions.jsontext import component_descriptions, protein_classification_labels
+from ..functions.jsontext import component_descriptions
 from ..functions.lists import clean_pipe, code_majors, hierarchy_tokens, split_pipe
 from ..functions.text import first_non_blank_trimmed, normalize_key, trim_ws
 from ..operators.dedupe import first_per_key
@@ -176,45 +176,35 @@ def with_taxonomy_keys(df: DataFrame) -> DataFrame:
                            for c in ("type", "class", "subclass", "chain")})
 
 
-def _finalize_iuphar(df: DataFrame, prefix: str, rule_id: str, evidence: str,
-                     confidence: str, applies: Column) -> DataFrame:
-    """Canonicalise a taxonomy rule's raw levels and apply the label overrides.
+# The taxonomy rules in order: column prefix, rule id, evidence column, confidence.
+IUPHAR_RULES = [("_ty", "IUPHAR_TYPE", "iuphar_type", "1.0"),
+                ("_cl", "IUPHAR_CLASS", "iuphar_class", "0.9"),
+                ("_pa", "IUPHAR_PATH", "iuphar_full_name_path", "0.8")]
 
-    Overrides, first that matches: by (type, chain), by type, by the
-    canonical (L1, L2) pair; an override clears L3. An empty L3 then takes
-    the canonical form of the lower-cased chain. A rule whose three levels
-    end empty gives no prediction.
-    """
-    n = [L.format_label(F.col(f"{prefix}{i}")) for i in (1, 2, 3)]
-    df = df.withColumns({f"{prefix}n{i}": c for i, c in zip((1, 2, 3), n)})
-    n1, n2, n3 = (F.col(f"{prefix}n{i}") for i in (1, 2, 3))
-    tk, ck = F.col("_k_type"), F.col("_k_chain")
+
+def _override(tk: Column, ck: Column, n1: Column, n2: Column) -> Column:
+    """The label override of a rule: by (type, chain), by type, by the canonical (L1, L2) pair."""
     by_type_chain = F.try_element_at(_triple_map(L.TYPE_CHAIN_OVERRIDES, lambda k: _SEP.join(k)),
                                      F.concat(tk, F.lit(_SEP), ck))
     by_type = F.try_element_at(_triple_map(L.TYPE_OVERRIDES, lambda k: k), tk)
     by_pair = F.try_element_at(_triple_map(L.PAIR_OVERRIDES, lambda k: _SEP.join(k)),
                                F.concat(F.lower(F.coalesce(n1, F.lit(""))), F.lit(_SEP),
                                         F.lower(F.coalesce(n2, F.lit("")))))
-    override = (F.when((tk != "") & (ck != "") & by_type_chain.isNotNull(), by_type_chain)
-                .when((tk != "") & by_type.isNotNull(), by_type)
-                .otherwise(by_pair))
-    df = df.withColumn(f"{prefix}ov", override)
-    ov = F.col(f"{prefix}ov")
-    o1 = F.when(ov.isNotNull(), ov["L1"]).otherwise(n1)
-    o2 = F.when(ov.isNotNull(), ov["L2"]).otherwise(n2)
-    o3 = F.when(ov.isNotNull(), _null_str()).otherwise(n3)
-    o3 = F.when(_blank(o3) & ~ck.isin("", "n/a", "na"), L.format_label(ck)).otherwise(o3)
-    df = df.withColumns({f"{prefix}o1": o1, f"{prefix}o2": o2, f"{prefix}o3": o3})
-    f1, f2, f3 = (F.col(f"{prefix}o{i}") for i in (1, 2, 3))
-    any_label = ~(_blank(f1) & _blank(f2) & _blank(f3))
-    df = df.withColumn(prefix + "rule",
-                       _prediction(f1, f2, f3, rule_id, evidence, confidence, applies & any_label))
-    drop = [f"{prefix}{s}" for s in ("1", "2", "3", "n1", "n2", "n3", "ov", "o1", "o2", "o3")]
-    return df.drop(*drop)
+    return (F.when((tk != "") & (ck != "") & by_type_chain.isNotNull(), by_type_chain)
+            .when((tk != "") & by_type.isNotNull(), by_type)
+            .otherwise(by_pair))
 
 
 def with_iuphar_prediction(df: DataFrame) -> DataFrame:
-    """Add ``_iuphar``: the first taxonomy rule (type, class, path) that yields a label."""
+    """Add ``_iuphar``: the first taxonomy rule (type, class, path) that yields a label.
+
+    Each rule's raw levels are canonicalised, then overridden (first that
+    matches: by (type, chain), by type, by the canonical (L1, L2) pair; an
+    override clears L3); an empty L3 then takes the canonical form of the
+    lower-cased chain. A rule whose three levels end empty gives nothing.
+    The three rules advance together, one projection per stage, so the plan
+    stays shallow.
+    """
     staged = with_taxonomy_keys(df).withColumns({
         "_tt": hierarchy_tokens(_present(df, "iuphar_type")),
         "_tp": hierarchy_tokens(_present(df, "iuphar_full_name_path")),
@@ -222,28 +212,57 @@ def with_iuphar_prediction(df: DataFrame) -> DataFrame:
     tt, tp = F.col("_tt"), F.col("_tp")
     sub, chain = _present(staged, "iuphar_subclass"), _present(staged, "iuphar_chain")
     cls = _present(staged, "iuphar_class")
-    staged = staged.withColumns({
-        "_ty1": F.get(tt, 0),
-        "_ty2": F.when(F.size(tt) > 1, F.get(tt, 1)).otherwise(sub),
-        "_ty3": F.when(F.size(tt) > 2, F.get(tt, 2)).otherwise(chain),
-        "_cl1": cls, "_cl2": sub, "_cl3": chain,
-        "_pa1": F.get(tp, 0), "_pa2": F.get(tp, 1), "_pa3": F.get(tp, 2),
-    })
-    staged = _finalize_iuphar(staged, "_ty", "IUPHAR_TYPE", "iuphar_type", "1.0", F.size(tt) > 0)
-    staged = _finalize_iuphar(staged, "_cl", "IUPHAR_CLASS", "iuphar_class", "0.9",
-                              ~(_blank(cls) & _blank(sub) & _blank(chain)))
-    staged = _finalize_iuphar(staged, "_pa", "IUPHAR_PATH", "iuphar_full_name_path", "0.8",
-                              F.size(tp) > 0)
-    return (staged.withColumn("_iuphar", F.coalesce(F.col("_tyrule"), F.col("_clrule"),
-                                                    F.col("_parule")))
-            .drop("_tt", "_tp", "_tyrule", "_clrule", "_parule",
-                  "_k_type", "_k_class", "_k_subclass", "_k_chain"))
+    raw = {
+        "_ty": (F.get(tt, 0), F.when(F.size(tt) > 1, F.get(tt, 1)).otherwise(sub),
+                F.when(F.size(tt) > 2, F.get(tt, 2)).otherwise(chain)),
+        "_cl": (cls, sub, chain),
+        "_pa": (F.get(tp, 0), F.get(tp, 1), F.get(tp, 2)),
+    }
+    applies = {"_ty": F.size(tt) > 0, "_cl": ~(_blank(cls) & _blank(sub) & _blank(chain)),
+               "_pa": F.size(tp) > 0}
+    tk, ck = F.col("_k_type"), F.col("_k_chain")
+    # Stage 1: every rule's raw levels and condition.
+    stage = {f"{p}r{i}": c for p, levels in raw.items() for i, c in enumerate(levels, 1)}
+    stage.update({f"{p}app": cond for p, cond in applies.items()})
+    staged = staged.withColumns(stage)
+    # Stage 2: canonical labels of the raw levels and of the lower-cased chain.
+    stage = {f"{p}n{i}": L.format_label(f"{p}r{i}") for p in raw for i in (1, 2, 3)}
+    stage["_chain_label"] = F.when(~ck.isin("", "n/a", "na"), L.format_label("_k_chain"))
+    staged = staged.withColumns(stage)
+    # Stage 3: the override of each rule.
+    staged = staged.withColumns({f"{p}ov": _override(tk, ck, F.col(f"{p}n1"), F.col(f"{p}n2"))
+                                 for p, *_ in IUPHAR_RULES})
+    # Stage 4: final levels of each rule.
+    levels = {}
+    for p, *_ in IUPHAR_RULES:
+        ov = F.col(f"{p}ov")
+        levels[f"{p}o1"] = F.when(ov.isNotNull(), ov["L1"]).otherwise(F.col(f"{p}n1"))
+        levels[f"{p}o2"] = F.when(ov.isNotNull(), ov["L2"]).otherwise(F.col(f"{p}n2"))
+        o3 = F.when(ov.isNotNull(), _null_str()).otherwise(F.col(f"{p}n3"))
+        levels[f"{p}o3"] = F.when(_blank(o3), F.col("_chain_label")).otherwise(o3)
+    staged = staged.withColumns(levels)
+    # Stage 5: each rule's prediction, the first that yields a label, and cleanup.
+    rules = []
+    for p, rule_id, evidence, confidence in IUPHAR_RULES:
+        f1, f2, f3 = (F.col(f"{p}o{i}") for i in (1, 2, 3))
+        any_label = ~(_blank(f1) & _blank(f2) & _blank(f3))
+        rules.append(_prediction(f1, f2, f3, rule_id, evidence, confidence,
+                                 F.col(f"{p}app") & any_label))
+    temp = {"_tt", "_tp", "_k_type", "_k_class", "_k_subclass", "_k_chain", "_chain_label"}
+    temp |= {f"{p}{s}" for p, *_ in IUPHAR_RULES
+             for s in ("r1", "r2", "r3", "n1", "n2", "n3", "app", "ov", "o1", "o2", "o3")}
+    keep = [col(c) for c in staged.columns if c not in temp]
+    return staged.select(*keep, F.coalesce(*rules).alias("_iuphar"))
 
 
 def json_prediction(df: DataFrame) -> Column:
     """First three canonical labels of the classification JSON; rule PROTEIN_CLASSIFICATION."""
-    labels = F.filter(F.transform(protein_classification_labels(_present(df, "protein_classifications")),
-                                  lambda x: L.format_label(x)), lambda x: x.isNotNull())
+    from ..functions.jsontext import PROTEIN_CLASSIFICATION_RE
+    source = ("`protein_classifications`" if "protein_classifications" in df.columns
+              else "CAST(NULL AS STRING)")
+    labels = F.expr(f"filter(transform(regexp_extract_all(coalesce({source}, ''), "
+                    f"r'{PROTEIN_CLASSIFICATION_RE}', 1), "
+                    f"x -> {L.format_label_sql('x')}), x -> x IS NOT NULL)")
     return _prediction(F.get(labels, 0), F.get(labels, 1), F.get(labels, 2),
                        "PROTEIN_CLASSIFICATION", "protein_classifications", "0.7", F.size(labels) > 0)
 
@@ -324,7 +343,7 @@ def target_class_cascade(spark: SparkSession, root: str) -> DataFrame:
 
 def canonical_class_labels(spark: SparkSession, root: str) -> DataFrame:
     t = read_table(spark, root, "protein_target")
-    return t.select("target_chembl_id", L.format_label(F.col("protein_class_pred_L1")).alias("label"))
+    return t.select("target_chembl_id", L.format_label("protein_class_pred_L1").alias("label"))
 
 
 def hierarchy_path_tokens(spark: SparkSession, root: str) -> DataFrame:
