@@ -107,22 +107,33 @@ def _regex_quote(text: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
 
 
-def normalize_doi(c) -> Column:
-    """Canonical DOI, or null when the text is not a DOI.
+def doi_candidate(c) -> Column:
+    """The DOI spelling reduced to its canonical form, before the validity check.
 
     Controls removed, trimmed, lower-cased; one leading prefix stripped; edge
-    punctuation stripped; spaces removed; ``%2f`` becomes ``/``. Kept only when
-    it starts with ``10.``, contains ``/`` and is 5 to 300 characters long.
+    punctuation stripped; spaces removed; ``%2f`` becomes ``/``.
     """
     low = F.lower(clean_text(c))
     prefix_re = "^(?:" + "|".join(_regex_quote(p) for p in DOI_PREFIXES) + ")"
     no_prefix = F.regexp_replace(low, prefix_re, "")
     edge = "[" + "".join("\\" + ch for ch in DOI_EDGE_CHARS) + "]"
     stripped = F.regexp_replace(no_prefix, f"^{edge}+|{edge}+$", "")
-    compact = F.replace(F.replace(stripped, F.lit(" "), F.lit("")), F.lit("%2f"), F.lit("/"))
-    valid = (compact.startswith("10.") & compact.contains("/")
-             & F.length(compact).between(5, 300))
-    return F.when(valid, compact)
+    return F.replace(F.replace(stripped, F.lit(" "), F.lit("")), F.lit("%2f"), F.lit("/"))
+
+
+def doi_if_valid(candidate: Column) -> Column:
+    """The candidate when it starts with ``10.``, contains ``/`` and is 5 to 300 long; else null.
+
+    Pass a column reference: the candidate is read four times.
+    """
+    valid = (candidate.startswith("10.") & candidate.contains("/")
+             & F.length(candidate).between(5, 300))
+    return F.when(valid, candidate)
+
+
+def normalize_doi(c) -> Column:
+    """Canonical DOI, or null when the text is not a DOI (``doi_candidate`` then ``doi_if_valid``)."""
+    return doi_if_valid(doi_candidate(c))
 
 
 # ------------------------------------------------------------------ pages
@@ -194,13 +205,21 @@ def text_prefix(c, n: int) -> Column:
     return F.substring(t, 1, n)
 
 
+def date_part_text(c) -> Column:
+    """A partial-date part before padding: trimmed; ``<NA>`` blank; ``.0`` fractions dropped."""
+    t = F.regexp_replace(clean_text(c), r"^<NA>$", "")
+    return F.regexp_replace(t, r"\.0+$", "")
+
+
+def pad_part(text: Column, width: int) -> Column:
+    """A part's text padded to ``width``; blank counts as zero. Pass a column reference."""
+    t = F.when(text == "", F.lit("0")).otherwise(text)
+    return F.lpad(t, F.greatest(F.length(t), F.lit(width)), "0")
+
+
 def date_part(c, width: int) -> Column:
     """A partial-date part: trimmed; blank, null or ``<NA>`` is zero; ``.0`` fractions dropped; padded."""
-    t = clean_text(c)
-    t = F.when(t == "<NA>", F.lit("")).otherwise(t)
-    t = F.regexp_replace(t, r"\.0+$", "")
-    t = F.when(t == "", F.lit("0")).otherwise(t)
-    return F.lpad(t, F.greatest(F.length(t), F.lit(width)), "0")
+    return pad_part(date_part_text(c), width)
 
 
 def _is_zero_part(p: Column) -> Column:
@@ -211,17 +230,24 @@ def _none_zero(parts) -> Column:
     return ~(_is_zero_part(parts[0]) | _is_zero_part(parts[1]) | _is_zero_part(parts[2]))
 
 
-def completed_date(cy, cm, cd, ry, rm, rd, year) -> Column:
-    """Completed Y-M-D if no part is zero, else revised, else ``year-00-00``, else ``0000-00-00``."""
-    c = [date_part(cy, 4), date_part(cm, 2), date_part(cd, 2)]
-    r = [date_part(ry, 4), date_part(rm, 2), date_part(rd, 2)]
-    y = date_part(year, 4)
+def completed_from_parts(cy, cm, cd, ry, rm, rd, year) -> Column:
+    """Completed Y-M-D if no part is zero, else revised, else ``year-00-00``, else ``0000-00-00``.
+
+    Takes padded parts (column references).
+    """
+    c, r = [cy, cm, cd], [ry, rm, rd]
     return (F.when(_none_zero(c), F.concat_ws("-", *c))
             .when(_none_zero(r), F.concat_ws("-", *r))
-            .when(~_is_zero_part(y), F.concat(y, F.lit("-00-00")))
+            .when(~_is_zero_part(year), F.concat(year, F.lit("-00-00")))
             .otherwise(F.lit("0000-00-00")))
 
 
+def completed_date(cy, cm, cd, ry, rm, rd, year) -> Column:
+    """``completed_from_parts`` over raw part texts."""
+    widths = [4, 2, 2, 4, 2, 2, 4]
+    return completed_from_parts(*[date_part(c, w) for c, w in zip((cy, cm, cd, ry, rm, rd, year), widths)])
+
+
 def sort_key(issn, completed: Column, pmid: Column) -> Column:
     """``ISSN:completed:pmid`` with ``unknown`` for a blank ISSN and the PMID padded to 8."""
     i = clean_text(issn)

@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 from ..functions import labels as L
 from ..functions.lists import clean_pipe, split_pipe
-from ..functions.text import (clean_or_null, clean_text, completed_date, digits_only,
-                              normalize_doi, page_range, parse_flag, parse_int, sort_key)
+from ..functions.text import (clean_or_null, clean_text, completed_date, completed_from_parts,
+                              date_part_text, digits_only, doi_candidate, doi_if_valid,
+                              normalize_doi, pad_part, page_range, parse_flag, parse_int,
+                              sort_key)
 from ..operators import consensus as C
 from ..operators.dedupe import first_per_key
 from ..operators.order import with_positions
@@ -84,9 +86,15 @@ def pmid_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_normalized_dois(df: DataFrame) -> DataFrame:
-    """Add one canonical DOI column per source (null when the value is not a DOI)."""
-    return df.withColumns({name: normalize_doi(_present(df, src))
-                           for name, (_, src) in zip(DOI_NORM_COLUMNS, DOI_SOURCES)})
+    """Add one canonical DOI column per source (null when the value is not a DOI).
+
+    The canonical spelling is staged in its own column first, because the
+    validity check reads it four times.
+    """
+    staged = df.withColumns({f"_{name}": doi_candidate(_present(df, src))
+                             for name, (_, src) in zip(DOI_NORM_COLUMNS, DOI_SOURCES)})
+    staged = staged.withColumns({name: doi_if_valid(F.col(f"_{name}")) for name in DOI_NORM_COLUMNS})
+    return staged.drop(*[f"_{name}" for name in DOI_NORM_COLUMNS])
 
 
 def doi_normalization(spark: SparkSession, root: str) -> DataFrame:
@@ -178,14 +186,18 @@ def with_volume_issue(df: DataFrame) -> DataFrame:
 
     A flag is raised only when neither source parses and at least one is non-blank.
     """
+    sources = {"volume": ("PubMed_Volume", "ChEMBL_volume"), "issue": ("PubMed_Issue", "ChEMBL_issue")}
+    staged = df.withColumns({
+        f"_{name}{i}{kind}": fn(_present(df, c))
+        for name, cols in sources.items() for i, c in enumerate(cols)
+        for kind, fn in (("v", parse_int), ("b", lambda x: clean_text(x) == ""))})
     out = {}
-    for name, pm, ch in (("volume", "PubMed_Volume", "ChEMBL_volume"),
-                         ("issue", "PubMed_Issue", "ChEMBL_issue")):
-        a, b = _present(df, pm), _present(df, ch)
-        out[name] = F.coalesce(parse_int(a), parse_int(b))
-        out[f"invalid_{name}"] = (parse_int(a).isNull() & parse_int(b).isNull()
-                                  & ((clean_text(a) != "") | (clean_text(b) != "")))
-    return df.withColumns(out)
+    for name in sources:
+        v0, v1, b0, b1 = (F.col(f"_{name}{k}") for k in ("0v", "1v", "0b", "1b"))
+        out[name] = F.coalesce(v0, v1)
+        out[f"invalid_{name}"] = v0.isNull() & v1.isNull() & ~(b0 & b1)
+    temp = [f"_{n}{i}{k}" for n in sources for i in (0, 1) for k in ("v", "b")]
+    return staged.withColumns(out).drop(*temp)
 
 
 def volume_issue_survivorship(spark: SparkSession, root: str) -> DataFrame:
@@ -207,19 +219,35 @@ DATE_PARTS = ["completed_year", "completed_month", "completed_day",
               "revised_year", "revised_month", "revised_day", "ChEMBL_year"]
 
 
+DATE_WIDTHS = [4, 2, 2, 4, 2, 2, 4]
+
+
+def with_completed(df: DataFrame) -> DataFrame:
+    """Add ``completed`` from the partial date parts, each part cleaned once in its own column."""
+    raw = {f"_dt{i}": date_part_text(_present(df, c)) for i, c in enumerate(DATE_PARTS)}
+    staged = df.withColumns(raw)
+    staged = staged.withColumns({f"_dp{i}": pad_part(F.col(f"_dt{i}"), w)
+                                 for i, w in enumerate(DATE_WIDTHS)})
+    staged = staged.withColumn("completed", completed_from_parts(
+        *[F.col(f"_dp{i}") for i in range(len(DATE_PARTS))]))
+    return staged.drop(*raw, *[f"_dp{i}" for i in range(len(DATE_PARTS))])
+
+
 def completed_column(df: DataFrame) -> Column:
     return completed_date(*[_present(df, c) for c in DATE_PARTS])
 
 
 def publication_completed_date(spark: SparkSession, root: str) -> DataFrame:
-    docs = read_table(spark, root, "document_sources")
-    return docs.select(_doc_id(docs), completed_column(docs).alias("completed"))
+    docs = with_completed(read_table(spark, root, "document_sources"))
+    return docs.select(_doc_id(docs), "completed")
 
 
 def with_sort_key(df: DataFrame) -> DataFrame:
-    staged = df.withColumns({"_pmid": resolved_pmid(df), "completed": completed_column(df)})
-    return staged.withColumn("sort_order", sort_key(_present(staged, "ISSN"), F.col("completed"),
-                                                    F.col("_pmid")))
+    """Add ``_pmid``, ``completed`` and ``sort_order`` (ISSN, completion date, padded PMID)."""
+    staged = with_completed(df.withColumns({"_pmid": resolved_pmid(df),
+                                            "_issn": clean_text(_present(df, "ISSN"))}))
+    return staged.withColumn("sort_order", sort_key(F.col("_issn"), F.col("completed"),
+                                                    F.col("_pmid"))).drop("_issn")
 
 
 def publication_sort_key(spark: SparkSession, root: str) -> DataFrame:
@@ -472,11 +500,12 @@ def reconcile(docs: DataFrame, max_support: int = 2) -> DataFrame:
     staged = survivor(survivor(staged, TITLE_SOURCES, "title"), ABSTRACT_SOURCES, "abstract")
     staged = staged.withColumns({
         "page": page_column(staged),
-        "completed": completed_column(staged),
         "MeSH_qualifiers": mesh_qualifiers(staged),
+        "_issn": clean_text(_present(staged, "ISSN")),
     })
-    staged = staged.withColumn("sort_order", sort_key(_present(staged, "ISSN"), F.col("completed"),
-                                                      F.col("_pmid")))
+    staged = with_completed(staged)
+    staged = staged.withColumn("sort_order", sort_key(F.col("_issn"), F.col("completed"),
+                                                      F.col("_pmid"))).drop("_issn")
     return with_invalid_record(staged, max_support)
 
 
