@@ -25,9 +25,18 @@ def strip_controls(c) -> Column:
     return F.regexp_replace(_c(c), CONTROL_RE, "")
 
 
+# The characters ``trim_ws`` strips: Unicode white space and the four ASCII
+# separators (the same set as EDGE_WS_RE).
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003"
+               "\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 def trim_ws(c) -> Column:
-    """Trim Unicode white space at both ends (Spark's ``trim`` only strips spaces)."""
-    return F.regexp_replace(_c(c), EDGE_WS_RE, "")
+    """Trim Unicode white space at both ends (Spark's ``trim`` only strips spaces).
+
+    A character-set trim, not a regular expression, so it stays cheap per row.
+    """
+    return F.btrim(_c(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c) -> Column:

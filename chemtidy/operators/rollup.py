@@ -44,8 +44,11 @@ def approx_distinct_per_parent(activity: DataFrame, key: str, values: dict,
                                rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct non-null values per parent, as doubles.
 
-    With ``rsd=0.01`` the sketch holds 2^14 registers per parent and group;
-    small cardinalities are counted exactly by the sketch's sparse mode.
+    ``rsd=0.01`` keeps estimates within a few percent of the exact count (small
+    counts are near exact through the sketch's linear-counting range). Spark's
+    sketch is dense: about 13 KB per parent and measure in each task's partial
+    aggregate, so it pays off for parents with many rows (one publication may
+    hold a tenth of the table) and costs more than exact counting for tiny ones.
     """
     return (activity.filter(col(key).isNotNull())
             .groupBy(col(key).alias(key))
