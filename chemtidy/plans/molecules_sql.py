@@ -4,7 +4,7 @@ Statements marked "table order" need each input view to carry the scan's
 ``file_row_number``.
 """
 
-from .sqltext import trim_ws
+from .sqltext import clean_pipe, trim_ws
 
 _KEY = (f"(CASE WHEN nullif({trim_ws('standard_inchi_key')}, '') IS NULL "
         "THEN molecule_structures_standard_inchi_key ELSE standard_inchi_key END)")
@@ -68,3 +68,10 @@ WITH tiers AS (
 )
 SELECT molecule_chembl_id, all_names, source FROM ranked WHERE rn = 1
 """
+
+MOLECULE_NAME_CLEANING_SQL = f"""
+SELECT molecule_chembl_id,
+       nullif(lower({trim_ws('pref_name')}), '') AS pref_name,
+       nullif(array_to_string({clean_pipe('all_names', sort=True)}, '|'), '') AS all_names
+FROM testitem
+"""

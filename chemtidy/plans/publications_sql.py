@@ -4,7 +4,8 @@ Each constant reads the input tables registered as views under their table
 names; tests compare the Spark jobs with these statements.
 """
 
-from .sqltext import WS, clean, clean_or_null, digits_key, pad, trim_ws
+from ..functions import labels as L
+from .sqltext import WS, clean, clean_or_null, clean_pipe, digits_key, pad, trim_ws
 
 _DOC = "ChEMBL_document_chembl_id AS document_chembl_id"
 
@@ -202,3 +203,19 @@ SELECT d.document_chembl_id, d.PMID,
        coalesce(r.experimental, {_flag('d.is_experimental_doc')}) AS is_experimental_doc
 FROM docs d LEFT JOIN first_ref r ON r.k = d.PMID
 """
+
+
+def _types(x: str, aliases=None, drop=()) -> str:
+    return f"array_to_string({clean_pipe(x, aliases, drop)}, '|')"
+
+
+PUBLICATION_TYPE_CLEANING_SQL = f"""
+SELECT {_DOC},
+       {_types('PubMed_PublicationType', L.PUBMED_TYPE_ALIASES, L.PUBMED_TYPE_DROP)} AS pubmed_type,
+       {_types('scholar_PublicationTypes', None, L.SCHOLAR_TYPE_DROP)} AS scholar_type,
+       {_types('OpenAlex_publication_type', L.OPENALEX_TYPE_ALIASES, L.OPENALEX_TYPE_DROP)} AS openalex_type,
+       {_types('OpenAlex_crossref_type', None, L.CROSSREF_TYPE_DROP)} AS openalex_crossref_type,
+       {_types('OpenAlex_Genre', None, L.OPENALEX_GENRE_DROP)} AS openalex_genre,
+       {_types('crossref_publication_type', None, L.CROSSREF_TYPE_DROP)} AS crossref_type
+FROM document_sources
+"""

@@ -41,3 +41,47 @@ def split_pipe(x: str) -> str:
     """Trimmed, non-blank '|' tokens (no bracket handling)."""
     return (f"list_filter(list_transform(string_split({trim_ws(f'coalesce({x}, {chr(39)}{chr(39)})')}, '|'), "
             f"lambda t: {trim_ws('t')}), lambda t: t <> '')")
+
+
+def normalize_token(x: str) -> str:
+    """Clean, collapse inner white space to one space, lower-case; empty gives null."""
+    return f"nullif(lower(regexp_replace({clean(x)}, '{WS}+', ' ', 'g')), '')"
+
+
+def clean_pipe(x: str, aliases: dict | None = None, drop=(), sort: bool = False) -> str:
+    """Pipe-list cleaning as a list expression (before joining with '|')."""
+    toks = (f"list_filter(list_transform(string_split({clean(x)}, '|'), "
+            f"lambda t: {normalize_token('t')}), lambda t: t IS NOT NULL)")
+    if aliases:
+        keys = {" ".join(k.split()).lower(): (None if v is None else " ".join(v.split()).lower())
+                for k, v in aliases.items()}
+        case = " ".join(f"WHEN t = {_q(k)} THEN {_q(v)}" for k, v in keys.items())
+        toks = f"list_filter(list_transform({toks}, lambda t: CASE {case} ELSE t END), lambda t: t IS NOT NULL)"
+    drops = sorted({" ".join(d.split()).lower() for d in drop if d.strip()})
+    if drops:
+        toks = f"list_filter({toks}, lambda t: t NOT IN ({', '.join(_q(d) for d in drops)}))"
+    toks = ordered_distinct(toks)
+    if sort:
+        toks = f"list_sort({toks})"
+    return toks
+
+
+def _q(v) -> str:
+    if v is None:
+        return "NULL"
+    return "'" + str(v).replace("'", "''") + "'"
+
+
+def label_case(x: str) -> str:
+    """Canonical class label of ``x`` (text), as in the label helper."""
+    from ..functions.labels import CANONICAL_LABELS
+    t = trim_ws(f"coalesce(CAST({x} AS VARCHAR), '')")
+    canon = " ".join(f"WHEN {_q(label.lower())} THEN {_q(label)}" for label in CANONICAL_LABELS)
+    known = ", ".join(_q(label.lower()) for label in CANONICAL_LABELS)
+    prefix = trim_ws(f"split_part({t}, ':', 1)")
+    suffix = trim_ws(f"CASE WHEN strpos({t}, ':') > 0 THEN substr({t}, strpos({t}, ':') + 1) ELSE '' END")
+    return (f"(CASE WHEN {t} = '' THEN NULL WHEN lower({t}) IN ('n/a', 'na') THEN NULL "
+            f"WHEN lower({t}) IN ({known}) THEN (CASE lower({t}) {canon} END) "
+            f"WHEN strpos({t}, ':') > 0 AND {suffix} <> '' AND lower({prefix}) IN ({known}) "
+            f"THEN coalesce((CASE lower({suffix}) {canon} END), {suffix}) "
+            f"ELSE {t} END)")

@@ -5,7 +5,7 @@ Statements marked "table order" need each input view to carry the scan's
 """
 
 from ..functions.labels import MULTICELLULAR_PHYLA, RESIDUE_CODES, UNICELLULAR_PHYLA
-from .sqltext import ordered_distinct, split_pipe, trim_ws
+from .sqltext import clean_pipe, label_case, ordered_distinct, split_pipe, trim_ws
 
 # Table order.
 TARGET_FIRST_PER_KEY_SQL = """
@@ -105,3 +105,99 @@ SELECT target_chembl_id, len(toks)::BIGINT AS site_count,
          ELSE x.n END) || x.p), '|') AS aa_list
 FROM parsed
 """
+
+CANONICAL_CLASS_LABELS_SQL = f"""
+SELECT target_chembl_id, {label_case('protein_class_pred_L1')} AS label FROM protein_target
+"""
+
+
+def _first_non_blank(*cols: str) -> str:
+    return "coalesce(" + ", ".join(f"nullif({trim_ws(c)}, '')" for c in cols) + ")"
+
+
+_GENE_SYMBOLS = split_pipe("replace(replace(gene_symbol_list, '[', ''), ']', '')")
+
+TARGET_NAME_RESOLUTION_SQL = f"""
+SELECT target_chembl_id,
+       {_first_non_blank('recommended_name', 'recommendedName', 'pref_name', 'protein_name_canonical')}
+       AS recommended_name,
+       lower({_first_non_blank('gene_name', 'geneName', f'{_GENE_SYMBOLS}[1]')}) AS gene_name
+FROM protein_target
+"""
+
+
+def _bracketed(c: str) -> str:
+    """'|' tokens after removing one enclosing [...] from the trimmed text."""
+    t = trim_ws(f"coalesce({c}, '')")
+    inner = (f"(CASE WHEN starts_with({t}, '[') AND ends_with({t}, ']') AND length({t}) >= 2 "
+             f"THEN substr({t}, 2, length({t}) - 2) ELSE {t} END)")
+    return f"list_filter(list_transform(string_split({inner}, '|'), lambda x: {trim_ws('x')}), lambda x: x <> '')"
+
+
+_SYNONYM_TOKENS = ("list_concat(" + ", ".join([
+    _bracketed("protein_name_canonical"), _bracketed("pref_name"), _bracketed("protein_name_alt"),
+    _GENE_SYMBOLS,
+    "regexp_extract_all(coalesce(target_components, ''), "
+    "'(?i)\"component_description\"\\s*:\\s*\"([^\"]+)\"', 1)"]) + ")")
+
+TARGET_SYNONYMS_SQL = f"""
+SELECT target_chembl_id,
+       array_to_string({clean_pipe(f"array_to_string({_SYNONYM_TOKENS}, '|')")}, '|') AS synonyms
+FROM protein_target
+"""
+
+_LABELS = (f"list_filter(list_transform(regexp_extract_all(coalesce(protein_classifications, ''), "
+           f"'(?i)protein_classification\"\\s*:\\s*\"([^\"]+)\"', 1), lambda x: {label_case('x')}), "
+           f"lambda x: x IS NOT NULL)")
+
+TARGET_CLASS_FROM_JSON_SQL = f"""
+WITH t AS (SELECT target_chembl_id, {_LABELS} AS l FROM protein_target)
+SELECT target_chembl_id, l[1] AS L1, l[2] AS L2, l[3] AS L3,
+       CASE WHEN len(l) > 0 THEN 'PROTEIN_CLASSIFICATION' END AS rule_id,
+       CASE WHEN len(l) > 0 THEN 'protein_classifications' END AS evidence,
+       CASE WHEN len(l) > 0 THEN '0.7' END AS confidence
+FROM t
+"""
+
+_EC_NAMES = {"1": ("Oxidoreductase", "Oxidoreductase"), "2": ("Transferase", "Kinase"),
+             "4": ("Lyase", "Lyase"), "5": ("Isomerase", "Isomerase"), "6": ("Ligase", "Ligase")}
+
+TARGET_CLASS_FROM_EC_SQL = f"""
+WITH r AS (
+  SELECT target_chembl_id, {_rank('lineage_superkingdom')} AS sk,
+         {_rank('lineage_phylum')} AS ph, {_rank('lineage_class')} AS cl,
+         lower({trim_ws("coalesce(iuphar_family_id, '')")}) AS fam,
+         list_filter(list_distinct({_MAJORS}), lambda m: m <> '3') AS majors
+  FROM protein_target
+), c AS (
+  SELECT *, CASE WHEN sk = 'viruses' THEN 'acellular (virus)'
+                 WHEN sk IN ('bacteria', 'archaea') THEN 'unicellular'
+                 WHEN sk = 'eukaryota' THEN
+                   CASE WHEN ph = '' AND cl = '' THEN 'unicellular'
+                        ELSE coalesce({_decide('ph')}, {_decide('cl')}, 'ambiguous') END
+                 ELSE 'ambiguous' END AS cellularity
+  FROM r
+), k AS (
+  SELECT target_chembl_id,
+         CASE WHEN fam NOT IN ('', 'n/a', 'na') OR cellularity <> 'multicellular' OR len(majors) = 0
+              THEN NULL
+              WHEN len(majors) > 1 THEN 'multi'
+              WHEN majors[1] IN ({', '.join(f"'{m}'" for m in _EC_NAMES)}) THEN 'one'
+              ELSE 'fallback' END AS kind,
+         majors[1] AS major
+  FROM c
+)
+SELECT target_chembl_id,
+       CASE kind WHEN 'multi' THEN 'Enzyme' WHEN 'one' THEN 'Enzyme'
+                 WHEN 'fallback' THEN 'Other Protein Target' END AS L1,
+       CASE kind WHEN 'multi' THEN 'Multifunctional' WHEN 'fallback' THEN 'Other Protein Target'
+                 WHEN 'one' THEN (CASE major {" ".join(f"WHEN '{m}' THEN '{a}'" for m, (a, _) in _EC_NAMES.items())} END)
+       END AS L2,
+       CASE kind WHEN 'multi' THEN 'Multifunctional'
+                 WHEN 'one' THEN (CASE major {" ".join(f"WHEN '{m}' THEN '{b}'" for m, (_, b) in _EC_NAMES.items())} END)
+       END AS L3,
+       CASE kind WHEN 'multi' THEN 'EC_MAJOR_MULTI' WHEN 'one' THEN 'EC_MAJOR'
+                 WHEN 'fallback' THEN 'EC_MAJOR_FALLBACK' END AS rule_id,
+       CASE kind WHEN 'multi' THEN '0.6' WHEN 'one' THEN '0.6' WHEN 'fallback' THEN '0.5' END AS confidence
+FROM k
+"""

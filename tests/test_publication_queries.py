@@ -19,6 +19,7 @@ CASES = [
     (P.publication_source_rows, S.PUBLICATION_SOURCE_ROWS_SQL),
     (P.title_abstract_survivorship, S.TITLE_ABSTRACT_SURVIVORSHIP_SQL),
     (P.doi_normalization, S.DOI_NORMALIZATION_SQL),
+    (P.publication_type_cleaning, S.PUBLICATION_TYPE_CLEANING_SQL),
 ]
 
 

@@ -15,6 +15,11 @@ CASES = [
     (T.target_cellularity, Q.TARGET_CELLULARITY_SQL),
     (T.target_ec_annotations, Q.TARGET_EC_ANNOTATIONS_SQL),
     (T.target_modification_sites, Q.TARGET_MODIFICATION_SITES_SQL),
+    (T.canonical_class_labels, Q.CANONICAL_CLASS_LABELS_SQL),
+    (T.target_name_resolution, Q.TARGET_NAME_RESOLUTION_SQL),
+    (T.target_synonyms, Q.TARGET_SYNONYMS_SQL),
+    (T.target_class_from_json, Q.TARGET_CLASS_FROM_JSON_SQL),
+    (T.target_class_from_ec, Q.TARGET_CLASS_FROM_EC_SQL),
 ]
 
 
