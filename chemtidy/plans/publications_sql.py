@@ -219,3 +219,98 @@ SELECT {_DOC},
        {_types('crossref_publication_type', None, L.CROSSREF_TYPE_DROP)} AS crossref_type
 FROM document_sources
 """
+
+# The five normalised DOIs in priority order, their support and the audit.
+_SOURCES = ["PubMed", "crossref", "OpenAlex", "ChEMBL", "scholar"]
+_V = ["v1", "v2", "v3", "v4", "v5"]
+
+
+def _support(i: int) -> str:
+    v = _V[i]
+    return (f"(CASE WHEN {v} IS NULL THEN 0 ELSE "
+            + " + ".join(f"(CASE WHEN {w} = {v} THEN 1 ELSE 0 END)" for w in _V) + " END)")
+
+
+_CONSENSUS = f"""
+dois AS (
+  SELECT {_DOC}, PubMed_Volume, ChEMBL_volume, PubMed_Issue, ChEMBL_issue,
+         {_doi('PubMed_DOI')} AS v1, {_doi('crossref_doi')} AS v2, {_doi('OpenAlex_doi')} AS v3,
+         {_doi('ChEMBL_doi')} AS v4, {_doi('scholar_DOI')} AS v5
+  FROM document_sources
+),
+supported AS (
+  SELECT *, {", ".join(f"{_support(i)} AS s{i + 1}" for i in range(5))} FROM dois
+),
+best AS (
+  SELECT *, greatest(s1, s2, s3, s4, s5) AS support,
+         CASE {" ".join(f"WHEN s{i + 1} = greatest(s1, s2, s3, s4, s5) AND v{i + 1} IS NOT NULL THEN v{i + 1}" for i in range(5))} END AS consensus_doi
+  FROM supported
+),
+chosen AS (
+  SELECT *, CASE WHEN v1 IS NOT NULL THEN v1 WHEN support >= 2 THEN consensus_doi
+                 ELSE coalesce(v1, v2, v3, v4, v5) END AS selected_doi,
+         (CASE WHEN v1 IS NULL THEN 0 ELSE
+            {" + ".join(f"(CASE WHEN v{i} = v1 THEN 1 ELSE 0 END)" for i in range(2, 6))} END) AS same,
+         ({" + ".join(f"(CASE WHEN v{i} IS NOT NULL THEN 1 ELSE 0 END)" for i in range(2, 6))}) AS peers
+  FROM best
+),
+audited AS (
+  SELECT *, CASE WHEN peers = 0 THEN 'insufficient_data'
+                 WHEN v1 IS NULL THEN 'pubmed_doi_missing_or_malformed'
+                 WHEN same > 0 THEN 'pubmed_doi_confirmed'
+                 ELSE 'pubmed_doi_mismatch_with_sources' END AS reason
+  FROM chosen
+)"""
+
+DOI_CONSENSUS_SQL = f"""
+WITH {_CONSENSUS}
+SELECT document_chembl_id, selected_doi,
+       CASE WHEN v1 IS NOT NULL THEN 'PubMed'
+            {" ".join(f"WHEN v{i + 1} = selected_doi THEN '{s}'" for i, s in enumerate(_SOURCES))} END
+       AS selected_source,
+       consensus_doi, support::BIGINT AS consensus_support, same::BIGINT AS doi_same_count, reason,
+       reason IN ('pubmed_doi_missing_or_malformed', 'pubmed_doi_mismatch_with_sources') AS invalid_doi
+FROM audited
+"""
+
+INVALID_RECORD_FLAG_SQL = f"""
+WITH {_CONSENSUS}
+SELECT document_chembl_id, support::BIGINT AS consensus_support,
+       {_invalid('PubMed_Volume', 'ChEMBL_volume')} AS invalid_volume,
+       {_invalid('PubMed_Issue', 'ChEMBL_issue')} AS invalid_issue,
+       support <= 2 OR {_invalid('PubMed_Volume', 'ChEMBL_volume')}
+                    OR {_invalid('PubMed_Issue', 'ChEMBL_issue')} AS invalid_record
+FROM audited
+"""
+
+# Needs ``document_reference`` with its table-order ``file_row_number``.
+REVIEW_VOTE_SQL = f"""
+WITH ref AS (
+  SELECT TRY_CAST({digits_key('pubmed_id')} AS BIGINT) AS k, classification,
+         row_number() OVER (PARTITION BY TRY_CAST({digits_key('pubmed_id')} AS BIGINT)
+                            ORDER BY file_row_number) AS rn
+  FROM document_reference WHERE {digits_key('pubmed_id')} IS NOT NULL
+),
+docs AS (
+  SELECT {_DOC}, {_PMID} AS PMID, {_flag('review')} AS own_review,
+         {_types('PubMed_PublicationType', L.PUBMED_TYPE_ALIASES, L.PUBMED_TYPE_DROP)} AS pm,
+         {_types('scholar_PublicationTypes', None, L.SCHOLAR_TYPE_DROP)} AS sc,
+         {_types('OpenAlex_publication_type', L.OPENALEX_TYPE_ALIASES, L.OPENALEX_TYPE_DROP)} AS oa,
+         {_types('OpenAlex_crossref_type', None, L.CROSSREF_TYPE_DROP)} AS oc
+  FROM document_sources
+),
+votes AS (
+  SELECT d.document_chembl_id,
+         coalesce(CASE WHEN r.classification IS NULL THEN d.own_review
+                       ELSE r.classification = 1 END, false) AS prior,
+         (CASE WHEN contains(pm, 'review') THEN 1 ELSE 0 END) + (CASE WHEN sc = 'review' THEN 1 ELSE 0 END)
+         + (CASE WHEN oa = 'review' THEN 1 ELSE 0 END) + (CASE WHEN oc = 'review' THEN 1 ELSE 0 END) AS v,
+         2 + (CASE WHEN pm <> '' THEN 1 ELSE 0 END) + (CASE WHEN sc <> '' THEN 1 ELSE 0 END)
+           + (CASE WHEN oa <> '' THEN 1 ELSE 0 END) + (CASE WHEN oc <> '' THEN 1 ELSE 0 END) AS n
+  FROM docs d LEFT JOIN (SELECT * FROM ref WHERE rn = 1) r ON r.k = d.PMID
+)
+SELECT document_chembl_id, n::BIGINT AS n_responces,
+       prior OR (v + CASE WHEN prior THEN 2 ELSE 0 END) / n > 0.335 AS review,
+       NOT (prior OR (v + CASE WHEN prior THEN 2 ELSE 0 END) / n > 0.335) AS is_experimental
+FROM votes
+"""

@@ -20,6 +20,8 @@ CASES = [
     (P.title_abstract_survivorship, S.TITLE_ABSTRACT_SURVIVORSHIP_SQL),
     (P.doi_normalization, S.DOI_NORMALIZATION_SQL),
     (P.publication_type_cleaning, S.PUBLICATION_TYPE_CLEANING_SQL),
+    (P.doi_consensus, S.DOI_CONSENSUS_SQL),
+    (P.invalid_record_flag, S.INVALID_RECORD_FLAG_SQL),
 ]
 
 
@@ -28,8 +30,15 @@ def test_matches_reference_sql(spark, duck, root, job, sql):
     assert_same(job(spark, root), duck, sql)
 
 
-def test_override_merge_matches_reference_sql(spark, duck_ordered, root):
-    assert_same(P.document_override_merge(spark, root), duck_ordered, S.DOCUMENT_OVERRIDE_MERGE_SQL)
+ORDERED = [
+    (P.document_override_merge, S.DOCUMENT_OVERRIDE_MERGE_SQL),
+    (P.review_vote, S.REVIEW_VOTE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ORDERED, ids=[c[0].__name__ for c in ORDERED])
+def test_table_order_matches_reference_sql(spark, duck_ordered, root, job, sql):
+    assert_same(job(spark, root), duck_ordered, sql)
 
 
 # Made-up publication rows for the test; DOIs are invented.
