@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from chemtidy.functions.text import normalize_doi
 from chemtidy.plans import publications as P
 from chemtidy.plans import publications_sql as S
 from tests.conftest import assert_same, frame
@@ -93,11 +94,11 @@ def test_doi_consensus_branches(spark):
 def test_doi_normalization_examples_and_idempotence(spark, root):
     df = spark.createDataFrame([("DOI:10.5%2FAb.",), ("11.5/x",), (" http://dx.doi.org/10.9/Q ",),
                                 ("10.1/a b",), (None,)], "d string")
-    once = df.select(P.normalize_doi(F.col("d")).alias("n"))
+    once = df.select(normalize_doi(F.col("d")).alias("n"))
     assert [r.n for r in once.collect()] == ["10.5/ab", None, "10.9/q", "10.1/ab", None]
     docs = P.doi_normalization(spark, root)
     for c in P.DOI_NORM_COLUMNS:
-        again = docs.filter(F.col(c).isNotNull()).filter(P.normalize_doi(F.col(c)) != F.col(c))
+        again = docs.filter(F.col(c).isNotNull()).filter(normalize_doi(F.col(c)) != F.col(c))
         assert again.count() == 0
 
 
