@@ -40,6 +40,21 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
             .filter(F.col("n_rows") > 1))
 
 
+def report_key_violations(df: DataFrame, keys: Sequence[str], mode: str = "raise",
+                          context: str = "") -> DataFrame:
+    """``key_violations`` with a switch: ``"raise"`` or ``"warn"`` when any key repeats.
+
+    Only a bounded sample of violating keys is brought back for the message.
+    """
+    violations = key_violations(df, keys)
+    sample = violations.limit(SAMPLE_SIZE).collect()
+    if sample:
+        shown = ", ".join(str(tuple(r[k] for k in keys)) for r in sample)
+        where = f" in {context}" if context else ""
+        _report(mode, f"keys {list(keys)} repeat{where}: {shown}")
+    return violations
+
+
 def _report(mode: str, message: str) -> None:
     if mode == "raise":
         raise DataQualityError(message)

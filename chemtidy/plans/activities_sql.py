@@ -152,3 +152,22 @@ SELECT document_chembl_id, count(*)::BIGINT AS n_activity,
 FROM activity WHERE document_chembl_id IS NOT NULL
 GROUP BY document_chembl_id
 """
+
+# Activity columns in table order.
+_ACTIVITY_COLUMNS = [
+    "activity_id", "molecule_chembl_id", "assay_chembl_id", "document_chembl_id",
+    "target_chembl_id", "record_id", "standard_type", "standard_relation", "standard_value",
+    "standard_units", "pchembl_value", "activity_comment", "data_validity_comment",
+    "potential_duplicate", "is_citation", "src_id", "source_file", "extracted_at"]
+
+NULL_COUNT_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_null, "
+    f"count(*)::BIGINT AS n_rows FROM activity" for c in _ACTIVITY_COLUMNS)
+
+# Needs ``activity`` with its table-order ``file_row_number`` (one file).
+SORTEDNESS_CHECK_SQL = """
+WITH o AS (SELECT activity_id, lag(activity_id) OVER (ORDER BY file_row_number) AS prev FROM activity)
+SELECT count(*) FILTER (WHERE activity_id < prev)::BIGINT AS n_breaks,
+       count(*) FILTER (WHERE activity_id < prev) = 0 AS sorted
+FROM o
+"""

@@ -25,3 +25,49 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, duck, root, job, sql):
     assert_same(job(spark, root), duck, sql)
+
+
+def test_null_count_report_matches_reference_sql(spark, duck, root):
+    assert_same(A.null_count_report(spark, root), duck, S.NULL_COUNT_REPORT_SQL)
+
+
+def test_sortedness_matches_reference_sql(spark, duck_ordered, root):
+    assert_same(A.sortedness_check(spark, root), duck_ordered, S.SORTEDNESS_CHECK_SQL)
+
+
+def test_sortedness_warns_and_never_fails(spark, root):
+    import warnings
+    from chemtidy.operators.quality import check_sorted
+    from chemtidy.sources.tables import read_table
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        report = check_sorted(read_table(spark, root, "activity", with_order=True), "activity_id")
+    if not report.first().sorted:
+        assert any("not sorted" in str(w.message) for w in caught)
+
+
+def test_key_violations_switch(spark, root):
+    import warnings
+    from chemtidy.operators.quality import DataQualityError, report_key_violations
+    from chemtidy.sources.tables import read_table
+    activity = read_table(spark, root, "activity")
+    with pytest.raises(DataQualityError):
+        report_key_violations(activity, ["activity_id"], mode="raise")
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        report_key_violations(activity, ["activity_id"], mode="warn")
+    assert caught
+
+
+def test_approximate_counts_within_five_percent(spark, root):
+    from pyspark.sql import functions as F
+    approx = A.document_distinct_counts_approx(spark, root)
+    exact = A.distinct_assays_per_document(spark, root).join(
+        A.distinct_molecules_per_document(spark, root), "document_chembl_id")
+    joined = approx.join(exact, "document_chembl_id", "full")
+    assert joined.count() == exact.count() == approx.count()
+    bad = joined.filter(
+        (F.abs(F.col("approx_assays") - F.col("n_assay")) > 0.05 * F.col("n_assay"))
+        | (F.abs(F.col("approx_molecules") - F.col("n_testitem")) > 0.05 * F.col("n_testitem"))
+        | (F.col("approx_assays") != F.round("approx_assays")))
+    assert bad.count() == 0
