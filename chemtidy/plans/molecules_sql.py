@@ -75,3 +75,27 @@ SELECT molecule_chembl_id,
        nullif(array_to_string({clean_pipe('all_names', sort=True)}, '|'), '') AS all_names
 FROM testitem
 """
+
+# Table order.
+MOLECULE_CURATION_SQL = f"""
+WITH ref AS (
+  SELECT molecule_chembl_id AS k, all_names, nstereo,
+         row_number() OVER (PARTITION BY molecule_chembl_id ORDER BY file_row_number) AS rn
+  FROM testitem_reference WHERE molecule_chembl_id IS NOT NULL
+), t AS (
+  SELECT t.* REPLACE (coalesce(r.all_names, t.all_names) AS all_names,
+                      coalesce(r.nstereo, t.nstereo) AS nstereo)
+  FROM testitem t LEFT JOIN (SELECT * FROM ref WHERE rn = 1) r ON r.k = t.molecule_chembl_id
+)
+SELECT molecule_chembl_id,
+       nullif(lower({trim_ws('pref_name')}), '') AS pref_name,
+       nullif(array_to_string({clean_pipe('all_names', sort=True)}, '|'), '') AS all_names,
+       {_KEY} AS standard_inchi_key,
+       molecule_structures_canonical_smiles AS canonical_smiles,
+       substr(nullif({trim_ws(_KEY)}, ''), 1, 14) AS skeleton_inchi_key,
+       coalesce(nstereo <> 1, false) AS unknown_chirality,
+       NOT (coalesce(molecule_type = 'Small molecule', false)
+            AND coalesce(structure_type = 'MOL', false)
+            AND coalesce({trim_ws(_KEY)} <> '', false)) AS invalid_record
+FROM t
+"""

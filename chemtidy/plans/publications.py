@@ -598,15 +598,12 @@ def curate_publications(docs: DataFrame, reference: DataFrame, activity: DataFra
         F.col("crossref_type").alias("crossref.publication_type"),
         "n_activity", "n_assay", "n_testitem", "review", "is_experimental",
         *EXTENDED_COLUMNS)
-    curated = conform(shaped, PUBLICATION_CONTRACT)
     if not extended:
-        return curated
-    return shaped.select(*[col(c) for c in curated.columns], *EXTENDED_COLUMNS) \
-        .transform(lambda d: conform(d, OutputContract(
-            order=[*PUBLICATION_CONTRACT.order, *EXTENDED_COLUMNS],
-            types={**PUBLICATION_CONTRACT.types, "citations": "bigint",
-                   "K_min_significant": "bigint", "significant_citations_fraction": "boolean",
-                   "n_responces": "bigint"})))
+        return conform(shaped, PUBLICATION_CONTRACT)
+    return conform(shaped, OutputContract(
+        order=[*PUBLICATION_CONTRACT.order, *EXTENDED_COLUMNS],
+        types={**PUBLICATION_CONTRACT.types, "citations": "bigint", "K_min_significant": "bigint",
+               "significant_citations_fraction": "boolean", "n_responces": "bigint"}))
 
 
 def publication_curation(spark: SparkSession, root: str) -> DataFrame:
@@ -616,6 +613,15 @@ def publication_curation(spark: SparkSession, root: str) -> DataFrame:
                                read_table(spark, root, "citation_fraction"))
 
 
+def publication_curation_extended(spark: SparkSession, root: str) -> DataFrame:
+    """The curated publication table plus citation count, threshold, significance,
+    the vote's denominator and the two override flags."""
+    return curate_publications(read_table(spark, root, "document_sources"),
+                               read_table(spark, root, "document_reference", with_order=True),
+                               read_table(spark, root, "activity"),
+                               read_table(spark, root, "citation_fraction"), extended=True)
+
+
 def write_curated_publications(df: DataFrame, path: str) -> None:
     """Write the curated table as Parquet, replacing earlier output."""
     df.write.mode("overwrite").parquet(path)

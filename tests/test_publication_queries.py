@@ -217,3 +217,14 @@ def test_curated_publications_shape(spark, root):
     assert types["PMID"] == "bigint" and types["review"] == "boolean"
     bad = out.filter(F.col("review") == F.col("is_experimental")).count()
     assert bad == 0
+
+
+def test_extended_curation_adds_audit_columns(spark, root):
+    base = P.publication_curation(spark, root)
+    ext = P.publication_curation_extended(spark, root)
+    assert ext.columns == base.columns + P.EXTENDED_COLUMNS
+    assert ext.select(*[f"`{c}`" for c in base.columns]).exceptAll(base).count() == 0
+    bad = ext.filter(F.col("n_activity").isNotNull()
+                     & (F.col("significant_citations_fraction")
+                        != (F.col("citations") > F.col("K_min_significant"))))
+    assert bad.count() == 0
