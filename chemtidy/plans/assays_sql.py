@@ -34,3 +34,23 @@ CHECKED_ACTIVITY_ASSAY_JOIN_SQL = """
 SELECT a.activity_id, a.assay_chembl_id, s.document_chembl_id AS assay_document, s.assay_type
 FROM activity a LEFT JOIN assay s ON a.assay_chembl_id IS NOT DISTINCT FROM s.assay_chembl_id
 """
+
+# Required assay output columns, with the export column that can stand in for each.
+_REQUIRED = [
+    ("assay_chembl_id", None), ("document_chembl_id", None), ("target_chembl_id", None),
+    ("assay_category", None), ("assay_group", None), ("assay_type", None),
+    ("assay_type_description", None), ("assay_organism", None), ("assay_test_type", None),
+    ("assay_cell_type", None), ("assay_tissue", None), ("assay_with_same_target", None),
+    ("bao_format", None), ("bao_label", None), ("aidx", None), ("assay_classifications", None),
+    ("assay_parameters", None), ("assay_subcellular_fraction", None), ("cell_chembl_id", None),
+    ("description", None), ("src_assay_id", None), ("src_id", None), ("tissue_chembl_id", None),
+    ("sequence", "variant_sequence_sequence"), ("mutation", "variant_sequence_mutation"),
+    ("isoform", "variant_sequence_isoform")]
+
+REQUIRED_COLUMNS_CHECK_SQL = """
+WITH req(c, alt) AS (VALUES {values}),
+have AS (SELECT column_name FROM information_schema.columns WHERE table_name = 'assay')
+SELECT c AS missing_column FROM req
+WHERE c NOT IN (SELECT column_name FROM have)
+  AND (alt IS NULL OR alt NOT IN (SELECT column_name FROM have))
+""".format(values=", ".join(f"('{c}', {repr(a) if a else 'NULL'})" for c, a in _REQUIRED))

@@ -201,3 +201,32 @@ SELECT target_chembl_id,
        CASE kind WHEN 'multi' THEN '0.6' WHEN 'one' THEN '0.6' WHEN 'fallback' THEN '0.5' END AS confidence
 FROM k
 """
+
+
+def _tokens(c: str, lower: bool) -> str:
+    toks = split_pipe(c)
+    return f"list_transform({toks}, lambda x: lower(x))" if lower else toks
+
+
+TARGET_ISOFORM_ALIASES_SQL = f"""
+WITH t AS (
+  SELECT target_chembl_id, uniprot_id_primary, {_tokens('isoform_names', True)} AS n,
+         {_tokens('isoform_ids', False)} AS i, {_tokens('isoform_synonyms', True)} AS s
+  FROM protein_target
+), pairs AS (
+  SELECT target_chembl_id, uniprot_id_primary, n, i, s,
+         unnest(generate_series(1, greatest(len(n), len(i), len(s)))) AS pos
+  FROM t WHERE greatest(len(n), len(i), len(s)) > 0
+), aliases AS (
+  SELECT target_chembl_id, uniprot_id_primary, i[pos] AS isoform_id,
+         unnest(list_distinct(CASE WHEN s[pos] IS NULL THEN [n[pos]]
+                ELSE list_concat([n[pos]], flatten(list_transform(string_split(s[pos], ':'),
+                     lambda x: [x, replace(x, 'pde', ''), replace(x, 'pld', '')]))) END)) AS name
+  FROM pairs
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY isoform_id, name
+                               ORDER BY uniprot_id_primary NULLS LAST, target_chembl_id) AS rn
+  FROM aliases WHERE name IS NOT NULL AND name NOT IN ('', 'n/a', 'none')
+)
+SELECT isoform_id, uniprot_id_primary, target_chembl_id, name FROM ranked WHERE rn = 1
+"""

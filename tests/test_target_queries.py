@@ -20,6 +20,7 @@ CASES = [
     (T.target_synonyms, Q.TARGET_SYNONYMS_SQL),
     (T.target_class_from_json, Q.TARGET_CLASS_FROM_JSON_SQL),
     (T.target_class_from_ec, Q.TARGET_CLASS_FROM_EC_SQL),
+    (T.target_isoform_aliases, Q.TARGET_ISOFORM_ALIASES_SQL),
 ]
 
 
