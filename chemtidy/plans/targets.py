@@ -642,11 +642,24 @@ def subject_views(targets: DataFrame) -> dict:
 
 
 def target_subject_views(spark: SparkSession, root: str) -> DataFrame:
-    """All six views stacked by column name, with a ``view`` column naming each row's view."""
-    views = subject_views(read_table(spark, root, "protein_target"))
-    out = None
-    for name, v in views.items():
-        tagged = v.select(F.lit(name).alias("view"), *v.columns)
-        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
-    return out
+    """All six views in one pass, with a ``view`` column naming each row's view.
 
+    The targets are enriched once; each enriched row emits its rows of the six
+    views through one ``inline`` of an array of structs (the enzyme view only
+    for targets with an enzyme code), so the table is read and enriched once,
+    not once per view.
+    """
+    e = enrich_targets(read_table(spark, root, "protein_target"))
+    e = e.withColumns({c: F.lower(trim_ws(col(c)))
+                       for c in ("lineage_superkingdom", "lineage_phylum", "lineage_class")})
+    names = list(dict.fromkeys(c for cols in VIEW_SPECS.values() for c in cols))
+    types = dict(e.dtypes)
+    has_ec = F.coalesce(F.col("reaction_ec_numbers") != "", F.lit(False))
+    rows = []
+    for view, cols in VIEW_SPECS.items():
+        fields = [F.lit(view).alias("view")] + [
+            (_present(e, c) if c in cols else F.lit(None).cast(types.get(c, "string"))).alias(c)
+            for c in names]
+        row = F.struct(*fields)
+        rows.append(F.when(has_ec, row) if view == "enzyme" else row)
+    return e.select(F.inline(F.filter(F.array(*rows), lambda r: r.isNotNull())))

@@ -177,3 +177,11 @@ def test_target_job_contract(spark, root):
     assert out.columns == T.TARGET_OUTPUT
     n_keys = spark.read.parquet(f"{root}/protein_target.parquet").select("target_chembl_id").distinct().count()
     assert out.count() == n_keys == out.select("target_chembl_id").distinct().count()
+
+
+def test_subject_views_single_pass_equals_each_view(spark, root):
+    from chemtidy.sources.tables import read_table
+    stacked = T.target_subject_views(spark, root)
+    for name, view in T.subject_views(read_table(spark, root, "protein_target")).items():
+        got = stacked.filter(F.col("view") == name).select(*view.columns)
+        assert got.exceptAll(view).count() == 0 and view.exceptAll(got).count() == 0
