@@ -314,3 +314,82 @@ SELECT document_chembl_id, n::BIGINT AS n_responces,
        NOT (prior OR (v + CASE WHEN prior THEN 2 ELSE 0 END) / n > 0.335) AS is_experimental
 FROM votes
 """
+
+# Table order. The whole curated publication table.
+PUBLICATION_CURATION_SQL = f"""
+WITH base AS (
+  SELECT *, {_PMID} AS pmid_n,
+         {_doi('PubMed_DOI')} AS v1, {_doi('crossref_doi')} AS v2, {_doi('OpenAlex_doi')} AS v3,
+         {_doi('ChEMBL_doi')} AS v4, {_doi('scholar_DOI')} AS v5,
+         {_part('completed_year', 4)} AS cy, {_part('completed_month', 2)} AS cm,
+         {_part('completed_day', 2)} AS cd, {_part('revised_year', 4)} AS ry,
+         {_part('revised_month', 2)} AS rm, {_part('revised_day', 2)} AS rd,
+         {_part('ChEMBL_year', 4)} AS y
+  FROM document_sources
+), supported AS (
+  SELECT *, {", ".join(f"{_support(i)} AS s{i + 1}" for i in range(5))} FROM base
+), best AS (
+  SELECT *, greatest(s1, s2, s3, s4, s5) AS support,
+         CASE {" ".join(f"WHEN s{i + 1} = greatest(s1, s2, s3, s4, s5) AND v{i + 1} IS NOT NULL THEN v{i + 1}" for i in range(5))} END AS consensus_doi,
+         CASE WHEN NOT ({_zero('cy')} OR {_zero('cm')} OR {_zero('cd')}) THEN cy || '-' || cm || '-' || cd
+              WHEN NOT ({_zero('ry')} OR {_zero('rm')} OR {_zero('rd')}) THEN ry || '-' || rm || '-' || rd
+              WHEN NOT {_zero('y')} THEN y || '-00-00'
+              ELSE '0000-00-00' END AS completed
+  FROM supported
+), ref AS (
+  SELECT TRY_CAST({digits_key('pubmed_id')} AS BIGINT) AS k, classification,
+         row_number() OVER (PARTITION BY TRY_CAST({digits_key('pubmed_id')} AS BIGINT)
+                            ORDER BY file_row_number) AS rn
+  FROM document_reference WHERE {digits_key('pubmed_id')} IS NOT NULL
+), metrics AS (
+  SELECT document_chembl_id AS mdoc, count(*)::BIGINT AS n_activity,
+         count(DISTINCT assay_chembl_id)::BIGINT AS n_assay,
+         count(DISTINCT molecule_chembl_id)::BIGINT AS n_testitem
+  FROM activity WHERE document_chembl_id IS NOT NULL GROUP BY document_chembl_id
+), shaped AS (
+  SELECT b.*, m.n_activity, m.n_assay, m.n_testitem,
+         coalesce(CASE WHEN r.classification IS NULL THEN {_flag('b.review')}
+                       ELSE r.classification = 1 END, false) AS prior,
+         {_types('PubMed_PublicationType', L.PUBMED_TYPE_ALIASES, L.PUBMED_TYPE_DROP)} AS pm,
+         {_types('scholar_PublicationTypes', None, L.SCHOLAR_TYPE_DROP)} AS sc,
+         {_types('OpenAlex_publication_type', L.OPENALEX_TYPE_ALIASES, L.OPENALEX_TYPE_DROP)} AS oa,
+         {_types('OpenAlex_crossref_type', None, L.CROSSREF_TYPE_DROP)} AS oc,
+         {_types('OpenAlex_Genre', None, L.OPENALEX_GENRE_DROP)} AS og,
+         {_types('crossref_publication_type', None, L.CROSSREF_TYPE_DROP)} AS ct
+  FROM best b
+  LEFT JOIN (SELECT * FROM ref WHERE rn = 1) r ON r.k = b.pmid_n
+  LEFT JOIN metrics m ON m.mdoc = b.ChEMBL_document_chembl_id
+), voted AS (
+  SELECT *,
+         prior OR ((CASE WHEN contains(pm, 'review') THEN 1 ELSE 0 END)
+                   + (CASE WHEN sc = 'review' THEN 1 ELSE 0 END) + (CASE WHEN oa = 'review' THEN 1 ELSE 0 END)
+                   + (CASE WHEN oc = 'review' THEN 1 ELSE 0 END) + (CASE WHEN prior THEN 2 ELSE 0 END))
+                  / (2 + (CASE WHEN pm <> '' THEN 1 ELSE 0 END) + (CASE WHEN sc <> '' THEN 1 ELSE 0 END)
+                     + (CASE WHEN oa <> '' THEN 1 ELSE 0 END) + (CASE WHEN oc <> '' THEN 1 ELSE 0 END))
+                  > 0.335 AS is_review
+  FROM shaped
+)
+SELECT pmid_n AS PMID,
+       CASE WHEN v1 IS NOT NULL THEN v1 WHEN support >= 2 THEN consensus_doi
+            ELSE coalesce(v1, v2, v3, v4, v5) END AS doi,
+       (CASE WHEN {clean('ISSN')} = '' THEN 'unknown' ELSE {clean('ISSN')} END) || ':' || completed || ':' ||
+       (CASE WHEN pmid_n IS NULL THEN '00000000' ELSE {pad('CAST(pmid_n AS VARCHAR)', 8)} END) AS sort_order,
+       completed,
+       support <= 2 OR {_invalid('PubMed_Volume', 'ChEMBL_volume')}
+                    OR {_invalid('PubMed_Issue', 'ChEMBL_issue')} AS invalid_record,
+       coalesce({clean_or_null('PubMed_ArticleTitle')}, {clean_or_null('crossref_title')},
+                {clean_or_null('ChEMBL_title')}, '') AS title,
+       coalesce({clean_or_null('PubMed_Abstract')}, {clean_or_null('ChEMBL_abstract')}, '') AS abstract,
+       lower({clean('ChEMBL_authors')}) AS authors,
+       lower({clean('PubMed_MeSH_Descriptors')}) AS "PubMed.MeSH",
+       lower({clean('OpenAlex_MeSH_descriptors')}) AS "OpenAlex.MeSH",
+       CASE WHEN lower({clean('PubMed_MeSH_Qualifiers')}) <> '' THEN lower({clean('PubMed_MeSH_Qualifiers')})
+            ELSE lower({clean('OpenAlex_MeSH_qualifiers')}) END AS "MeSH.qualifiers",
+       lower({clean('PubMed_ChemicalList')}) AS chemical_list,
+       ChEMBL_document_chembl_id AS "ChEMBL.document_chembl_id",
+       pm AS "PubMed.publication_type", sc AS "scholar.PublicationTypes",
+       oa AS "OpenAlex.publication_type", oc AS "OpenAlex.crossref_type", og AS "OpenAlex.Genre",
+       ct AS "crossref.publication_type",
+       n_activity, n_assay, n_testitem, is_review AS review, NOT is_review AS is_experimental
+FROM voted
+"""

@@ -34,6 +34,7 @@ def test_matches_reference_sql(spark, duck, root, job, sql):
 ORDERED = [
     (P.document_override_merge, S.DOCUMENT_OVERRIDE_MERGE_SQL),
     (P.review_vote, S.REVIEW_VOTE_SQL),
+    (P.publication_curation, S.PUBLICATION_CURATION_SQL),
 ]
 
 
