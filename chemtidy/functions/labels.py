@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import EDGE_WS_RE, _c, trim_ws
+from .text import _c, trim_ws
 
 # Canonical protein class labels; lookups match them case-insensitively.
 CANONICAL_LABELS = [
@@ -137,30 +137,6 @@ def struct_map(mapping: dict, fields) -> Column:
     return F.expr(f"map({body})")
 
 
-def _label_map_sql() -> str:
-    body = ", ".join(f"{sql_literal(label.lower())}, {sql_literal(label)}"
-                     for label in CANONICAL_LABELS)
-    return f"map({body})"
-
-
-def format_label_sql(x: str) -> str:
-    """``format_label`` as Spark SQL text over the SQL expression ``x``.
-
-    One SQL expression is parsed in one call, where the same tree built
-    node by node from Python would cost one call per node.
-    """
-    m = _label_map_sql()
-    t = f"regexp_replace(coalesce(CAST({x} AS STRING), ''), r'{EDGE_WS_RE}', '')"
-    prefix = f"regexp_replace(get(split({t}, ':', 2), 0), r'{EDGE_WS_RE}', '')"
-    suffix = f"regexp_replace(coalesce(get(split({t}, ':', 2), 1), ''), r'{EDGE_WS_RE}', '')"
-    return (f"CASE WHEN {t} = '' THEN CAST(NULL AS STRING) "
-            f"WHEN lower({t}) IN ('n/a', 'na') THEN CAST(NULL AS STRING) "
-            f"WHEN map_contains_key({m}, lower({t})) THEN element_at({m}, lower({t})) "
-            f"WHEN contains({t}, ':') AND {suffix} <> '' AND map_contains_key({m}, lower({prefix})) "
-            f"THEN coalesce(try_element_at({m}, lower({suffix})), {suffix}) "
-            f"ELSE {t} END")
-
-
 def format_label(c) -> Column:
     """Canonical class label of a column (given by name) or of a Column.
 
@@ -168,9 +144,10 @@ def format_label(c) -> Column:
     canonical spelling; ``Known: suffix`` gives the canonicalised suffix;
     anything else is returned trimmed, inner characters unchanged.
     """
+    from . import sqlexpr
     if isinstance(c, str):
-        return F.expr(format_label_sql("`" + c.replace("`", "``") + "`"))
-    m = F.expr(_label_map_sql())
+        return F.expr(sqlexpr.format_label(sqlexpr.ident(c)))
+    m = F.expr(sqlexpr.literal_map({label.lower(): label for label in CANONICAL_LABELS}))
     t = trim_ws(F.coalesce(c.cast("string"), F.lit("")))
     low = F.lower(t)
     parts = F.split(t, ":", 2)

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
+from ..functions import sqlexpr as Q
 from ..functions.jsontext import component_descriptions
 from ..functions.lists import clean_pipe, code_majors, hierarchy_tokens, split_pipe
 from ..functions.text import first_non_blank_trimmed, normalize_key, trim_ws
@@ -155,25 +156,23 @@ def target_cellularity(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ class rules
 
-def _prediction(l1: Column, l2: Column, l3: Column, rule_id: str, evidence: str,
-                confidence: str, when: Column) -> Column:
-    """A rule's result: ``struct(L1, L2, L3, rule_id, evidence, confidence)`` or null."""
-    s = F.struct(l1.alias("L1"), l2.alias("L2"), l3.alias("L3"), F.lit(rule_id).alias("rule_id"),
-                 F.lit(evidence).alias("evidence"), F.lit(confidence).alias("confidence"))
-    return F.when(when, s)
+_SEP = "\u0001"
 
 
-def _triple_map(mapping: dict, key_fn) -> Column:
-    return L.struct_map({key_fn(k): v for k, v in mapping.items()}, ("L1", "L2"))
+def _with(df: DataFrame, exprs: dict) -> DataFrame:
+    """Add or replace columns given as Spark SQL text, in one ``selectExpr`` call."""
+    keep = [Q.ident(c) for c in df.columns if c not in exprs]
+    return df.selectExpr(*keep, *[f"{e} AS {Q.ident(n)}" for n, e in exprs.items()])
 
 
-_SEP = "\u0001"
+def _col_or_null(df: DataFrame, name: str) -> str:
+    return Q.ident(name) if name in df.columns else "CAST(NULL AS STRING)"
 
 
 def with_taxonomy_keys(df: DataFrame) -> DataFrame:
     """Lower-cased taxonomy keys (``n/a`` and ``na`` blank) used by the label overrides."""
-    return df.withColumns({f"_k_{c}": normalize_key(_present(df, f"iuphar_{c}"))
-                           for c in ("type", "class", "subclass", "chain")})
+    return _with(df, {f"_k_{c}": Q.normalize_key(_col_or_null(df, f"iuphar_{c}"))
+                      for c in ("type", "class", "subclass", "chain")})
 
 
 # The taxonomy rules in order: column prefix, rule id, evidence column, confidence.
@@ -182,17 +181,15 @@ IUPHAR_RULES = [("_ty", "IUPHAR_TYPE", "iuphar_type", "1.0"),
                 ("_pa", "IUPHAR_PATH", "iuphar_full_name_path", "0.8")]
 
 
-def _override(tk: Column, ck: Column, n1: Column, n2: Column) -> Column:
+def _override(n1: str, n2: str) -> str:
     """The label override of a rule: by (type, chain), by type, by the canonical (L1, L2) pair."""
-    by_type_chain = F.try_element_at(_triple_map(L.TYPE_CHAIN_OVERRIDES, lambda k: _SEP.join(k)),
-                                     F.concat(tk, F.lit(_SEP), ck))
-    by_type = F.try_element_at(_triple_map(L.TYPE_OVERRIDES, lambda k: k), tk)
-    by_pair = F.try_element_at(_triple_map(L.PAIR_OVERRIDES, lambda k: _SEP.join(k)),
-                               F.concat(F.lower(F.coalesce(n1, F.lit(""))), F.lit(_SEP),
-                                        F.lower(F.coalesce(n2, F.lit("")))))
-    return (F.when((tk != "") & (ck != "") & by_type_chain.isNotNull(), by_type_chain)
-            .when((tk != "") & by_type.isNotNull(), by_type)
-            .otherwise(by_pair))
+    by_type_chain = (f"try_element_at({Q.struct_map({_SEP.join(k): v for k, v in L.TYPE_CHAIN_OVERRIDES.items()}, ('L1', 'L2'))}, "
+                     f"concat(_k_type, '{_SEP}', _k_chain))")
+    by_type = f"try_element_at({Q.struct_map(L.TYPE_OVERRIDES, ('L1', 'L2'))}, _k_type)"
+    by_pair = (f"try_element_at({Q.struct_map({_SEP.join(k): v for k, v in L.PAIR_OVERRIDES.items()}, ('L1', 'L2'))}, "
+               f"concat(lower(coalesce({n1}, '')), '{_SEP}', lower(coalesce({n2}, ''))))")
+    return (f"CASE WHEN _k_type <> '' AND _k_chain <> '' AND {by_type_chain} IS NOT NULL THEN {by_type_chain} "
+            f"WHEN _k_type <> '' AND {by_type} IS NOT NULL THEN {by_type} ELSE {by_pair} END")
 
 
 def with_iuphar_prediction(df: DataFrame) -> DataFrame:
@@ -202,95 +199,97 @@ def with_iuphar_prediction(df: DataFrame) -> DataFrame:
     matches: by (type, chain), by type, by the canonical (L1, L2) pair; an
     override clears L3); an empty L3 then takes the canonical form of the
     lower-cased chain. A rule whose three levels end empty gives nothing.
-    The three rules advance together, one projection per stage, so the plan
-    stays shallow.
+    The three rules advance together, one projection per stage, each stage
+    written as SQL text.
     """
-    staged = with_taxonomy_keys(df).withColumns({
-        "_tt": hierarchy_tokens(_present(df, "iuphar_type")),
-        "_tp": hierarchy_tokens(_present(df, "iuphar_full_name_path")),
-    })
-    tt, tp = F.col("_tt"), F.col("_tp")
-    sub, chain = _present(staged, "iuphar_subclass"), _present(staged, "iuphar_chain")
-    cls = _present(staged, "iuphar_class")
-    raw = {
-        "_ty": (F.get(tt, 0), F.when(F.size(tt) > 1, F.get(tt, 1)).otherwise(sub),
-                F.when(F.size(tt) > 2, F.get(tt, 2)).otherwise(chain)),
-        "_cl": (cls, sub, chain),
-        "_pa": (F.get(tp, 0), F.get(tp, 1), F.get(tp, 2)),
+    staged = with_taxonomy_keys(df)
+    staged = _with(staged, {"_tt": Q.hierarchy_tokens(_col_or_null(df, "iuphar_type")),
+                            "_tp": Q.hierarchy_tokens(_col_or_null(df, "iuphar_full_name_path"))})
+    sub, chain = _col_or_null(df, "iuphar_subclass"), _col_or_null(df, "iuphar_chain")
+    cls = _col_or_null(df, "iuphar_class")
+    stage = {
+        "_ty1": "get(_tt, 0)",
+        "_ty2": f"CASE WHEN size(_tt) > 1 THEN get(_tt, 1) ELSE {sub} END",
+        "_ty3": f"CASE WHEN size(_tt) > 2 THEN get(_tt, 2) ELSE {chain} END",
+        "_cl1": cls, "_cl2": sub, "_cl3": chain,
+        "_pa1": "get(_tp, 0)", "_pa2": "get(_tp, 1)", "_pa3": "get(_tp, 2)",
+        "_tyapp": "size(_tt) > 0",
+        "_clapp": f"NOT ({Q.blank(cls)} AND {Q.blank(sub)} AND {Q.blank(chain)})",
+        "_paapp": "size(_tp) > 0",
     }
-    applies = {"_ty": F.size(tt) > 0, "_cl": ~(_blank(cls) & _blank(sub) & _blank(chain)),
-               "_pa": F.size(tp) > 0}
-    tk, ck = F.col("_k_type"), F.col("_k_chain")
-    # Stage 1: every rule's raw levels and condition.
-    stage = {f"{p}r{i}": c for p, levels in raw.items() for i, c in enumerate(levels, 1)}
-    stage.update({f"{p}app": cond for p, cond in applies.items()})
-    staged = staged.withColumns(stage)
-    # Stage 2: canonical labels of the raw levels and of the lower-cased chain.
-    stage = {f"{p}n{i}": L.format_label(f"{p}r{i}") for p in raw for i in (1, 2, 3)}
-    stage["_chain_label"] = F.when(~ck.isin("", "n/a", "na"), L.format_label("_k_chain"))
-    staged = staged.withColumns(stage)
-    # Stage 3: the override of each rule.
-    staged = staged.withColumns({f"{p}ov": _override(tk, ck, F.col(f"{p}n1"), F.col(f"{p}n2"))
-                                 for p, *_ in IUPHAR_RULES})
-    # Stage 4: final levels of each rule.
+    staged = _with(staged, stage)
+    stage = {f"{p}n{i}": Q.format_label(f"{p}{i}") for p, *_ in IUPHAR_RULES for i in (1, 2, 3)}
+    stage["_chain_label"] = (f"CASE WHEN _k_chain NOT IN ('', 'n/a', 'na') "
+                             f"THEN {Q.format_label('_k_chain')} END")
+    staged = _with(staged, stage)
+    staged = _with(staged, {f"{p}ov": _override(f"{p}n1", f"{p}n2") for p, *_ in IUPHAR_RULES})
     levels = {}
     for p, *_ in IUPHAR_RULES:
-        ov = F.col(f"{p}ov")
-        levels[f"{p}o1"] = F.when(ov.isNotNull(), ov["L1"]).otherwise(F.col(f"{p}n1"))
-        levels[f"{p}o2"] = F.when(ov.isNotNull(), ov["L2"]).otherwise(F.col(f"{p}n2"))
-        o3 = F.when(ov.isNotNull(), _null_str()).otherwise(F.col(f"{p}n3"))
-        levels[f"{p}o3"] = F.when(_blank(o3), F.col("_chain_label")).otherwise(o3)
-    staged = staged.withColumns(levels)
-    # Stage 5: each rule's prediction, the first that yields a label, and cleanup.
+        levels[f"{p}o1"] = f"CASE WHEN {p}ov IS NOT NULL THEN {p}ov.L1 ELSE {p}n1 END"
+        levels[f"{p}o2"] = f"CASE WHEN {p}ov IS NOT NULL THEN {p}ov.L2 ELSE {p}n2 END"
+        o3 = f"(CASE WHEN {p}ov IS NOT NULL THEN CAST(NULL AS STRING) ELSE {p}n3 END)"
+        levels[f"{p}o3"] = f"CASE WHEN {Q.blank(o3)} THEN _chain_label ELSE {o3} END"
+    staged = _with(staged, levels)
     rules = []
     for p, rule_id, evidence, confidence in IUPHAR_RULES:
-        f1, f2, f3 = (F.col(f"{p}o{i}") for i in (1, 2, 3))
-        any_label = ~(_blank(f1) & _blank(f2) & _blank(f3))
-        rules.append(_prediction(f1, f2, f3, rule_id, evidence, confidence,
-                                 F.col(f"{p}app") & any_label))
+        any_label = f"NOT ({Q.blank(p + 'o1')} AND {Q.blank(p + 'o2')} AND {Q.blank(p + 'o3')})"
+        rules.append(Q.prediction(f"{p}o1", f"{p}o2", f"{p}o3", rule_id, evidence, confidence,
+                                  f"{p}app AND {any_label}"))
+    staged = _with(staged, {"_iuphar": f"coalesce({', '.join(rules)})"})
     temp = {"_tt", "_tp", "_k_type", "_k_class", "_k_subclass", "_k_chain", "_chain_label"}
-    temp |= {f"{p}{s}" for p, *_ in IUPHAR_RULES
-             for s in ("r1", "r2", "r3", "n1", "n2", "n3", "app", "ov", "o1", "o2", "o3")}
-    keep = [col(c) for c in staged.columns if c not in temp]
-    return staged.select(*keep, F.coalesce(*rules).alias("_iuphar"))
+    temp |= {f"{p}{sfx}" for p, *_ in IUPHAR_RULES
+             for sfx in ("1", "2", "3", "n1", "n2", "n3", "app", "ov", "o1", "o2", "o3")}
+    return staged.select(*[col(c) for c in staged.columns if c not in temp])
 
 
-def json_prediction(df: DataFrame) -> Column:
+def json_prediction_sql(df: DataFrame) -> str:
     """First three canonical labels of the classification JSON; rule PROTEIN_CLASSIFICATION."""
     from ..functions.jsontext import PROTEIN_CLASSIFICATION_RE
-    source = ("`protein_classifications`" if "protein_classifications" in df.columns
-              else "CAST(NULL AS STRING)")
-    labels = F.expr(f"filter(transform(regexp_extract_all(coalesce({source}, ''), "
-                    f"r'{PROTEIN_CLASSIFICATION_RE}', 1), "
-                    f"x -> {L.format_label_sql('x')}), x -> x IS NOT NULL)")
-    return _prediction(F.get(labels, 0), F.get(labels, 1), F.get(labels, 2),
-                       "PROTEIN_CLASSIFICATION", "protein_classifications", "0.7", F.size(labels) > 0)
+    source = _col_or_null(df, "protein_classifications")
+    labels = (f"filter(transform(regexp_extract_all(coalesce({source}, ''), "
+              f"r'{PROTEIN_CLASSIFICATION_RE}', 1), x -> {Q.format_label('x')}), x -> x IS NOT NULL)")
+    return (f"CASE WHEN size({labels}) > 0 THEN named_struct("
+            f"'L1', get({labels}, 0), 'L2', get({labels}, 1), 'L3', get({labels}, 2), "
+            f"'rule_id', 'PROTEIN_CLASSIFICATION', 'evidence', 'protein_classifications', "
+            f"'confidence', '0.7') END")
 
 
-def _ec_class_map() -> Column:
-    return L.struct_map(L.EC_MAJOR_CLASSES, ("L1", "L2", "L3"))
+def json_prediction(df: DataFrame) -> Column:
+    return F.expr(json_prediction_sql(df))
 
 
-def ec_prediction(df: DataFrame, cellularity_col: Column) -> Column:
+def ec_prediction_sql(df: DataFrame, cellularity_name: str) -> str:
     """Enzyme class from code majors, for multicellular targets without a taxonomy family.
 
     Major 3 is ignored. Several majors: Multifunctional (EC_MAJOR_MULTI);
     one known major: its class (EC_MAJOR); one unknown: Other Protein Target
     (EC_MAJOR_FALLBACK).
     """
-    family_blank = normalize_key(_present(df, "iuphar_family_id")) == ""
-    applies = family_blank & (cellularity_col == "multicellular")
-    majors = F.array_remove(code_majors(split_pipe(_present(df, "reaction_ec_numbers"))), "3")
-    one = F.try_element_at(_ec_class_map(), F.get(majors, 0))
+    codes = _col_or_null(df, "reaction_ec_numbers")
+    t = Q.trim_ws(f"coalesce({codes}, '')")
+    inner = (f"CASE WHEN startswith({t}, '[') AND endswith({t}, ']') AND length({t}) >= 2 "
+             f"THEN substring({t}, 2, length({t}) - 2) ELSE {t} END")
+    toks = f"filter(transform(split({inner}, '[|]'), tok -> {Q.trim_ws('tok')}), tok -> tok <> '')"
+    majors = (f"array_remove(array_distinct(filter(transform({toks}, tok -> substring_index(tok, '.', 1)), "
+              f"m -> m <> '')), '3')")
+    applies = (f"{Q.normalize_key(_col_or_null(df, 'iuphar_family_id'))} = '' "
+               f"AND {Q.ident(cellularity_name)} = 'multicellular'")
+    one = f"try_element_at({Q.struct_map(L.EC_MAJOR_CLASSES, ('L1', 'L2', 'L3'))}, get({majors}, 0))"
     multi, fallback = L.EC_MULTIFUNCTIONAL_CLASS, L.EC_FALLBACK_CLASS
     ev = "reaction_ec_numbers"
-    return (F.when(~applies | (F.size(majors) == 0), F.lit(None))
-            .when(F.size(majors) > 1, _prediction(F.lit(multi[0]), F.lit(multi[1]), F.lit(multi[2]),
-                                                  "EC_MAJOR_MULTI", ev, "0.6", F.lit(True)))
-            .when(one.isNotNull(), _prediction(one["L1"], one["L2"], one["L3"], "EC_MAJOR", ev,
-                                               "0.6", F.lit(True)))
-            .otherwise(_prediction(F.lit(fallback[0]), F.lit(fallback[1]), _null_str(),
-                                   "EC_MAJOR_FALLBACK", ev, "0.5", F.lit(True))))
+
+    def pred(l1, l2, l3, rule, conf):
+        return Q.prediction(l1, l2, l3, rule, ev, conf, "true")
+
+    return (f"CASE WHEN NOT ({applies}) OR size({majors}) = 0 THEN NULL "
+            f"WHEN size({majors}) > 1 THEN "
+            f"{pred(repr(multi[0]), repr(multi[1]), repr(multi[2]), 'EC_MAJOR_MULTI', '0.6')} "
+            f"WHEN {one} IS NOT NULL THEN {pred(one + '.L1', one + '.L2', one + '.L3', 'EC_MAJOR', '0.6')} "
+            f"ELSE {pred(repr(fallback[0]), repr(fallback[1]), 'CAST(NULL AS STRING)', 'EC_MAJOR_FALLBACK', '0.5')} END")
+
+
+def ec_prediction(df: DataFrame, cellularity_name: str) -> Column:
+    return F.expr(ec_prediction_sql(df, cellularity_name))
 
 
 def _expand(rule: str) -> list:
@@ -306,7 +305,7 @@ def target_class_from_json(spark: SparkSession, root: str) -> DataFrame:
 def target_class_from_ec(spark: SparkSession, root: str) -> DataFrame:
     t = read_table(spark, root, "protein_target")
     t = t.withColumn("_cell", cellularity(t))
-    out = t.select("target_chembl_id", ec_prediction(t, F.col("_cell")).alias("_r"))
+    out = t.select("target_chembl_id", ec_prediction(t, "_cell").alias("_r"))
     return out.select("target_chembl_id",
                       *[F.col("_r")[f].alias(f) for f in RULE_FIELDS if f != "evidence"])
 
@@ -317,23 +316,28 @@ def target_class_from_iuphar(spark: SparkSession, root: str) -> DataFrame:
     return t.select("target_chembl_id", *_expand("_iuphar"))
 
 
-def with_class_cascade(df: DataFrame, cellularity_col: Optional[Column] = None) -> DataFrame:
+def with_class_cascade(df: DataFrame, cellularity_name: Optional[str] = None) -> DataFrame:
     """Fill the six prediction fields from the first rule with a label, only where blank.
 
     Rules in order: taxonomy fields, classification JSON, enzyme codes. A row
-    can therefore mix its own values with the winner's.
+    can therefore mix its own values with the winner's. ``cellularity_name``
+    names a column holding the organism's cellularity; without it the
+    cellularity is derived from the lineage.
     """
     staged = with_iuphar_prediction(df)
-    cell = cellularity_col if cellularity_col is not None else cellularity(staged)
-    staged = staged.withColumns({"_json": json_prediction(staged), "_ec": ec_prediction(staged, cell)})
-    staged = staged.withColumn("_win", F.coalesce(F.col("_iuphar"), F.col("_json"), F.col("_ec")))
-    win = F.col("_win")
+    cell = cellularity_name
+    if cell is None:
+        staged, cell = staged.withColumn("_cell", cellularity(staged)), "_cell"
+    win = (f"coalesce(_iuphar, {json_prediction_sql(staged)}, "
+           f"{ec_prediction_sql(staged, cell)})")
+    staged = _with(staged, {"_win": win})
     filled = {}
     for out, field in zip(PRED, RULE_FIELDS):
-        own = _present(staged, out)
-        new = win[field]
-        filled[out] = F.when(_blank(own) & ~_blank(new), new).otherwise(own)
-    return staged.withColumns(filled).drop("_iuphar", "_json", "_ec", "_win")
+        own = _col_or_null(staged, out)
+        filled[out] = (f"CASE WHEN {Q.blank(own)} AND NOT {Q.blank('_win.' + field)} "
+                       f"THEN _win.{field} ELSE {own} END")
+    staged = _with(staged, filled)
+    return staged.select(*[col(c) for c in staged.columns if c not in ("_iuphar", "_win", "_cell")])
 
 
 def target_class_cascade(spark: SparkSession, root: str) -> DataFrame:
@@ -388,7 +392,7 @@ def enrich_targets(df: DataFrame) -> DataFrame:
         "multifunctional_enzyme": F.when(F.size(code_majors(F.col("_ec"))) > 1, F.lit("true"))
         .otherwise(F.lit("false")),
     }).drop("_ec")
-    return with_class_cascade(staged, F.col("cellularity"))
+    return with_class_cascade(staged, "cellularity")
 
 
 def curate_targets(targets: DataFrame) -> DataFrame:
