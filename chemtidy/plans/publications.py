@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
+from ..functions import sqlexpr as Q
 from ..functions.lists import clean_pipe, split_pipe
 from ..functions.text import (clean_or_null, clean_text, completed_date, completed_from_parts,
                               date_part_text, digits_only, doi_candidate, doi_if_valid,
@@ -46,6 +47,9 @@ DOI_SOURCES = [("PubMed", "PubMed_DOI"), ("crossref", "crossref_doi"),
                ("OpenAlex", "OpenAlex_doi"), ("ChEMBL", "ChEMBL_doi"),
                ("scholar", "scholar_DOI")]
 DOI_NORM_COLUMNS = ["pubmed_doi", "crossref_doi", "openalex_doi", "chembl_doi", "scholar_doi"]
+# Working names of the canonical DOIs; the published names above would collide,
+# case-insensitively, with the raw export columns (PubMed_DOI, crossref_doi...).
+DOI_WORK_COLUMNS = ["_doi_pubmed", "_doi_crossref", "_doi_openalex", "_doi_chembl", "_doi_scholar"]
 
 # Reasons recorded by the DOI audit.
 REASON_INSUFFICIENT = "insufficient_data"
@@ -63,6 +67,11 @@ def _present(df: DataFrame, name: str) -> Column:
     return col(name) if name in df.columns else F.lit(None).cast("string")
 
 
+def _sql(df: DataFrame, name: str) -> str:
+    """SQL text naming the column, or a string null when an export lacks it."""
+    return Q.ident(name) if name in df.columns else "CAST(NULL AS STRING)"
+
+
 # ----------------------------------------------------------------- identifiers
 
 def pmid_digits(c: Column) -> Column:
@@ -75,8 +84,13 @@ def resolved_pmid(df: DataFrame, candidates: Sequence[str] = PMID_CANDIDATES) ->
     return F.coalesce(*[pmid_digits(_present(df, c)) for c in candidates]).try_cast("bigint")
 
 
+def resolved_pmid_sql(df: DataFrame, candidates: Sequence[str] = PMID_CANDIDATES) -> str:
+    """``resolved_pmid`` as SQL text."""
+    return f"try_cast(coalesce({', '.join(Q.digits_key(_sql(df, c)) for c in candidates)}) AS BIGINT)"
+
+
 def with_pmid(df: DataFrame) -> DataFrame:
-    return df.withColumn("_pmid", resolved_pmid(df))
+    return Q.with_sql(df, {"_pmid": resolved_pmid_sql(df)})
 
 
 def pmid_resolution(spark: SparkSession, root: str) -> DataFrame:
@@ -90,15 +104,16 @@ def with_normalized_dois(df: DataFrame) -> DataFrame:
     The canonical spelling is staged in its own column first, because the
     validity check reads it four times.
     """
-    staged = df.withColumns({f"_{name}": doi_candidate(_present(df, src))
-                             for name, (_, src) in zip(DOI_NORM_COLUMNS, DOI_SOURCES)})
-    staged = staged.withColumns({name: doi_if_valid(F.col(f"_{name}")) for name in DOI_NORM_COLUMNS})
-    return staged.drop(*[f"_{name}" for name in DOI_NORM_COLUMNS])
+    staged = Q.with_sql(df, {f"{name}_c": Q.doi_candidate(_sql(df, src))
+                             for name, (_, src) in zip(DOI_WORK_COLUMNS, DOI_SOURCES)})
+    staged = Q.with_sql(staged, {name: Q.doi_if_valid(f"{name}_c") for name in DOI_WORK_COLUMNS})
+    return staged.drop(*[f"{name}_c" for name in DOI_WORK_COLUMNS])
 
 
 def doi_normalization(spark: SparkSession, root: str) -> DataFrame:
     docs = with_normalized_dois(read_table(spark, root, "document_sources"))
-    return docs.select(_doc_id(docs), *DOI_NORM_COLUMNS)
+    return docs.select(_doc_id(docs), *[F.col(w).alias(n)
+                                        for w, n in zip(DOI_WORK_COLUMNS, DOI_NORM_COLUMNS)])
 
 
 # ------------------------------------------------------------------ consensus
@@ -106,44 +121,43 @@ def doi_normalization(spark: SparkSession, root: str) -> DataFrame:
 def with_doi_consensus(df: DataFrame) -> DataFrame:
     """Add the DOI decision and its audit columns (needs ``with_normalized_dois``).
 
-    ``consensus_doi``/``consensus_support``: the valid value most sources hold,
-    ties to the best-priority holder. ``selected_doi``: PubMed's when valid,
-    else the consensus when at least two sources hold it, else the best-priority
-    valid value. ``reason`` and ``invalid_doi`` audit PubMed against its peers;
-    ``peers_valid_distinct`` counts the distinct valid values, PubMed included.
+    The candidates become an ``array<struct<priority, source, value>>`` inside
+    the row, so no step shuffles. ``consensus_doi``/``consensus_support``: the
+    valid value most sources hold, ties to the best-priority holder.
+    ``selected_doi``: PubMed's when valid, else the consensus when at least
+    two sources hold it, else the best-priority valid value. ``reason`` and
+    ``invalid_doi`` audit PubMed against its peers; ``peers_valid_distinct``
+    counts the distinct valid values, PubMed included.
     """
-    cands = C.candidates([F.col(c) for c in DOI_NORM_COLUMNS], [s for s, _ in DOI_SOURCES])
-    staged = df.withColumn("_valid", C.valid_candidates(cands))
-    staged = staged.withColumn("_mode", C.mode_with_priority(F.col("_valid")))
-    pm = F.col("pubmed_doi")
-    peers = F.filter(F.col("_valid"), lambda x: x["priority"] > 0)
-    consensus = F.col("_mode")["value"]
-    support = F.coalesce(-F.col("_mode")["neg_support"], F.lit(0)).cast("bigint")
-    best = F.get(F.col("_valid"), 0)
-    selected = (F.when(pm.isNotNull(), pm)
-                .when(support >= 2, consensus)
-                .otherwise(best["value"]))
-    staged = staged.withColumns({
-        "consensus_doi": consensus,
-        "consensus_support": support,
-        "selected_doi": selected,
-        "doi_same_count": F.when(pm.isNotNull(), F.size(F.filter(peers, lambda x: x["value"] == pm)))
-        .otherwise(F.lit(0)).cast("bigint"),
-        "_n_peers": F.size(peers),
-        "peers_valid_distinct": F.size(F.array_distinct(
-            F.transform(F.col("_valid"), lambda x: x["value"]))).cast("bigint"),
+    cands = ", ".join(f"named_struct('priority', {i}, 'source', '{src}', 'value', {name})"
+                      for i, (name, (src, _)) in enumerate(zip(DOI_WORK_COLUMNS, DOI_SOURCES)))
+    staged = Q.with_sql(df, {"_valid": f"filter(array({cands}), x -> x.value IS NOT NULL)"})
+    staged = Q.with_sql(staged, {
+        "_mode": "array_min(transform(_valid, x -> named_struct("
+                 "'neg_support', -size(filter(_valid, y -> y.value = x.value)), "
+                 "'priority', x.priority, 'value', x.value, 'source', x.source)))",
+        "_peers": "filter(_valid, x -> x.priority > 0)",
     })
-    reason = (F.when(F.col("_n_peers") == 0, F.lit(REASON_INSUFFICIENT))
-              .when(pm.isNull(), F.lit(REASON_MISSING))
-              .when(F.col("doi_same_count") > 0, F.lit(REASON_CONFIRMED))
-              .otherwise(F.lit(REASON_MISMATCH)))
-    staged = staged.withColumns({
-        "selected_source": F.when(pm.isNotNull(), F.lit("PubMed"))
-        .otherwise(C.best_holder(F.col("_valid"), F.col("selected_doi"))),
-        "reason": reason,
+    support = "coalesce(-_mode.neg_support, 0)"
+    staged = Q.with_sql(staged, {
+        "consensus_doi": "_mode.value",
+        "consensus_support": f"CAST({support} AS BIGINT)",
+        "selected_doi": (f"CASE WHEN _doi_pubmed IS NOT NULL THEN _doi_pubmed "
+                         f"WHEN {support} >= 2 THEN _mode.value ELSE get(_valid, 0).value END"),
+        "doi_same_count": ("CAST(CASE WHEN _doi_pubmed IS NOT NULL "
+                           "THEN size(filter(_peers, x -> x.value = _doi_pubmed)) ELSE 0 END AS BIGINT)"),
+        "peers_valid_distinct": "CAST(size(array_distinct(transform(_valid, x -> x.value))) AS BIGINT)",
     })
-    staged = staged.withColumn("invalid_doi", F.col("reason").isin(REASON_MISSING, REASON_MISMATCH))
-    return staged.drop("_valid", "_mode", "_n_peers")
+    staged = Q.with_sql(staged, {
+        "selected_source": ("CASE WHEN _doi_pubmed IS NOT NULL THEN 'PubMed' "
+                            "ELSE get(filter(_valid, y -> y.value = selected_doi), 0).source END"),
+        "reason": (f"CASE WHEN size(_peers) = 0 THEN '{REASON_INSUFFICIENT}' "
+                   f"WHEN _doi_pubmed IS NULL THEN '{REASON_MISSING}' "
+                   f"WHEN doi_same_count > 0 THEN '{REASON_CONFIRMED}' "
+                   f"ELSE '{REASON_MISMATCH}' END"),
+    })
+    staged = Q.with_sql(staged, {"invalid_doi": f"reason IN ('{REASON_MISSING}', '{REASON_MISMATCH}')"})
+    return staged.drop("_valid", "_mode", "_peers")
 
 
 DOI_CONSENSUS_OUTPUT = ["document_chembl_id", "selected_doi", "selected_source", "consensus_doi",
@@ -164,14 +178,12 @@ ABSTRACT_SOURCES = [("PubMed", "PubMed_Abstract"), ("ChEMBL", "ChEMBL_abstract")
 
 def survivor(df: DataFrame, sources: Sequence[tuple], name: str) -> DataFrame:
     """Add ``name`` (first non-blank cleaned candidate) and ``name_source`` (its source)."""
-    cleaned = {f"_{name}{i}": clean_or_null(_present(df, c)) for i, (_, c) in enumerate(sources)}
-    staged = df.withColumns(cleaned)
-    keys = list(cleaned)
-    source = F.lit(None).cast("string")
-    for key, (label, _) in reversed(list(zip(keys, sources))):
-        source = F.when(F.col(key).isNotNull(), F.lit(label)).otherwise(source)
-    return staged.withColumns({name: F.coalesce(*[F.col(k) for k in keys]),
-                               f"{name}_source": source}).drop(*keys)
+    keys = [f"_{name}{i}" for i in range(len(sources))]
+    staged = Q.with_sql(df, {k: Q.clean_or_null(_sql(df, c)) for k, (_, c) in zip(keys, sources)})
+    source = "CASE " + " ".join(f"WHEN {k} IS NOT NULL THEN '{label}'"
+                                for k, (label, _) in zip(keys, sources)) + " END"
+    staged = Q.with_sql(staged, {name: f"coalesce({', '.join(keys)})", f"{name}_source": source})
+    return staged.drop(*keys)
 
 
 def title_abstract_survivorship(spark: SparkSession, root: str) -> DataFrame:
@@ -186,17 +198,17 @@ def with_volume_issue(df: DataFrame) -> DataFrame:
     A flag is raised only when neither source parses and at least one is non-blank.
     """
     sources = {"volume": ("PubMed_Volume", "ChEMBL_volume"), "issue": ("PubMed_Issue", "ChEMBL_issue")}
-    staged = df.withColumns({
-        f"_{name}{i}{kind}": fn(_present(df, c))
-        for name, cols in sources.items() for i, c in enumerate(cols)
-        for kind, fn in (("v", parse_int), ("b", lambda x: clean_text(x) == ""))})
+    stage = {}
+    for name, cols in sources.items():
+        for i, c in enumerate(cols):
+            stage[f"_{name}{i}v"] = Q.parse_int(_sql(df, c))
+            stage[f"_{name}{i}b"] = f"{Q.clean_text(_sql(df, c))} = ''"
+    staged = Q.with_sql(df, stage)
     out = {}
     for name in sources:
-        v0, v1, b0, b1 = (F.col(f"_{name}{k}") for k in ("0v", "1v", "0b", "1b"))
-        out[name] = F.coalesce(v0, v1)
-        out[f"invalid_{name}"] = v0.isNull() & v1.isNull() & ~(b0 & b1)
-    temp = [f"_{n}{i}{k}" for n in sources for i in (0, 1) for k in ("v", "b")]
-    return staged.withColumns(out).drop(*temp)
+        out[name] = f"coalesce(_{name}0v, _{name}1v)"
+        out[f"invalid_{name}"] = f"_{name}0v IS NULL AND _{name}1v IS NULL AND NOT (_{name}0b AND _{name}1b)"
+    return Q.with_sql(staged, out).drop(*stage)
 
 
 def volume_issue_survivorship(spark: SparkSession, root: str) -> DataFrame:
@@ -223,13 +235,12 @@ DATE_WIDTHS = [4, 2, 2, 4, 2, 2, 4]
 
 def with_completed(df: DataFrame) -> DataFrame:
     """Add ``completed`` from the partial date parts, each part cleaned once in its own column."""
-    raw = {f"_dt{i}": date_part_text(_present(df, c)) for i, c in enumerate(DATE_PARTS)}
-    staged = df.withColumns(raw)
-    staged = staged.withColumns({f"_dp{i}": pad_part(F.col(f"_dt{i}"), w)
-                                 for i, w in enumerate(DATE_WIDTHS)})
-    staged = staged.withColumn("completed", completed_from_parts(
-        *[F.col(f"_dp{i}") for i in range(len(DATE_PARTS))]))
-    return staged.drop(*raw, *[f"_dp{i}" for i in range(len(DATE_PARTS))])
+    raw = {f"_dt{i}": Q.date_part_text(_sql(df, c)) for i, c in enumerate(DATE_PARTS)}
+    staged = Q.with_sql(df, raw)
+    padded = {f"_dp{i}": Q.pad_part(f"_dt{i}", w) for i, w in enumerate(DATE_WIDTHS)}
+    staged = Q.with_sql(staged, padded)
+    staged = Q.with_sql(staged, {"completed": Q.completed_from_parts(*padded)})
+    return staged.drop(*raw, *padded)
 
 
 def completed_column(df: DataFrame) -> Column:
@@ -241,12 +252,16 @@ def publication_completed_date(spark: SparkSession, root: str) -> DataFrame:
     return docs.select(_doc_id(docs), "completed")
 
 
+SORT_KEY_SQL = ("concat_ws(':', CASE WHEN _issn = '' THEN 'unknown' ELSE _issn END, completed, "
+                "CASE WHEN _pmid IS NULL THEN '00000000' "
+                "ELSE lpad(CAST(_pmid AS STRING), greatest(length(CAST(_pmid AS STRING)), 8), '0') END)")
+
+
 def with_sort_key(df: DataFrame) -> DataFrame:
     """Add ``_pmid``, ``completed`` and ``sort_order`` (ISSN, completion date, padded PMID)."""
-    staged = with_completed(df.withColumns({"_pmid": resolved_pmid(df),
-                                            "_issn": clean_text(_present(df, "ISSN"))}))
-    return staged.withColumn("sort_order", sort_key(F.col("_issn"), F.col("completed"),
-                                                    F.col("_pmid"))).drop("_issn")
+    staged = with_completed(Q.with_sql(df, {"_pmid": resolved_pmid_sql(df),
+                                            "_issn": Q.clean_text(_sql(df, "ISSN"))}))
+    return Q.with_sql(staged, {"sort_order": SORT_KEY_SQL}).drop("_issn")
 
 
 def publication_sort_key(spark: SparkSession, root: str) -> DataFrame:
@@ -292,7 +307,7 @@ TYPE_RULES = [
 
 def with_clean_types(df: DataFrame, rules: Sequence[TypeRule] = TYPE_RULES) -> DataFrame:
     """Clean each type column by its rule, keeping token order; nothing left gives ``""``."""
-    return df.withColumns({r.output: clean_pipe(_present(df, r.source), r.aliases, r.drop, sort=False)
+    return Q.with_sql(df, {r.output: Q.clean_pipe(_sql(df, r.source), r.aliases, r.drop, sort=False)
                            for r in rules})
 
 
@@ -493,24 +508,26 @@ def reconcile(docs: DataFrame, max_support: int = 2) -> DataFrame:
 
     Returns the input columns plus the reconciled ones; every step is row-local.
     """
-    staged = with_normalized_dois(docs.withColumn("_pmid", resolved_pmid(docs)))
+    staged = with_normalized_dois(with_pmid(docs))
     staged = with_doi_consensus(staged)
     staged = with_volume_issue(staged)
     staged = survivor(survivor(staged, TITLE_SOURCES, "title"), ABSTRACT_SOURCES, "abstract")
-    staged = staged.withColumns({
-        "page": page_column(staged),
-        "MeSH_qualifiers": mesh_qualifiers(staged),
-        "_issn": clean_text(_present(staged, "ISSN")),
+    pm = f"lower({Q.clean_text(_sql(staged, 'PubMed_MeSH_Qualifiers'))})"
+    oa = f"lower({Q.clean_text(_sql(staged, 'OpenAlex_MeSH_qualifiers'))})"
+    staged = Q.with_sql(staged, {
+        "page": Q.page_range(_sql(staged, "PubMed_StartPage"), _sql(staged, "PubMed_EndPage"),
+                             _sql(staged, "ChEMBL_page")),
+        "MeSH_qualifiers": f"CASE WHEN {pm} <> '' THEN {pm} ELSE {oa} END",
+        "_issn": Q.clean_text(_sql(staged, "ISSN")),
     })
     staged = with_completed(staged)
-    staged = staged.withColumn("sort_order", sort_key(F.col("_issn"), F.col("completed"),
-                                                      F.col("_pmid"))).drop("_issn")
+    staged = Q.with_sql(staged, {"sort_order": SORT_KEY_SQL}).drop("_issn")
     return with_invalid_record(staged, max_support)
 
 
 # Audit columns of the DOI decision kept in the validation report.
 AUDIT_COLUMNS = ["consensus_doi", "consensus_support", "doi_same_count", "peers_valid_distinct",
-                 "reason", "invalid_doi", "selected_source", *DOI_NORM_COLUMNS]
+                 "reason", "invalid_doi", "selected_source"]
 
 VALIDATION_COLUMNS = [
     "document_chembl_id", "PMID", "doi", "title", "title_source", "abstract", "abstract_source",
@@ -529,9 +546,9 @@ def validation_report(docs: DataFrame, audit: bool = True, max_support: int = 2)
             "MeSH_qualifiers", "invalid_record"]
     extra = []
     if audit:
-        extra = [*AUDIT_COLUMNS[:7],
+        extra = [*AUDIT_COLUMNS,
                  *[_present(r, src).alias(f"{n}_raw") for n, (_, src) in zip(DOI_NORM_COLUMNS, DOI_SOURCES)],
-                 *[F.col(n).alias(f"{n}_norm") for n in DOI_NORM_COLUMNS]]
+                 *[F.col(w).alias(f"{n}_norm") for w, n in zip(DOI_WORK_COLUMNS, DOI_NORM_COLUMNS)]]
     return r.select(*base, *extra)
 
 

@@ -161,8 +161,7 @@ _SEP = "\u0001"
 
 def _with(df: DataFrame, exprs: dict) -> DataFrame:
     """Add or replace columns given as Spark SQL text, in one ``selectExpr`` call."""
-    keep = [Q.ident(c) for c in df.columns if c not in exprs]
-    return df.selectExpr(*keep, *[f"{e} AS {Q.ident(n)}" for n, e in exprs.items()])
+    return Q.with_sql(df, exprs)
 
 
 def _col_or_null(df: DataFrame, name: str) -> str:

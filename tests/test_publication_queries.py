@@ -229,3 +229,13 @@ def test_extended_curation_adds_audit_columns(spark, root):
                      & (F.col("significant_citations_fraction")
                         != (F.col("citations") > F.col("K_min_significant"))))
     assert bad.count() == 0
+
+
+def test_validation_report_keeps_raw_and_normalised_dois(spark, root):
+    report = P.publication_validation_report(spark, root)
+    docs = spark.read.parquet(f"{root}/document_sources.parquet")
+    raw = docs.select(F.col("PubMed_DOI").alias("pubmed_doi_raw"), F.col("ChEMBL_doi").alias("chembl_doi_raw"))
+    got = report.select("pubmed_doi_raw", "chembl_doi_raw")
+    assert got.exceptAll(raw).count() == 0 and raw.exceptAll(got).count() == 0
+    norm = report.filter(normalize_doi(F.col("pubmed_doi_raw")).eqNullSafe(F.col("pubmed_doi_norm")))
+    assert norm.count() == report.count()
