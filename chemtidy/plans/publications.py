@@ -27,8 +27,7 @@ from ..functions import sqlexpr as Q
 from ..functions.lists import clean_pipe, split_pipe
 from ..functions.text import (clean_or_null, clean_text, completed_date, completed_from_parts,
                               date_part_text, digits_only, doi_candidate, doi_if_valid,
-                              pad_part, page_range, parse_flag, parse_int, sort_key)
-from ..operators import consensus as C
+                              pad_part, page_range, parse_flag, parse_int)
 from ..operators.dedupe import first_per_key
 from ..operators.order import with_positions
 from ..operators.schema import OutputContract, col, conform

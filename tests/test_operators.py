@@ -97,3 +97,16 @@ def test_align_sources(spark):
     crossref = spark.createDataFrame([("11.0", "10.1/x")], "pmid string, doi string")
     out = align_sources(pubmed, {"crossref": crossref}, other_key={"crossref": "pmid"})
     assert sorted((r.title, r.crossref_doi) for r in out.collect()) == [("t", "10.1/x"), ("u", None)]
+
+
+def test_mode_with_priority(spark):
+    from chemtidy.operators import consensus as C
+    df = spark.createDataFrame([("x", "y", "y", None), ("a", "b", None, None), (None, None, None, None)],
+                               "s0 string, s1 string, s2 string, s3 string")
+    cands = C.candidates([F.col(c) for c in df.columns], ["p0", "p1", "p2", "p3"])
+    out = df.select(C.valid_candidates(cands).alias("v")).select(
+        C.mode_with_priority(F.col("v")).alias("m"), "v")
+    got = [(r.m.value if r.m else None, -r.m.neg_support if r.m else 0) for r in out.collect()]
+    assert got == [("y", 2), ("a", 1), (None, 0)]
+    holder = out.select(C.best_holder(F.col("v"), F.col("m.value")).alias("h")).collect()
+    assert [r.h for r in holder] == ["p1", "p0", None]
