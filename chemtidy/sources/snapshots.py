@@ -44,3 +44,16 @@ def locate_snapshot(spark: SparkSession, folder: str, prefix: str, as_of: str,
     earlier = [f for f in found if f[1] <= as_of]
     pool = earlier or found
     return max(pool, key=lambda f: (f[1], f[0]))[0]
+
+
+def read_snapshot(spark: SparkSession, folder: str, prefix: str, as_of: str, ext: str = "csv",
+                  fallback_folder: Optional[str] = None, options=None):
+    """Scan the delimited export valid at ``as_of`` (see ``locate_snapshot``).
+
+    Raises ``FileNotFoundError`` when no snapshot exists.
+    """
+    from .delimited import CsvOptions, read_delimited
+    path = locate_snapshot(spark, folder, prefix, as_of, ext, fallback_folder)
+    if path is None:
+        raise FileNotFoundError(f"no {prefix}_YYYYMMDD.{ext} snapshot in {folder}")
+    return read_delimited(spark, path, options or CsvOptions())

@@ -133,3 +133,13 @@ def test_load_table_by_spec(spark, folder):
     assert df.columns == ["n", "id", "flag", "_ord"]
     got = [tuple(r)[:3] for r in df.orderBy("_ord").collect()]
     assert got == [(5, 3, True), (None, 1, False), (7, 2, None)]
+
+
+def test_read_snapshot(spark, folder):
+    from chemtidy.sources.snapshots import read_snapshot
+    for d, v in (("20240115", "old"), ("20240601", "new")):
+        with open(f"{folder}/output.activity_{d}.csv", "w") as fh:
+            fh.write(f"a\n{v}\n")
+    assert [r.a for r in read_snapshot(spark, folder, "output.activity", "20240301").collect()] == ["old"]
+    with pytest.raises(FileNotFoundError):
+        read_snapshot(spark, folder, "output.assay", "20240301")
