@@ -12,8 +12,10 @@ Two target jobs exist and run in opposite directions:
 Everything per target is row-local. The only shuffles are the final
 first-row-per-target de-duplication (a map-side-combined ``min`` over the
 table-order ordinal) and, for isoform aliases, one aggregation. Lookup
-tables are literal maps inside expressions or a 15-row literal table, so
-they never grow with the data.
+tables (labels, overrides, the 15-row taxonomy lookup) are literal maps
+inside expressions, so they never grow with the data and need no join.
+The rule stages are written as Spark SQL text and applied with
+``selectExpr``, one call per stage.
 """
 
 from __future__ import annotations
