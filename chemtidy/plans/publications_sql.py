@@ -393,3 +393,77 @@ SELECT pmid_n AS PMID,
        n_activity, n_assay, n_testitem, is_review AS review, NOT is_review AS is_experimental
 FROM voted
 """
+
+# The reconciled table before enrichment, with the DOI audit columns.
+PUBLICATION_VALIDATION_REPORT_SQL = f"""
+WITH base AS (
+  SELECT *, {_PMID} AS pmid_n,
+         {_doi('PubMed_DOI')} AS v1, {_doi('crossref_doi')} AS v2, {_doi('OpenAlex_doi')} AS v3,
+         {_doi('ChEMBL_doi')} AS v4, {_doi('scholar_DOI')} AS v5,
+         {_part('completed_year', 4)} AS cy, {_part('completed_month', 2)} AS cm,
+         {_part('completed_day', 2)} AS cd, {_part('revised_year', 4)} AS ry,
+         {_part('revised_month', 2)} AS rm, {_part('revised_day', 2)} AS rd,
+         {_part('ChEMBL_year', 4)} AS y,
+         {clean_or_null('PubMed_ArticleTitle')} AS t1, {clean_or_null('crossref_title')} AS t2,
+         {clean_or_null('ChEMBL_title')} AS t3,
+         {clean_or_null('PubMed_Abstract')} AS a1, {clean_or_null('ChEMBL_abstract')} AS a2
+  FROM document_sources
+), supported AS (
+  SELECT *, {", ".join(f"{_support(i)} AS s{i + 1}" for i in range(5))} FROM base
+), best AS (
+  SELECT *, greatest(s1, s2, s3, s4, s5) AS support,
+         CASE {" ".join(f"WHEN s{i + 1} = greatest(s1, s2, s3, s4, s5) AND v{i + 1} IS NOT NULL THEN v{i + 1}" for i in range(5))} END AS consensus_doi,
+         CASE WHEN NOT ({_zero('cy')} OR {_zero('cm')} OR {_zero('cd')}) THEN cy || '-' || cm || '-' || cd
+              WHEN NOT ({_zero('ry')} OR {_zero('rm')} OR {_zero('rd')}) THEN ry || '-' || rm || '-' || rd
+              WHEN NOT {_zero('y')} THEN y || '-00-00'
+              ELSE '0000-00-00' END AS completed
+  FROM supported
+), chosen AS (
+  SELECT *, CASE WHEN v1 IS NOT NULL THEN v1 WHEN support >= 2 THEN consensus_doi
+                 ELSE coalesce(v1, v2, v3, v4, v5) END AS selected_doi,
+         (CASE WHEN v1 IS NULL THEN 0 ELSE
+            {" + ".join(f"(CASE WHEN v{i} = v1 THEN 1 ELSE 0 END)" for i in range(2, 6))} END) AS same,
+         ({" + ".join(f"(CASE WHEN v{i} IS NOT NULL THEN 1 ELSE 0 END)" for i in range(2, 6))}) AS peers
+  FROM best
+), audited AS (
+  SELECT *, CASE WHEN peers = 0 THEN 'insufficient_data'
+                 WHEN v1 IS NULL THEN 'pubmed_doi_missing_or_malformed'
+                 WHEN same > 0 THEN 'pubmed_doi_confirmed'
+                 ELSE 'pubmed_doi_mismatch_with_sources' END AS reason
+  FROM chosen
+)
+SELECT ChEMBL_document_chembl_id AS document_chembl_id, pmid_n AS PMID, selected_doi AS doi,
+       coalesce(t1, t2, t3) AS title,
+       CASE WHEN t1 IS NOT NULL THEN 'PubMed' WHEN t2 IS NOT NULL THEN 'crossref'
+            WHEN t3 IS NOT NULL THEN 'ChEMBL' END AS title_source,
+       coalesce(a1, a2) AS abstract,
+       CASE WHEN a1 IS NOT NULL THEN 'PubMed' WHEN a2 IS NOT NULL THEN 'ChEMBL' END AS abstract_source,
+       coalesce({_int('PubMed_Volume')}, {_int('ChEMBL_volume')}) AS volume,
+       {_invalid('PubMed_Volume', 'ChEMBL_volume')} AS invalid_volume,
+       coalesce({_int('PubMed_Issue')}, {_int('ChEMBL_issue')}) AS issue,
+       {_invalid('PubMed_Issue', 'ChEMBL_issue')} AS invalid_issue,
+       coalesce(nullif(concat_ws('-', {_page_clean('PubMed_StartPage')},
+                                      {_page_clean('PubMed_EndPage')}), ''),
+                {_page_clean('ChEMBL_page')}) AS page,
+       completed,
+       (CASE WHEN {clean('ISSN')} = '' THEN 'unknown' ELSE {clean('ISSN')} END) || ':' || completed || ':' ||
+       (CASE WHEN pmid_n IS NULL THEN '00000000' ELSE {pad('CAST(pmid_n AS VARCHAR)', 8)} END) AS sort_order,
+       {clean('ISSN')} AS ISSN, {clean('ChEMBL_authors')} AS authors,
+       CASE WHEN lower({clean('PubMed_MeSH_Qualifiers')}) <> '' THEN lower({clean('PubMed_MeSH_Qualifiers')})
+            ELSE lower({clean('OpenAlex_MeSH_qualifiers')}) END AS MeSH_qualifiers,
+       support <= 2 OR {_invalid('PubMed_Volume', 'ChEMBL_volume')}
+                    OR {_invalid('PubMed_Issue', 'ChEMBL_issue')} AS invalid_record,
+       consensus_doi, support::BIGINT AS consensus_support, same::BIGINT AS doi_same_count,
+       len(list_distinct(list_filter([v1, v2, v3, v4, v5], lambda x: x IS NOT NULL)))::BIGINT
+         AS peers_valid_distinct,
+       reason,
+       reason IN ('pubmed_doi_missing_or_malformed', 'pubmed_doi_mismatch_with_sources') AS invalid_doi,
+       CASE WHEN v1 IS NOT NULL THEN 'PubMed'
+            {" ".join(f"WHEN v{i + 1} = selected_doi THEN '{s}'" for i, s in enumerate(_SOURCES))} END
+         AS selected_source,
+       PubMed_DOI AS pubmed_doi_raw, crossref_doi AS crossref_doi_raw, OpenAlex_doi AS openalex_doi_raw,
+       ChEMBL_doi AS chembl_doi_raw, scholar_DOI AS scholar_doi_raw,
+       v1 AS pubmed_doi_norm, v2 AS crossref_doi_norm, v3 AS openalex_doi_norm,
+       v4 AS chembl_doi_norm, v5 AS scholar_doi_norm
+FROM audited
+"""

@@ -23,6 +23,7 @@ CASES = [
     (P.publication_type_cleaning, S.PUBLICATION_TYPE_CLEANING_SQL),
     (P.doi_consensus, S.DOI_CONSENSUS_SQL),
     (P.invalid_record_flag, S.INVALID_RECORD_FLAG_SQL),
+    (P.publication_validation_report, S.PUBLICATION_VALIDATION_REPORT_SQL),
 ]
 
 
