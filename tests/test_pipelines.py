@@ -89,3 +89,23 @@ def test_results_do_not_depend_on_partitioning(spark, root):
 
     for a, b in zip(jobs(base), jobs(shuffled)):
         assert _same(a, b)
+
+
+def test_writers_replace_earlier_output(spark, root):
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="chemtidy-write-")
+    cases = [
+        (A.write_typed_activity, A.activity_conform(spark, root)),
+        (A.write_current_state, A.activity_current_state(spark, root)),
+        (M.write_curated_molecules, M.molecule_curation(spark, root)),
+        (AS.write_curated_assays, AS.assay_curation(spark, root)),
+        (T.write_curated_targets, T.target_class_prediction(spark, root)),
+        (P.write_curated_publications, P.publication_curation(spark, root)),
+    ]
+    for i, (write, df) in enumerate(cases):
+        path = f"{folder}/t{i}"
+        write(df.limit(3), path)
+        write(df, path)
+        back = spark.read.parquet(path)
+        assert back.columns == df.columns
+        assert _same(back, df)
