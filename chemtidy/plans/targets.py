@@ -400,9 +400,12 @@ def curate_targets(targets: DataFrame) -> DataFrame:
     """The class-prediction target job: enrich, conform to 27 columns, first row per target.
 
     ``targets`` must carry the table-order ordinal (``with_order=True``).
+    Enrichment is row-local and deterministic, so the first row per target is
+    taken on the raw rows: the shuffle carries input columns only and each
+    target is enriched once.
     """
-    first = first_per_key(enrich_targets(targets), ["target_chembl_id"], [F.col(ORDER_COL)])
-    return conform(first, TARGET_CONTRACT)
+    first = first_per_key(targets, ["target_chembl_id"], [F.col(ORDER_COL)])
+    return conform(enrich_targets(first), TARGET_CONTRACT)
 
 
 def target_class_prediction(spark: SparkSession, root: str) -> DataFrame:
