@@ -109,3 +109,16 @@ def test_writers_replace_earlier_output(spark, root):
         back = spark.read.parquet(path)
         assert back.columns == df.columns
         assert _same(back, df)
+
+
+def test_command_line_runs_a_job(spark, root, capsys):
+    import tempfile
+    from chemtidy.__main__ import jobs, main
+    assert "publication_curation" in jobs() and len(jobs()) >= 60
+    assert main(["--list"], spark=spark) == 0
+    assert "molecule_curation" in capsys.readouterr().out
+    out = tempfile.mkdtemp(prefix="chemtidy-cli-") + "/molecules"
+    assert main(["molecule_curation", root, out], spark=spark) == 0
+    assert _same(spark.read.parquet(out), M.molecule_curation(spark, root))
+    assert main(["molecule_curation", root, out + "-csv", "--format", "csv"], spark=spark) == 0
+    assert spark.read.option("header", True).csv(out + "-csv").count() == M.molecule_curation(spark, root).count()
