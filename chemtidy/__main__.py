@@ -1,11 +1,11 @@
 """Run one job from the command line and write its result.
 
-    spark-submit -m chemtidy publication_curation /data/exports /data/curated/document
+    python -m chemtidy publication_curation /data/exports /data/curated/document
     python -m chemtidy molecule_curation /data/exports /tmp/out --format csv
 
 The job name is any query function of ``chemtidy.plans`` (``--list`` prints
-them). The session comes from ``spark-submit`` or the local defaults of
-``chemtidy.session``; the output is replaced.
+them). The session is built with ``chemtidy.session`` defaults on top of the
+usual Spark configuration; the output is replaced.
 """
 
 from __future__ import annotations
