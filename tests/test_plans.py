@@ -69,3 +69,11 @@ def test_small_lookups_are_literal(spark, root):
     # The taxonomy back-fill reads its lookup from literal maps: no join at all.
     text = plan_text(T.target_taxonomy_backfill(spark, root))
     assert "Join" not in text
+
+
+def test_wide_export_scan_reads_only_needed_columns(spark, root):
+    import re
+    text = plan_text(P.pmid_resolution(spark, root))
+    schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
+    names = sorted(f.split(":")[0] for f in schema.split(","))
+    assert names == sorted(["ChEMBL_document_chembl_id", *P.PMID_CANDIDATES])
