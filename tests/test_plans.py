@@ -73,7 +73,12 @@ def test_small_lookups_are_literal(spark, root):
 
 def test_wide_export_scan_reads_only_needed_columns(spark, root):
     import re
-    text = plan_text(P.pmid_resolution(spark, root))
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        text = plan_text(P.pmid_resolution(spark, root))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     names = sorted(f.split(":")[0] for f in schema.split(","))
     assert names == sorted(["ChEMBL_document_chembl_id", *P.PMID_CANDIDATES])
