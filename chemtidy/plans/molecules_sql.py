@@ -76,8 +76,16 @@ SELECT molecule_chembl_id,
 FROM testitem
 """
 
-# Table order.
-MOLECULE_CURATION_SQL = f"""
+def _molecule_curation_sql(extended: bool) -> str:
+    """The curated molecule table; ``extended`` adds the publication and its molecule count."""
+    totals = """, totals AS (
+  SELECT document_chembl_id AS doc, count(DISTINCT molecule_chembl_id)::BIGINT AS n
+  FROM activity WHERE document_chembl_id IS NOT NULL GROUP BY document_chembl_id
+)""" if extended else ""
+    extra = ("       t.document_chembl_id, coalesce(totals.n, 0)::BIGINT AS document_testitem_total,\n"
+             if extended else "")
+    join = "LEFT JOIN totals ON totals.doc = t.document_chembl_id" if extended else ""
+    return f"""
 WITH ref AS (
   SELECT molecule_chembl_id AS k, all_names, nstereo,
          row_number() OVER (PARTITION BY molecule_chembl_id ORDER BY file_row_number) AS rn
@@ -86,16 +94,24 @@ WITH ref AS (
   SELECT t.* REPLACE (coalesce(r.all_names, t.all_names) AS all_names,
                       coalesce(r.nstereo, t.nstereo) AS nstereo)
   FROM testitem t LEFT JOIN (SELECT * FROM ref WHERE rn = 1) r ON r.k = t.molecule_chembl_id
-)
-SELECT molecule_chembl_id,
+){totals}
+SELECT t.molecule_chembl_id,
        nullif(lower({trim_ws('pref_name')}), '') AS pref_name,
        nullif(array_to_string({clean_pipe('all_names', sort=True)}, '|'), '') AS all_names,
        {_KEY} AS standard_inchi_key,
        molecule_structures_canonical_smiles AS canonical_smiles,
        substr(nullif({trim_ws(_KEY)}, ''), 1, 14) AS skeleton_inchi_key,
        coalesce(nstereo <> 1, false) AS unknown_chirality,
-       NOT (coalesce(molecule_type = 'Small molecule', false)
+{extra}       NOT (coalesce(molecule_type = 'Small molecule', false)
             AND coalesce(structure_type = 'MOL', false)
             AND coalesce({trim_ws(_KEY)} <> '', false)) AS invalid_record
-FROM t
+FROM t {join}
 """
+
+
+# Table order.
+MOLECULE_CURATION_SQL = _molecule_curation_sql(extended=False)
+
+# Table order. With each molecule's publication and that publication's distinct
+# molecule count in the activity table.
+MOLECULE_CURATION_EXTENDED_SQL = _molecule_curation_sql(extended=True)
