@@ -315,8 +315,17 @@ SELECT document_chembl_id, n::BIGINT AS n_responces,
 FROM votes
 """
 
-# Table order. The whole curated publication table.
-PUBLICATION_CURATION_SQL = f"""
+def _publication_curation_sql(extended: bool) -> str:
+    """The whole curated publication table; ``extended`` adds the citation measures,
+    the vote's denominator and the two override flags."""
+    extra = """,
+       citations, K_min_significant,
+       CASE WHEN mdoc IS NULL THEN NULL ELSE citations > K_min_significant END
+         AS significant_citations_fraction,
+       n_resp::BIGINT AS n_responces,
+       coalesce(links, own_links) AS document_contains_external_links,
+       coalesce(experimental, own_experimental) AS is_experimental_doc""" if extended else ""
+    return f"""
 WITH base AS (
   SELECT *, {_PMID} AS pmid_n,
          {_doi('PubMed_DOI')} AS v1, {_doi('crossref_doi')} AS v2, {_doi('OpenAlex_doi')} AS v3,
@@ -338,16 +347,23 @@ WITH base AS (
   FROM supported
 ), ref AS (
   SELECT TRY_CAST({digits_key('pubmed_id')} AS BIGINT) AS k, classification,
+         {_flag('document_contains_external_links')} AS links, {_flag('is_experimental_doc')} AS experimental,
          row_number() OVER (PARTITION BY TRY_CAST({digits_key('pubmed_id')} AS BIGINT)
                             ORDER BY file_row_number) AS rn
   FROM document_reference WHERE {digits_key('pubmed_id')} IS NOT NULL
 ), metrics AS (
   SELECT document_chembl_id AS mdoc, count(*)::BIGINT AS n_activity,
          count(DISTINCT assay_chembl_id)::BIGINT AS n_assay,
-         count(DISTINCT molecule_chembl_id)::BIGINT AS n_testitem
+         count(DISTINCT molecule_chembl_id)::BIGINT AS n_testitem,
+         count(*) FILTER (WHERE coalesce({_flag('is_citation')}, false))::BIGINT AS citations
   FROM activity WHERE document_chembl_id IS NOT NULL GROUP BY document_chembl_id
 ), shaped AS (
-  SELECT b.*, m.n_activity, m.n_assay, m.n_testitem,
+  SELECT b.*, m.mdoc, m.n_activity, m.n_assay, m.n_testitem, m.citations,
+         CASE WHEN m.mdoc IS NULL THEN NULL ELSE coalesce(cf.K_min_significant, 0) END::BIGINT
+           AS K_min_significant,
+         r.links, r.experimental,
+         {_flag('b.document_contains_external_links')} AS own_links,
+         {_flag('b.is_experimental_doc')} AS own_experimental,
          coalesce(CASE WHEN r.classification IS NULL THEN {_flag('b.review')}
                        ELSE r.classification = 1 END, false) AS prior,
          {_types('PubMed_PublicationType', L.PUBMED_TYPE_ALIASES, L.PUBMED_TYPE_DROP)} AS pm,
@@ -359,8 +375,11 @@ WITH base AS (
   FROM best b
   LEFT JOIN (SELECT * FROM ref WHERE rn = 1) r ON r.k = b.pmid_n
   LEFT JOIN metrics m ON m.mdoc = b.ChEMBL_document_chembl_id
+  LEFT JOIN citation_fraction cf ON cf.N = m.n_activity
 ), voted AS (
   SELECT *,
+         2 + (CASE WHEN pm <> '' THEN 1 ELSE 0 END) + (CASE WHEN sc <> '' THEN 1 ELSE 0 END)
+           + (CASE WHEN oa <> '' THEN 1 ELSE 0 END) + (CASE WHEN oc <> '' THEN 1 ELSE 0 END) AS n_resp,
          prior OR ((CASE WHEN contains(pm, 'review') THEN 1 ELSE 0 END)
                    + (CASE WHEN sc = 'review' THEN 1 ELSE 0 END) + (CASE WHEN oa = 'review' THEN 1 ELSE 0 END)
                    + (CASE WHEN oc = 'review' THEN 1 ELSE 0 END) + (CASE WHEN prior THEN 2 ELSE 0 END))
@@ -390,10 +409,17 @@ SELECT pmid_n AS PMID,
        pm AS "PubMed.publication_type", sc AS "scholar.PublicationTypes",
        oa AS "OpenAlex.publication_type", oc AS "OpenAlex.crossref_type", og AS "OpenAlex.Genre",
        ct AS "crossref.publication_type",
-       n_activity, n_assay, n_testitem, is_review AS review, NOT is_review AS is_experimental
+       n_activity, n_assay, n_testitem, is_review AS review, NOT is_review AS is_experimental{extra}
 FROM voted
 """
 
+
+# Table order. The whole curated publication table.
+PUBLICATION_CURATION_SQL = _publication_curation_sql(extended=False)
+
+# Table order. The curated publication table with its audit columns.
+PUBLICATION_CURATION_EXTENDED_SQL = _publication_curation_sql(extended=True)
+
 # The reconciled table before enrichment, with the DOI audit columns.
 PUBLICATION_VALIDATION_REPORT_SQL = f"""
 WITH base AS (

@@ -36,6 +36,7 @@ ORDERED = [
     (P.document_override_merge, S.DOCUMENT_OVERRIDE_MERGE_SQL),
     (P.review_vote, S.REVIEW_VOTE_SQL),
     (P.publication_curation, S.PUBLICATION_CURATION_SQL),
+    (P.publication_curation_extended, S.PUBLICATION_CURATION_EXTENDED_SQL),
 ]
 
 
