@@ -143,3 +143,15 @@ def test_read_snapshot(spark, folder):
     assert [r.a for r in read_snapshot(spark, folder, "output.activity", "20240301").collect()] == ["old"]
     with pytest.raises(FileNotFoundError):
         read_snapshot(spark, folder, "output.assay", "20240301")
+
+
+def test_scan_order_across_csv_files(spark, folder):
+    from chemtidy.operators.dedupe import first_per_key
+    # Made-up export split over two files: file order, then line order, decides "first".
+    with open(f"{folder}/a_1.csv", "w") as fh:
+        fh.write("k,v\nx,1\ny,2\nx,3\n")
+    with open(f"{folder}/a_2.csv", "w") as fh:
+        fh.write("k,v\ny,4\nz,5\n")
+    spec = D.TableSpec(paths=[folder], with_order=True)
+    first = first_per_key(D.load_table(spark, spec), ["k"], [F.col("_ord")])
+    assert sorted((r.k, r.v) for r in first.collect()) == [("x", "1"), ("y", "2"), ("z", "5")]
