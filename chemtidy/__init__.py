@@ -9,10 +9,14 @@ push down and fuse the whole job.
 Layout:
     sources    scans and sinks (Parquet tables, CSV, snapshots, landed pages)
     functions  column expressions (text, identifiers, pipe lists, JSON, labels)
+               and their Spark SQL text forms for wide rule stages (sqlexpr)
     operators  generic table operators (schema, rollup, dedupe, joins, quality,
                consensus, voting, ordering)
     plans      the five domain jobs and their single-purpose queries
     streaming  incremental versions of the activity jobs
+
+``python -m chemtidy --list`` lists the jobs; ``python -m chemtidy JOB ROOT OUT``
+runs one and writes its result.
 """
 
 __version__ = "0.1.0"
