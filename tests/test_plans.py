@@ -82,3 +82,16 @@ def test_wide_export_scan_reads_only_needed_columns(spark, root):
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     names = sorted(f.split(":")[0] for f in schema.split(","))
     assert names == sorted(["ChEMBL_document_chembl_id", *P.PMID_CANDIDATES])
+
+
+def test_first_row_per_key_combines_before_the_shuffle(spark, root):
+    # A hot key is reduced to one candidate row per task before rows move.
+    text = plan_text(T.target_first_per_key(spark, root))
+    partial = text.find("partial_min")
+    exchange = text.find("Exchange hashpartitioning")
+    assert partial != -1 and exchange != -1 and exchange < partial
+
+
+def test_current_state_combines_before_the_shuffle(spark, root):
+    text = plan_text(A.activity_current_state(spark, root))
+    assert "partial_max" in text and text.find("Exchange hashpartitioning") < text.find("partial_max")
