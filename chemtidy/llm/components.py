@@ -1,6 +1,6 @@
 """Groups of alike items: inverted lists, compared without pairing them out, and connected components.
 
-Inverted lists have the columns ``value``, ``doc_id`` (the item) and ``n`` (its size).
+Inverted lists have the columns ``value``, ``doc_id`` (the item), ``n`` (its size) and ``weight``.
 """
 
 from __future__ import annotations
@@ -46,15 +46,18 @@ def with_components(posts: DataFrame, links: DataFrame) -> DataFrame:
     return posts.join(known, "doc_id", "left").withColumn("comp", F.coalesce("_c", "doc_id")).drop("_c")
 
 
-def pivot_pairs(posts: DataFrame, seed: int) -> DataFrame:
+def pivot_pairs(posts: DataFrame, seed: int, shared: int) -> DataFrame:
     """Each item with one member of its lists, the one that it meets most often; linear in the lists."""
-    pivots = posts.groupBy("value").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("comp").alias("d"))).alias("_p")).select("value", "_p.b", "_p.m", "_p.d")
-    met = posts.join(pivots, "value").where("comp <> d").groupBy(F.col("doc_id").alias("a"), "b", "n", "m").count()
+    # First the member with the fewest changes of its own, as most others are close to it; then random ones.
+    order = [-F.col("weight")] if seed == 0 else []
+    order = F.struct(*order, F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id").alias("b"), F.col("comp").alias("d"))
+    pivots = posts.groupBy("value").agg(F.min(order).alias("_p")).select("value", "_p.b", "_p.d")
+    met = posts.join(pivots, "value").where("comp <> d").groupBy(F.col("doc_id").alias("a"), "b").count().where(F.col("count") >= shared)
     return met.groupBy("a").agg(F.max(F.struct("count", "b")).alias("_p")).select("a", "_p.b")
 
 
-def stray_pairs(posts: DataFrame, fits: Callable[[Column, Column], Column]) -> DataFrame:
-    """All pairs of items in one list but in different components.
+def stray_pairs(posts: DataFrame, fits: Callable[[Column, Column], Column], shared: int) -> DataFrame:
+    """All pairs of items that meet in at least ``shared`` lists but in different components.
 
     In each list the members of the component that holds most of them aren't
     compared with one another; a list within one component gives no pair. ``fits``
@@ -66,19 +69,22 @@ def stray_pairs(posts: DataFrame, fits: Callable[[Column, Column], Column]) -> D
     strays = listed.where("comp <> main").select("value", F.col("doc_id").alias("a"), F.col("n").alias("m"), F.col("comp").alias("d"))
     alike = (F.col("comp") != F.col("d")) & fits(F.col("n"), F.col("m"))
     return (listed.join(strays, "value").where(alike & ((F.col("comp") == F.col("main")) | (F.col("a") < F.col("doc_id"))))
-            .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
+            .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b"))
+            .groupBy("a", "b").count().where(F.col("count") >= shared).select("a", "b"))
 
 
-def linked_items(posts: DataFrame, verified: Callable[[DataFrame], DataFrame], fits: Callable[[Column, Column], Column], pivots: int = 2) -> DataFrame:
-    """Components of all items that share a value in ``posts`` (a stored table) and pass ``verified``.
+def linked_items(posts: DataFrame, verified: Callable[[DataFrame], DataFrame], strays: Callable[[DataFrame], DataFrame], shared: int = 1, rounds: int = 2) -> DataFrame:
+    """Components of all items that meet in at least ``shared`` lists of ``posts`` (a stored table) and are alike.
 
-    ``verified`` keeps the pairs (``a``, ``b``) that are alike. No pair between
-    different components goes unchecked; ``pivots`` is how many rounds compare each
-    item with one other only, before that.
+    ``rounds`` rounds compare each item with one other only: ``verified`` keeps the
+    pairs (``a``, ``b``) that are alike. Then ``strays`` gets the lists with what is
+    known of the components (``comp``) and returns links for all components that have
+    alike members, so none is missed. ``weight`` in ``posts`` is higher for items that
+    others are likely to be close to.
     """
     links = posts.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
     known = posts.withColumn("comp", F.col("doc_id"))
-    for seed in range(pivots):
-        links = saved(links.union(verified(pivot_pairs(known, seed))), "links")
+    for seed in range(rounds):
+        links = saved(links.union(verified(pivot_pairs(known, seed, shared))), "links")
         known = saved(with_components(posts, links), "joined-lists")
-    return connected_components(links.union(saved(verified(stray_pairs(known, fits)), "links")))
+    return connected_components(links.union(saved(strays(known), "links")))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemtidy.llm import blocks
-from chemtidy.llm.components import linked_items
+from chemtidy.llm.components import linked_items, stray_pairs
 from chemtidy.llm.tables import saved, sized
 from chemtidy.sources.tables import read_table
 
@@ -139,7 +139,7 @@ def alike_lines(rows: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
     """
     keys = rows.select("hash", F.col("size").alias("n"), F.explode("keys").alias("value"))
     met = saved(keys.groupBy("value").agg(F.min("hash").alias("_a"), F.max("hash").alias("_b")).where("_a <> _b").select("value"), "shared-segments")
-    posts = saved(keys.join(sized(met), "value").select("value", F.col("hash").alias("doc_id"), "n").distinct(), "listed-lines")
+    posts = saved(keys.join(sized(met), "value").select("value", F.col("hash").alias("doc_id"), "n", F.lit(0).alias("weight")).distinct(), "listed-lines")
 
     listed = posts.select(F.col("doc_id").alias("hash")).distinct()
     at = (rows.select("hash", "doc_id", "line").join(listed, "hash").groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("_at"))
@@ -161,7 +161,7 @@ def alike_lines(rows: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
         both = pairs.join(texts.toDF("a", "_x"), "a").join(texts.toDF("b", "_y"), "b")
         return both.select("a", "b", "_x", "_y").mapInArrow(close, "a long, b long")
 
-    return linked_items(posts, verified, lambda n, m: F.abs(n - m) <= edits)
+    return linked_items(posts, verified, lambda known: verified(stray_pairs(known, lambda n, m: F.abs(n - m) <= edits, 1)))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, words: int = 5) -> DataFrame:

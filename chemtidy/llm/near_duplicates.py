@@ -6,8 +6,8 @@ connect. Texts with equal sets are one class and are compared once.
 
 * One hash function serves all: a sketch keeps the ``SKETCH`` smallest hashes of a
   set, and the inverted lists of kept values bring candidates together.
-* Two sets as similar as asked share most of their sketches, so it is enough to
-  meet in one of each sketch's rarest values. This keeps common word pairs and
+* Two sets as similar as asked share most of their sketches, so they meet
+  several times among each sketch's rarest values. This keeps common word pairs and
   passages from bringing everything together, and drops most texts at once.
 * A list isn't paired out. Its members are compared with one of them, the found
   components are joined, and only members of different components are compared
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemtidy.llm import blocks
@@ -30,7 +30,9 @@ from chemtidy.llm.components import linked_items
 from chemtidy.llm.tables import saved, sized
 from chemtidy.sources.tables import read_table
 
-SKETCH = 64
+SKETCH = 96
+# In how many of their rarest values two similar sketches meet at least.
+MEETINGS = 2
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -74,45 +76,134 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(scan, "doc_id long, hashes array<long>")
 
 
-def needed_overlap(percent: int) -> int:
-    """Values that two full sketches share at least, if their sets are as similar as ``percent``.
+def needed_overlap(percent: int, kept: Column, union: Column) -> Column:
+    """How many of ``kept`` smallest hashes of a union of ``union`` similar sets lie in both sets at least.
 
-    The smallest ``SKETCH`` hashes of the union are a random sample of it, so the
-    share of common ones varies like a coin; 4.5 deviations are left as a margin.
+    They are a random sample of the union. 4.5 deviations are left as a margin,
+    and none where the sample is the whole.
     """
-    threshold = percent / 100
-    return int(SKETCH * threshold - 4.5 * (SKETCH * threshold * (1 - threshold)) ** 0.5)
+    share = percent / 100
+    spread = F.sqrt(kept * share * (1 - share) * F.greatest(1 - kept / union, F.lit(0.0)))
+    return F.ceil(kept * share - 4.5 * spread - 1e-9)
 
 
 def posted(classes: DataFrame, percent: int) -> DataFrame:
-    """The inverted lists: (``value``, ``doc_id``, ``n``) for each class's rarest kept values.
+    """The inverted lists: each class under its rarest kept values.
 
-    Values that only one class keeps are left out, and so are the classes whose
-    rarest values nobody shares.
+    Sketches that share ``k`` of their values meet at least ``MEETINGS`` times among
+    the rarest ``size - k + MEETINGS`` of each. Values that only one class keeps are
+    left out, and so are the classes whose rarest values nobody shares.
+    ``weight`` is the share of a class's kept values that others keep too.
     """
     values = classes.select("doc_id", F.col("n_shingles").alias("n"), F.explode("_sketch").alias("value"))
     common = values.groupBy("value").agg(F.count("*").alias("_df")).where("_df > 1")
     size, n = F.least("n", F.lit(SKETCH)), F.col("n")
-    # A set that can only match sets kept whole needs its exact share of common values.
-    rare = F.when(100 * n < percent * SKETCH, n - F.ceil(n * percent / 100) + 1).otherwise(SKETCH - needed_overlap(percent) + 1)
+    # Unions hold at most 100 / percent times as many shingles as either set.
+    needed = needed_overlap(percent, size, F.when(100 * n < percent * SKETCH, size).otherwise(n * 100 / percent))
     own = (values.join(common, "value").groupBy("doc_id", "n")
            .agg(F.sort_array(F.collect_list(F.struct("_df", "value"))).alias("_values")))  # at most SKETCH values
-    room = F.greatest(rare - (size - F.size("_values")), F.lit(0)).cast("int")
-    return own.select("doc_id", "n", F.explode(F.slice("_values", F.lit(1), room)).alias("_v")).select("_v.value", "doc_id", "n")
+    held = F.size("_values")
+    room = F.when(held >= needed, held - needed + MEETINGS).otherwise(0).cast("int")
+    return own.select("doc_id", "n", (held / size).alias("weight"), F.explode(F.slice("_values", F.lit(1), room)).alias("_v")).select("_v.value", "doc_id", "n", "weight")
 
 
-def verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose full sets are similar, after an estimate from their sketches."""
-    kept = classes.select("doc_id", "_sketch")
-    near = (pairs.join(kept.toDF("a", "_sa"), "a").join(kept.toDF("b", "_sb"), "b")
+def verified(pairs: DataFrame, found: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose full sets are similar, after an estimate from their sketches.
+
+    Full sets are made for the documents that pass the estimate only.
+    """
+    pairs = saved(pairs, "candidates")
+    kept = found.join(sized(_ids(pairs)), "doc_id", "left_semi").select("doc_id", "n_shingles", "_sketch")
+    near = (pairs.join(kept.toDF("a", "_na", "_sa"), "a").join(kept.toDF("b", "_nb", "_sb"), "b")
             .withColumn("_u", F.slice(F.sort_array(F.array_union("_sa", "_sb")), 1, SKETCH))
-            .where(F.size(F.array_intersect("_u", F.array_intersect("_sa", "_sb"))) * SKETCH >= needed_overlap(percent) * F.size("_u"))
-            .select("a", "b"))
+            .where(F.size(F.array_intersect("_u", F.array_intersect("_sa", "_sb"))) >= needed_overlap(
+                percent, F.size("_u"), F.when(F.greatest("_na", "_nb") <= SKETCH, F.size("_u")).otherwise((F.col("_na") + F.col("_nb")) * 100 / (100 + percent))))
+            .select("a", "b").distinct())
+    near = saved(near, "near-candidates")
+    sets = saved(full_sets(docs.join(sized(_ids(near)), "doc_id", "left_semi"), words), "shingle-sets")
     both = near.join(sets.toDF("a", "_xa"), "a").join(sets.toDF("b", "_xb"), "b")
     shared = F.size(F.array_intersect("_xa", "_xb"))
     return both.where(100 * shared >= percent * (F.size("_xa") + F.size("_xb") - shared)).select("a", "b")
 
 
+def met_components(known: DataFrame) -> DataFrame:
+    """(``a``, ``comp``): classes and other components that they meet often enough.
+
+    A list's largest component doesn't look for others there; they look for it.
+    """
+    held = known.groupBy("value", "comp").count()
+    main = held.groupBy("value").agg(F.max(F.struct("count", "comp")).alias("_m"), F.count("*").alias("_k")).where("_k > 1").select("value", F.col("_m.comp").alias("_main"))
+    own = known.join(main, "value").where("comp <> _main").select("value", F.col("doc_id").alias("a"), F.col("comp").alias("_own"))
+    return (own.join(held.join(main, "value").select("value", "comp", "_main"), "value").where("comp <> _own AND (comp = _main OR comp < _own)")
+            .groupBy("a", "comp").count().where(F.col("count") >= MEETINGS).select("a", "comp"))
+
+
+def alike_members(pairs: DataFrame, members: DataFrame, sets: DataFrame, percent: int, sketched: bool) -> DataFrame:
+    """One link (``a``, ``b``, ``comp``) for each of ``pairs`` (``a``, ``comp``) whose component has a member similar to ``a``.
+
+    ``sets``: ``doc_id``, ``n_shingles`` and ``hashes``, of full sets or of sketches. Members are
+    dealt into blocks of some hundred, and each class visits all blocks: rows grow
+    with pairs and members, not with their product.
+    """
+    blocks_ = members.groupBy("comp").count().select("comp", F.ceil(F.col("count") / 256).cast("int").alias("_blocks"))
+    wanted = pairs.select("comp").distinct().join(blocks_, "comp")
+    of_members = members.join(wanted, "comp").select("comp", F.pmod(F.xxhash64("doc_id"), "_blocks").cast("int").alias("block"), F.lit(0).alias("role"), "doc_id")
+    of_pairs = pairs.join(wanted, "comp").select("comp", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("block"), F.lit(1).alias("role"), F.col("a").alias("doc_id"))
+    rows = of_members.union(of_pairs).join(sets, "doc_id").repartition("comp", "block").sortWithinPartitions("comp", "block", "role")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, ids, sizes, parts, table = None, [], [], [], None
+        for batch in batches:
+            found = []
+            keys = zip(*(batch.column(c).to_pylist() for c in ("comp", "block", "role", "doc_id", "n_shingles")))
+            for i, (comp, block, role, doc, n) in enumerate(keys):
+                own = batch.column("hashes")[i].values.to_numpy()
+                if (comp, block) != group:
+                    group, ids, sizes, parts, table = (comp, block), [], [], [], None
+                if role == 0:
+                    ids.append(doc), sizes.append(n), parts.append(own)
+                    continue
+                if not ids:
+                    continue
+                if table is None:
+                    table = np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(x) for x in parts]), np.array(sizes)
+                at = np.minimum(np.searchsorted(own, table[0]), len(own) - 1)
+                shared = np.bincount(table[1][own[at] == table[0]], minlength=len(ids))
+                if sketched:
+                    hit = next((k for k in np.flatnonzero(shared * 2 >= min(len(own), SKETCH * percent // 100)) if _likely(own, parts[k], n, sizes[k], percent)), None)
+                else:
+                    hit = next(iter(np.flatnonzero(100 * shared >= percent * (n + table[2] - shared))), None)
+                if hit is not None:
+                    found.append((doc, ids[hit], comp))
+            yield pa.RecordBatch.from_arrays([pa.array([x[j] for x in found], pa.int64()) for j in range(3)], ["a", "b", "comp"])
+
+    return rows.select("comp", "block", "role", "doc_id", "n_shingles", "hashes").mapInArrow(compare, "a long, b long, comp long")
+
+
+def _likely(left: np.ndarray, right: np.ndarray, n: int, m: int, percent: int) -> bool:
+    """Whether two sketches can belong to similar sets, by the smallest hashes of their union."""
+    union = np.union1d(left, right)[:SKETCH]
+    share, size = percent / 100, max(len(union), (n + m) / (1 + percent / 100))
+    whole = max(n, m) <= SKETCH
+    common = np.isin(union, left, True) & np.isin(union, right, True)
+    margin = 0 if whole else 4.5 * (len(union) * share * (1 - share) * max(1 - len(union) / size, 0)) ** 0.5
+    return common.sum() >= len(union) * share - margin - 1e-9
+
+
+def links_of_strays(known: DataFrame, found: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between all components with similar members, first by sketches, then by full sets."""
+    members = known.select("doc_id", "comp").distinct()
+    pairs = saved(met_components(known), "met-components")
+    likely = saved(alike_members(pairs, members, found.select("doc_id", "n_shingles", F.col("_sketch").alias("hashes")), percent, True).select("a", "comp").distinct(), "likely-components")
+    needed = saved(likely.select("a").union(members.join(likely.select("comp").distinct(), "comp").select("doc_id")).distinct().toDF("doc_id"), "compared")
+    sets = full_sets(docs.join(sized(needed), "doc_id", "left_semi"), words)
+    return alike_members(likely, members, sets.select("doc_id", F.size("hashes").cast("long").alias("n_shingles"), "hashes"), percent, False).select("a", "b")
+
+
+def _ids(pairs: DataFrame) -> DataFrame:
+    return saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) with its component.
 
@@ -127,13 +218,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = found.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(key).agg(F.min("doc_id").alias("_class"))
     classes = groups.join(found, key).where("doc_id = _class").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "_sketch")
     posts = saved(posted(classes, percent), "inverted-lists")
-    posting = saved(posts.groupBy("doc_id").agg(F.count("*")).select("doc_id"), "posted-classes")
-    classes = saved(found.join(posting, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "posted-sketches")
-    sets = saved(full_sets(docs.join(sized(posting), "doc_id", "left_semi"), words), "shingle-sets")
-
     joined = linked_items(
-        posts, lambda pairs: verified(pairs, classes, sets, percent),
-        lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)).toDF("_class", "_component")
+        posts, lambda pairs: verified(pairs, found, docs, words, percent),
+        lambda known: links_of_strays(known, found, docs, words, percent), MEETINGS).toDF("_class", "_component")
 
     of_class = groups.join(joined, "_class", "left").select(*key, F.coalesce("_component", "_class").alias("_component"))
     return (found.drop("_sketch").join(of_class, key, "left")
