@@ -117,7 +117,7 @@ def verified(pairs: DataFrame, found: DataFrame, docs: DataFrame, words: int, pe
     near = (pairs.join(kept.toDF("a", "_na", "_sa"), "a").join(kept.toDF("b", "_nb", "_sb"), "b")
             .withColumn("_u", F.slice(F.sort_array(F.array_union("_sa", "_sb")), 1, SKETCH))
             .where(F.size(F.array_intersect("_u", F.array_intersect("_sa", "_sb"))) >= needed_overlap(
-                percent, F.size("_u"), F.when(F.greatest("_na", "_nb") <= SKETCH, F.size("_u")).otherwise((F.col("_na") + F.col("_nb")) * 100 / (100 + percent))))
+                percent, F.size("_u"), F.when(F.size("_u") < SKETCH, F.size("_u")).otherwise((F.col("_na") + F.col("_nb")) * 100 / (100 + percent))))
             .select("a", "b").distinct())
     near = saved(near, "near-candidates")
     sets = saved(full_sets(docs.join(sized(_ids(near)), "doc_id", "left_semi"), words), "shingle-sets")
@@ -129,13 +129,15 @@ def verified(pairs: DataFrame, found: DataFrame, docs: DataFrame, words: int, pe
 def met_components(known: DataFrame) -> DataFrame:
     """(``a``, ``comp``): classes and other components that they meet often enough.
 
-    A list's largest component doesn't look for others there; they look for it.
+    Of two components the smaller one's members look for the larger one, in all
+    lists alike, so the members of a list's largest component look for none there.
     """
-    held = known.groupBy("value", "comp").count()
-    main = held.groupBy("value").agg(F.max(F.struct("count", "comp")).alias("_m"), F.count("*").alias("_k")).where("_k > 1").select("value", F.col("_m.comp").alias("_main"))
-    own = known.join(main, "value").where("comp <> _main").select("value", F.col("doc_id").alias("a"), F.col("comp").alias("_own"))
-    return (own.join(held.join(main, "value").select("value", "comp", "_main"), "value").where("comp <> _own AND (comp = _main OR comp < _own)")
-            .groupBy("a", "comp").count().where(F.col("count") >= MEETINGS).select("a", "comp"))
+    size = known.select("doc_id", "comp").distinct().groupBy("comp").agg(F.struct(F.count("*").alias("size"), F.col("comp").alias("id")).alias("_rank"))
+    ranked = known.join(size, "comp")
+    held = ranked.select("value", "comp", "_rank").distinct()
+    main = held.groupBy("value").agg(F.max("_rank").alias("_main"), F.count("*").alias("_k")).where("_k > 1").select("value", "_main")
+    own = ranked.join(main, "value").where("_rank < _main").select("value", F.col("doc_id").alias("a"), F.col("_rank").alias("_own"))
+    return (own.join(held, "value").where("_own < _rank").groupBy("a", "comp").count().where(F.col("count") >= MEETINGS).select("a", "comp"))
 
 
 def alike_members(pairs: DataFrame, members: DataFrame, sets: DataFrame, percent: int, sketched: bool) -> DataFrame:
@@ -184,7 +186,7 @@ def _likely(left: np.ndarray, right: np.ndarray, n: int, m: int, percent: int) -
     """Whether two sketches can belong to similar sets, by the smallest hashes of their union."""
     union = np.union1d(left, right)[:SKETCH]
     share, size = percent / 100, max(len(union), (n + m) / (1 + percent / 100))
-    whole = max(n, m) <= SKETCH
+    whole = len(union) < SKETCH
     common = np.isin(union, left, True) & np.isin(union, right, True)
     margin = 0 if whole else 4.5 * (len(union) * share * (1 - share) * max(1 - len(union) / size, 0)) ** 0.5
     return common.sum() >= len(union) * share - margin - 1e-9
