@@ -110,7 +110,7 @@ def digits_key(x: str) -> str:
 def parse_int(x: str) -> str:
     """Whole number from trimmed text after dropping a trailing '.0'; null otherwise."""
     from .text import INT_RE
-    t = f"regexp_replace({clean_text(x)}, {regex(r'\.0$')}, '')"
+    t = f"regexp_replace({trim_ws(f'CAST({x} AS STRING)')}, {regex(r'\.0$')}, '')"
     return f"CASE WHEN {t} RLIKE {regex(INT_RE)} THEN try_cast({t} AS BIGINT) END"
 
 

@@ -173,7 +173,7 @@ DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def parse_int(c) -> Column:
     """Whole number from trimmed text after dropping a trailing ``.0``; null otherwise."""
-    t = F.regexp_replace(clean_text(c), r"\.0$", "")
+    t = F.regexp_replace(trim_ws(_c(c).cast("string")), r"\.0$", "")
     return F.when(t.rlike(INT_RE), t.try_cast("bigint"))
 
 

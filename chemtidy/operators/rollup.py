@@ -40,30 +40,16 @@ def distinct_per_parent(activity: DataFrame, key: str, value: str, name: str) ->
             .groupBy(col(key).alias(key)).agg(F.count_distinct(col(value)).alias(name)))
 
 
-def approx_distinct_per_parent(activity: DataFrame, key: str, values: dict,
-                               rsd: float = 0.01, exact_below: int = 100_000) -> DataFrame:
-    """Distinct non-null values per parent: exact for small parents, sketched for large ones.
-
-    Spark's HyperLogLog++ buffer is dense (about 13 KB per parent and measure
-    at ``rsd=0.01``) in every task's partial aggregate, so sketching pays off
-    only for parents with many rows. Rows are first counted per parent (one
-    map-side-combined aggregation); parents with fewer than ``exact_below``
-    rows get exact two-phase distinct counts, the others HyperLogLog++
-    estimates (within a few percent at ``rsd=0.01``). The set of large
-    parents holds at most rows / ``exact_below`` keys; Spark's size check
-    decides how it meets the fact rows. Counts are doubles.
+def approx_distinct_per_parent(activity: DataFrame, key: str, values: dict, precision: int = 14) -> DataFrame:
+    """Estimated distinct non-null values per non-null parent (0 when all are null), as doubles.
+
+    One aggregation with HyperLogLog sketches of ``2 ** precision`` buckets (within
+    about 2% at 14). A sketch stays small for parents with few values, and tasks
+    send one per parent, so a parent with most of the rows costs no more.
     """
-    keyed = activity.filter(col(key).isNotNull())
-    large = (keyed.groupBy(col(key).alias("_big_key")).agg(F.count(F.lit(1)).alias("_n"))
-             .filter(F.col("_n") >= exact_below).select("_big_key"))
-    tagged = keyed.join(large, keyed[key] == large["_big_key"], "left") \
-        .withColumn("_big", F.col("_big_key").isNotNull())
-    exact = (tagged.filter(~F.col("_big")).groupBy(col(key).alias(key))
-             .agg(*[F.count_distinct(col(v)).cast("double").alias(n) for n, v in values.items()]))
-    sketched = (tagged.filter(F.col("_big")).groupBy(col(key).alias(key))
-                .agg(*[F.approx_count_distinct(col(v), rsd).cast("double").alias(n)
-                       for n, v in values.items()]))
-    return exact.unionByName(sketched)
+    return (activity.filter(col(key).isNotNull()).groupBy(col(key).alias(key))
+            .agg(*[F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col(v), precision)), F.lit(0)).cast("double").alias(n)
+                   for n, v in values.items()]))
 
 
 def activity_metrics(activity: DataFrame, key: str = "document_chembl_id",

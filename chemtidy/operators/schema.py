@@ -40,17 +40,17 @@ def lenient_cast_column(c: Column, type_name: str) -> Column:
     """Cast that gives null instead of failing.
 
     Integers accept whole numbers written as decimals (``5.0``) and reject
-    fractions; booleans accept true/false/1/0 in any case and nothing else.
+    fractions; decimals are digits with an optional point and exponent; booleans accept true/false/1/0 in any case and nothing else.
     """
     t = spark_type(type_name)
     if t in ("bigint", "int", "smallint", "tinyint"):
         text = trim_ws(c.cast("string"))
-        dec = text.try_cast("decimal(38,6)")
-        return F.when(dec == F.floor(dec), dec.try_cast(t))
+        return F.when(text.rlike(r"^[+-]?\d+(\.0*)?$"), F.regexp_extract(text, r"^[^.]*", 0).try_cast(t))
     if t == "boolean":
         return parse_flag(c)
     if t == "double":
-        return trim_ws(c.cast("string")).try_cast("double")
+        text = trim_ws(c.cast("string"))
+        return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
     if t == "string":
         return c.cast("string")
     return c.try_cast(t)

@@ -470,20 +470,21 @@ def target_isoform_aliases(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ modification sites
 
-SITE_RE = r"^([^\[]*)(?:\[([^\]]*)\])?.*$"
+SITE_RE = r"^([^\[\]]*)(?:\[([^\[\]]*)\])?$"
 
 
 def modification_sites(df: DataFrame, column: str = "phosphorylation") -> DataFrame:
     """Per non-blank site list: the number of sites and their short codes (``pS15``).
 
     Names map case-insensitively to residue codes (unknown names stay as
-    written); a bracketed position is appended. Order and repeats are kept.
+    written, and so does text that is no name with at most one position);
+    a bracketed position is appended. Order and repeats are kept.
     Map-only.
     """
     toks = split_pipe(_present(df, column), strip_brackets=False)
-    codes = F.transform(toks, lambda t: F.concat(
+    codes = F.transform(toks, lambda t: F.when(t.rlike(SITE_RE), F.concat(
         L.residue_code(trim_ws(F.regexp_extract(t, SITE_RE, 1))),
-        trim_ws(F.regexp_extract(t, SITE_RE, 2))))
+        trim_ws(F.regexp_extract(t, SITE_RE, 2)))).otherwise(t))
     return (df.filter(~_blank(_present(df, column)))
             .select("target_chembl_id", F.size(toks).cast("bigint").alias("site_count"),
                     F.array_join(codes, "|").alias("aa_list")))

@@ -116,6 +116,12 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df
 
 
+def present_columns(df: DataFrame, root: str, name: str) -> DataFrame:
+    """``df`` without the declared columns that the table's files lack, which read as nulls."""
+    own = set(df.sparkSession.read.parquet(table_path(root, name)).columns)
+    return df.select(*[c for c in df.columns if c in own])
+
+
 def with_file_order(df: DataFrame) -> DataFrame:
     """Append ``_ord``: (file path, row index in file) of a file scan."""
     return df.withColumn(ORDER_COL, F.struct(

@@ -73,15 +73,13 @@ def test_approximate_counts_within_five_percent(spark, root):
     assert bad.count() == 0
 
 
-@pytest.mark.parametrize("exact_below", [1, 50, 10 ** 9])
-def test_approximate_counts_on_both_paths(spark, root, exact_below):
+def test_approximate_counts_are_close_for_every_publication(spark, root):
     from pyspark.sql import functions as F
     from chemtidy.operators.rollup import approx_distinct_per_parent
     from chemtidy.sources.tables import read_table
     activity = read_table(spark, root, "activity")
     approx = approx_distinct_per_parent(activity, "document_chembl_id",
-                                        {"a": "assay_chembl_id", "m": "molecule_chembl_id"},
-                                        exact_below=exact_below)
+                                        {"a": "assay_chembl_id", "m": "molecule_chembl_id"})
     exact = A.distinct_assays_per_document(spark, root).join(
         A.distinct_molecules_per_document(spark, root), "document_chembl_id")
     joined = approx.join(exact, "document_chembl_id", "full")
@@ -89,5 +87,5 @@ def test_approximate_counts_on_both_paths(spark, root, exact_below):
     bad = joined.filter((F.abs(F.col("a") - F.col("n_assay")) > 0.05 * F.col("n_assay"))
                         | (F.abs(F.col("m") - F.col("n_testitem")) > 0.05 * F.col("n_testitem")))
     assert bad.count() == 0
-    if exact_below == 10 ** 9:
-        assert joined.filter((F.col("a") != F.col("n_assay")) | (F.col("m") != F.col("n_testitem"))).count() == 0
+    none = approx_distinct_per_parent(spark.createDataFrame([("D", None)], "d string, a string"), "d", {"a": "a"})
+    assert [tuple(r) for r in none.collect()] == [("D", 0.0)]
