@@ -29,14 +29,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chemtidy.llm.blocks import text_blocks
+from chemtidy.llm.blocks import BLOCK_BYTES, text_blocks
 from chemtidy.llm.tables import saved
 from chemtidy.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 # Words whose ids a worker keeps at most; beyond it, the cache starts anew.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_500_000
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # How the tokenizer splits normalised text before it merges characters; a space ends a word.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+| ")
@@ -143,7 +143,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
         _encoders[tokenizer_file] = encoder
         for batch in batches:
             column = batch.column("text").cast(pa.large_string()).fill_null("")
-            for block in text_blocks(column):
+            for block in text_blocks(column, 4 * BLOCK_BYTES):  # larger blocks repeat more words
                 ids, bounds = encoder.encode(column.slice(block.first, len(block)))
                 total = np.diff(bounds)
                 pieces = -(-total // sequence_tokens)
