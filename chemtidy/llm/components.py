@@ -46,13 +46,13 @@ def with_components(posts: DataFrame, links: DataFrame) -> DataFrame:
     return posts.join(known, "doc_id", "left").withColumn("comp", F.coalesce("_c", "doc_id")).drop("_c")
 
 
-def pivot_pairs(posts: DataFrame, seed: int, shared: int) -> DataFrame:
-    """Each item with one member of its lists, the one that it meets most often; linear in the lists."""
+def pivot_pairs(posts: DataFrame, seed: int, shared: int, fits: Callable[[Column, Column], Column]) -> DataFrame:
+    """Each item with one fitting member of its lists, the one that it meets most often; linear in the lists."""
     # First the member with the fewest changes of its own, as most others are close to it; then random ones.
     order = [-F.col("weight")] if seed == 0 else []
-    order = F.struct(*order, F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id").alias("b"), F.col("comp").alias("d"))
-    pivots = posts.groupBy("value").agg(F.min(order).alias("_p")).select("value", "_p.b", "_p.d")
-    met = posts.join(pivots, "value").where("comp <> d").groupBy(F.col("doc_id").alias("a"), "b").count().where(F.col("count") >= shared)
+    order = F.struct(*order, F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id").alias("b"), F.col("comp").alias("d"), F.col("n").alias("m"))
+    pivots = posts.groupBy("value").agg(F.min(order).alias("_p")).select("value", "_p.b", "_p.d", "_p.m")
+    met = posts.join(pivots, "value").where((F.col("comp") != F.col("d")) & fits(F.col("n"), F.col("m"))).groupBy(F.col("doc_id").alias("a"), "b").count().where(F.col("count") >= shared)
     return met.groupBy("a").agg(F.max(F.struct("count", "b")).alias("_p")).select("a", "_p.b")
 
 
@@ -73,18 +73,20 @@ def stray_pairs(posts: DataFrame, fits: Callable[[Column, Column], Column], shar
             .groupBy("a", "b").count().where(F.col("count") >= shared).select("a", "b"))
 
 
-def linked_items(posts: DataFrame, verified: Callable[[DataFrame], DataFrame], strays: Callable[[DataFrame], DataFrame], shared: int = 1, rounds: int = 2) -> DataFrame:
+def linked_items(posts: DataFrame, verified: Callable[[DataFrame], DataFrame], strays: Callable[[DataFrame], DataFrame], shared: int = 1, rounds: int = 2,
+                 fits: Callable[[Column, Column], Column] = lambda n, m: F.lit(True)) -> DataFrame:
     """Components of all items that meet in at least ``shared`` lists of ``posts`` (a stored table) and are alike.
 
     ``rounds`` rounds compare each item with one other only: ``verified`` keeps the
     pairs (``a``, ``b``) that are alike. Then ``strays`` gets the lists with what is
     known of the components (``comp``) and returns links for all components that have
     alike members, so none is missed. ``weight`` in ``posts`` is higher for items that
-    others are likely to be close to.
+    others are likely to be close to; ``fits`` tells from ``n`` whether two items can be
+    alike at all.
     """
     links = posts.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
     known = posts.withColumn("comp", F.col("doc_id"))
     for seed in range(rounds):
-        links = saved(links.union(verified(pivot_pairs(known, seed, shared))), "links")
+        links = saved(links.union(verified(pivot_pairs(known, seed, shared, fits))), "links")
         known = saved(with_components(posts, links), "joined-lists")
     return connected_components(links.union(saved(strays(known), "links")))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemtidy.llm import blocks
@@ -60,8 +60,18 @@ def segment_keys(text: Substrings, starts: np.ndarray, ends: np.ndarray, edits:
     return np.stack(found, 1)
 
 
+def odd_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each line, which of 64 kinds of bytes it holds an odd number of times, one bit each.
+
+    An edit changes two bits at most, so lines with more different bits than
+    twice the edits can't be alike.
+    """
+    seen = np.concatenate((np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.uint64(1) << (data & 63).astype(np.uint64))))
+    return seen[ends] ^ seen[starts]
+
+
 def line_rows(docs: DataFrame, edits: int, words: int) -> DataFrame:
-    """Each line of at least ``words`` words: ``doc_id``, its number in the text, size, hash and segment keys."""
+    """Each line of at least ``words`` words: ``doc_id``, its number in the text, size, odd bytes, hash and segment keys."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks.text_blocks(batch.column("text")):
@@ -77,12 +87,13 @@ def line_rows(docs: DataFrame, edits: int, words: int) -> DataFrame:
                     batch.column("doc_id").slice(block.first, len(block)).take(pa.array(text)),
                     pa.array((breaks[starts] - breaks[block.offsets[text]]).astype(np.int32)),
                     pa.array((ends - starts).astype(np.int32)),
+                    pa.array(odd_bytes(block.data, starts, ends).view(np.int64)),
                     pa.array(blocks.mixed(part.of(starts, ends) + (ends - starts).astype(np.uint64)).view(np.int64)),
                     pa.ListArray.from_arrays((np.arange(len(keys) + 1) * keys.shape[1]).astype(np.int32), keys.ravel().view(np.int64)),
-                ], ["doc_id", "line", "size", "hash", "keys"])
+                ], ["doc_id", "line", "size", "odd", "hash", "keys"])
 
     return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        scan, "doc_id long, line int, size int, hash long, keys array<long>")
+        scan, "doc_id long, line int, size int, odd long, hash long, keys array<long>")
 
 
 def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarray:
@@ -137,7 +148,7 @@ def alike_lines(rows: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
     ``rows``: the stored result of ``line_rows``. Texts are read again only for the
     documents that hold a line with a possible partner.
     """
-    keys = rows.select("hash", F.col("size").alias("n"), F.explode("keys").alias("value"))
+    keys = rows.select("hash", F.struct("size", "odd").alias("n"), F.explode("keys").alias("value"))
     met = saved(keys.groupBy("value").agg(F.min("hash").alias("_a"), F.max("hash").alias("_b")).where("_a <> _b").select("value"), "shared-segments")
     posts = saved(keys.join(sized(met), "value").select("value", F.col("hash").alias("doc_id"), "n", F.lit(0).alias("weight")).distinct(), "listed-lines")
 
@@ -157,11 +168,14 @@ def alike_lines(rows: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
                 left, right = ([x.encode() for x in part.column(c).to_pylist()] for c in ("_x", "_y"))
                 yield part.select(["a", "b"]).filter(pa.array(within_edits(left, right, edits)))
 
+    def fits(n: Column, m: Column) -> Column:
+        return (F.abs(n["size"] - m["size"]) <= edits) & (F.bit_count(n["odd"].bitwiseXOR(m["odd"])) <= 2 * edits)
+
     def verified(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.toDF("a", "_x"), "a").join(texts.toDF("b", "_y"), "b")
         return both.select("a", "b", "_x", "_y").mapInArrow(close, "a long, b long")
 
-    return linked_items(posts, verified, lambda known: verified(stray_pairs(known, lambda n, m: F.abs(n - m) <= edits, 1)))
+    return linked_items(posts, verified, lambda known: verified(stray_pairs(known, fits, 1)), fits=fits)
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, words: int = 5) -> DataFrame:
