@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import _c, trim_ws
+from .text import WHITE_SPACE, _c, trim_ws
 
 # Canonical protein class labels; lookups match them case-insensitively.
 CANONICAL_LABELS = [
@@ -137,28 +139,28 @@ def struct_map(mapping: dict, fields) -> Column:
     return F.expr(f"map({body})")
 
 
+# Known labels in front of a further one, each with its colon.
+_SPACE = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITE_SPACE) + "]*"
+KNOWN_PREFIXES_RE = (rf"(?i)^(?:{_SPACE}(?:{'|'.join(re.escape(label) for label in CANONICAL_LABELS)}){_SPACE}:)+"
+                     rf"{_SPACE}(?={_SPACE.replace('[', '[^', 1)[:-1]})")
+NO_LABEL_RE = r"(?i)^(?:n/a|na)\z"
+
+
 def format_label(c) -> Column:
     """Canonical class label of a column (given by name) or of a Column.
 
     Blank, ``n/a`` and ``na`` give null; a known label (any case) gets its
-    canonical spelling; ``Known: suffix`` gives the canonicalised suffix;
-    anything else is returned trimmed, inner characters unchanged.
+    canonical spelling; ``Known: suffix`` gives the canonicalised suffix, also
+    behind several known labels; anything else is returned trimmed, inner
+    characters unchanged. A canonical label stays as it is.
     """
     from . import sqlexpr
     if isinstance(c, str):
         return F.expr(sqlexpr.format_label(sqlexpr.ident(c)))
     m = F.expr(sqlexpr.literal_map({label.lower(): label for label in CANONICAL_LABELS}))
-    t = trim_ws(F.coalesce(c.cast("string"), F.lit("")))
-    low = F.lower(t)
-    parts = F.split(t, ":", 2)
-    prefix = trim_ws(F.get(parts, 0))
-    suffix = trim_ws(F.coalesce(F.get(parts, 1), F.lit("")))
-    prefixed = (t.contains(":") & (suffix != "") & F.map_contains_key(m, F.lower(prefix)))
-    return (F.when(t == "", F.lit(None).cast("string"))
-            .when(low.isin("n/a", "na"), F.lit(None).cast("string"))
-            .when(F.map_contains_key(m, low), F.element_at(m, low))
-            .when(prefixed, F.coalesce(F.try_element_at(m, F.lower(suffix)), suffix))
-            .otherwise(t))
+    t = F.regexp_replace(trim_ws(c.cast("string")), KNOWN_PREFIXES_RE, "")
+    t = F.nullif(F.regexp_replace(t, NO_LABEL_RE, ""), F.lit(""))
+    return F.coalesce(F.try_element_at(m, F.lower(t)), t)
 
 
 def residue_code(name) -> Column:

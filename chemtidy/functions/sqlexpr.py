@@ -8,7 +8,7 @@ those of the Column helpers in this package.
 
 from __future__ import annotations
 
-from .labels import CANONICAL_LABELS, sql_literal
+from .labels import CANONICAL_LABELS, KNOWN_PREFIXES_RE, NO_LABEL_RE, sql_literal
 from .text import WHITE_SPACE
 
 # The white-space set of ``text.trim_ws`` as a Spark SQL literal.
@@ -59,15 +59,9 @@ def struct_map(mapping: dict, fields) -> str:
 def format_label(x: str) -> str:
     """Canonical class label of the SQL expression ``x``."""
     m = literal_map({label.lower(): label for label in CANONICAL_LABELS})
-    t = trim_ws(f"coalesce(CAST({x} AS STRING), '')")
-    prefix = trim_ws(f"get(split({t}, ':', 2), 0)")
-    suffix = trim_ws(f"coalesce(get(split({t}, ':', 2), 1), '')")
-    return (f"CASE WHEN {t} = '' THEN CAST(NULL AS STRING) "
-            f"WHEN lower({t}) IN ('n/a', 'na') THEN CAST(NULL AS STRING) "
-            f"WHEN map_contains_key({m}, lower({t})) THEN element_at({m}, lower({t})) "
-            f"WHEN contains({t}, ':') AND {suffix} <> '' AND map_contains_key({m}, lower({prefix})) "
-            f"THEN coalesce(try_element_at({m}, lower({suffix})), {suffix}) "
-            f"ELSE {t} END")
+    t = f"regexp_replace({trim_ws(f'CAST({x} AS STRING)')}, {regex(KNOWN_PREFIXES_RE)}, '')"
+    t = f"nullif(regexp_replace({t}, {regex(NO_LABEL_RE)}, ''), '')"
+    return f"coalesce(try_element_at({m}, lower({t})), {t})"
 
 
 def prediction(l1: str, l2: str, l3: str, rule_id: str, evidence: str, confidence: str,

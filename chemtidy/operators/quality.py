@@ -7,12 +7,14 @@ job, and they bring back a bounded sample of violations, never the whole set.
 from __future__ import annotations
 
 import warnings
+from functools import reduce
+from operator import and_
 from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .schema import col
+from .schema import col, q
 
 SAMPLE_SIZE = 20
 
@@ -30,10 +32,12 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeated keys with ``n_rows`` and ``n_variants`` (distinct whole rows, nulls equal).
 
-    Two aggregations, both combined on the map side: whole rows are counted
-    first, then rolled up per key.
+    Repeated keys are found first, from the key columns alone; only their rows
+    are then shuffled and compared as a whole.
     """
-    per_row = df.groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = duplicate_keys(df, keys).select(*[col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    same = reduce(and_, [df[q(k)].eqNullSafe(repeated[f"_k{i}"]) for i, k in enumerate(keys)])
+    per_row = df.join(repeated, same, "left_semi").groupBy(*[col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
     return (per_row.groupBy(*[col(k) for k in keys])
             .agg(F.sum("_n").cast("bigint").alias("n_rows"),
                  F.count(F.lit(1)).alias("n_variants"))

@@ -89,17 +89,11 @@ def attach_rollup(parent: DataFrame, rollup: DataFrame, parent_key: str,
                   rollup_key: Optional[str] = None, fill: Optional[dict] = None) -> DataFrame:
     """Left-join a per-parent rollup; unmatched parents get nulls, or ``fill`` values.
 
-    Parents with a null key can never match, so they skip the join (no
-    partition of null keys); the rollup holds one row per key.
+    The rollup holds one row per key, so the parent's rows stay as many.
     """
     rollup_key = rollup_key or parent_key
     r = rollup.withColumnRenamed(rollup_key, "_rk")
-    keyed = parent.filter(col(parent_key).isNotNull())
-    joined = keyed.join(r, keyed[parent_key] == r["_rk"], "left").drop("_rk")
-    unkeyed = parent.filter(col(parent_key).isNull()).select(
-        *[col(c) for c in parent.columns],
-        *[F.lit(None).cast(t).alias(c) for c, t in r.dtypes if c != "_rk"])
-    out = joined.unionByName(unkeyed)
+    out = parent.join(r, parent[parent_key] == r["_rk"], "left").drop("_rk")
     if fill:
         out = out.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in fill.items()})
     return out

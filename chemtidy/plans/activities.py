@@ -8,6 +8,8 @@ activity id repeated across many exports) is harmless.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,15 +59,13 @@ def snapshot_as_of(activity: DataFrame, as_of: str) -> DataFrame:
     """Rows of the snapshot valid at ``as_of`` (YYYYMMDD).
 
     The chosen snapshot is the newest date not later than ``as_of``, else the
-    newest of all. The choice is made from the distinct snapshot dates (a
-    handful of rows), then the fact rows are filtered by it.
+    newest of all. The choice is made first, from the distinct export names
+    alone (one per export file); the scan then skips row groups of other exports.
     """
-    dated = activity.withColumn("_snap", snapshot_date(F.col("source_file")))
-    dates = dated.select("_snap").filter(F.col("_snap") != "").distinct()
-    chosen = dates.agg(F.coalesce(F.max(F.when(F.col("_snap") <= F.lit(as_of), F.col("_snap"))),
-                                  F.max("_snap")).alias("_chosen"))
-    return (dated.join(F.broadcast(chosen), F.col("_snap") == F.col("_chosen"), "left_semi")
-            .select(*ACTIVITY_COLUMNS))
+    names = activity.select("source_file", snapshot_date(F.col("source_file")).alias("_snap"))
+    exports = names.filter(F.col("_snap") != "").groupBy("_snap").agg(F.collect_set("source_file").alias("_names"))
+    chosen = exports.agg(F.max_by("_names", F.struct(F.col("_snap") <= as_of, "_snap"))).first()[0]
+    return activity.filter(F.col("source_file").isin(chosen or [])).select(*ACTIVITY_COLUMNS)
 
 
 def activity_snapshot_as_of(spark: SparkSession, root: str, as_of: str = "20250301") -> DataFrame:
@@ -132,20 +132,18 @@ def orphan_activities(activity: DataFrame, documents: DataFrame, assays: DataFra
                       molecules: DataFrame) -> DataFrame:
     """Activities with at least one reference missing from its table.
 
-    The missing keys are found first among the distinct referenced keys (small
-    next to the fact table), then flagged on the activity rows by joins whose
-    build side is that small set of dangling keys.
+    One scan of the activities, left-joined with the distinct ids of each
+    table. A null reference isn't missing.
     """
-    from ..operators.joins import missing_references
     specs = [("document_chembl_id", documents, "ChEMBL_document_chembl_id", "missing_document"),
              ("assay_chembl_id", assays, "assay_chembl_id", "missing_assay"),
              ("molecule_chembl_id", molecules, "molecule_chembl_id", "missing_molecule")]
     out = activity.select("activity_id", "document_chembl_id", "assay_chembl_id",
                           "molecule_chembl_id")
     for key, dim, dim_key, flag in specs:
-        missing = missing_references(activity, key, dim, dim_key).withColumn(flag, F.lit(True))
-        out = (out.join(missing, out[key] == missing["_k"], "left").drop("_k")
-               .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+        known = dim.select(F.col(dim_key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
+        out = (out.join(known, out[key] == known["_k"], "left")
+               .withColumn(flag, F.col(key).isNotNull() & F.col("_k").isNull()).drop("_k"))
     return out.filter(F.col("missing_document") | F.col("missing_assay") | F.col("missing_molecule"))
 
 
@@ -156,19 +154,26 @@ def activity_orphans(spark: SparkSession, root: str) -> DataFrame:
                              read_table(spark, root, "testitem"))
 
 
-def unique_key_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Activity ids held by several rows, with row and distinct-variant counts."""
-    return quality.key_violations(read_table(spark, root, "activity"), ["activity_id"])
+def unique_key_violations(spark: SparkSession, root: str, mode: str = "warn") -> DataFrame:
+    """Activity ids held by several rows, with row and distinct-variant counts.
+
+    If there are any, ``mode`` ``"warn"`` warns and ``"raise"`` fails, with a sample of them.
+    """
+    return quality.report_key_violations(read_table(spark, root, "activity"), ["activity_id"],
+                                         mode, "activity")
 
 
-def null_count_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.null_counts(read_table(spark, root, "activity"))
+def null_count_report(spark: SparkSession, root: str, required: Sequence[str] = ()) -> DataFrame:
+    """Nulls per column; fails on the first of the ``required`` columns that has one."""
+    activity = read_table(spark, root, "activity")
+    quality.ensure_not_null(activity, required, "activity")
+    return quality.null_counts(activity)
 
 
 def sortedness_check(spark: SparkSession, root: str) -> DataFrame:
-    """Breaks in ascending ``activity_id`` order, rows taken in table order."""
-    return quality.order_breaks(read_table(spark, root, "activity", with_order=True),
-                                "activity_id")
+    """Breaks in ascending ``activity_id`` order, rows taken in table order; warns if there are any."""
+    return quality.check_sorted(read_table(spark, root, "activity", with_order=True),
+                                "activity_id", context="activity")
 
 
 METRIC_OUTPUT = ["document_chembl_id", "n_activity", "citations", "n_assay", "n_testitem",

@@ -27,6 +27,7 @@ def export_and_read_back(spark: SparkSession, df: DataFrame, path: str,
 
 def curated_table_csv_export(spark: SparkSession, root: str,
                              options: CsvOptions = CsvOptions()) -> DataFrame:
-    """Write the curated molecule table as CSV under the shared scratch folder and read it back."""
-    path = scratch_path(spark, "curated-molecules-csv")
-    return export_and_read_back(spark, M.molecule_curation(spark, root), path, options)
+    """Write the curated molecule table as CSV under the shared scratch folder and return that table."""
+    curated = M.molecule_curation(spark, root)
+    write_delimited(curated, scratch_path(spark, "curated-molecules-csv"), options)
+    return curated

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from chemtidy.functions import jsontext, text
+from chemtidy.functions import jsontext, labels, text
+from chemtidy.operators.quality import DataQualityError
 from chemtidy.operators.schema import MissingColumnsError, lenient_cast_column
-from chemtidy.plans import assays, molecules, targets
+from chemtidy.plans import activities, assays, molecules, targets
 from chemtidy.sources.tables import read_table
 
 
@@ -28,6 +29,27 @@ def test_classification_key_is_matched_whole(spark):
     assert values(spark, [row], jsontext.protein_classification_labels("x")) == [["b"]]
 
 
+def test_labels_are_canonical_at_once(spark):
+    odd = ["Enzyme: Receptor: foo", "Enzyme: n/a", " enzyme : KINASE ", "Enzyme:", "Enzyme: Kinase:", "Other: kinase", ": x", "NA", " ", None]
+    want = ["foo", None, "Kinase", "Enzyme:", "Kinase:", "Other: kinase", ": x", None, None, None]
+    assert values(spark, odd, labels.format_label("x")) == want
+    assert values(spark, odd, labels.format_label(F.col("x"))) == want
+    assert values(spark, want, labels.format_label("x")) == want
+
+
+def test_quality_queries_raise_and_warn(spark, tmp_path):
+    rows = [(2, "a"), (1, None), (2, "b"), (2, "b"), (None, "c")]
+    spark.createDataFrame(rows, "activity_id long, standard_type string").coalesce(1).write.parquet(str(tmp_path / "activity.parquet"))
+    with pytest.warns(UserWarning, match="repeat"):
+        assert activities.unique_key_violations(spark, str(tmp_path)).collect() == [(2, 3, 2)]
+    with pytest.raises(DataQualityError):
+        activities.unique_key_violations(spark, str(tmp_path), mode="raise")
+    with pytest.raises(DataQualityError, match="column standard_type"):
+        activities.null_count_report(spark, str(tmp_path), required=["absent", "standard_type", "activity_id"])
+    with pytest.warns(UserWarning, match="not sorted"):
+        assert activities.sortedness_check(spark, str(tmp_path)).first()["n_breaks"] == 1
+
+
 def test_odd_sites_stay_as_written(spark):
     df = spark.createDataFrame([("T", "Phosphoserine[15]|Phosphoserine[15|Foo[3]bar|Foo")], "target_chembl_id string, phosphorylation string")
     found = targets.modification_sites(df).first().asDict()
