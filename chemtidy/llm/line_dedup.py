@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chemtidy.llm import blocks
+from chemtidy.llm import blocks, near_duplicates
 from chemtidy.llm.components import linked_items, stray_pairs
 from chemtidy.llm.tables import saved, sized
 from chemtidy.sources.tables import read_table
@@ -179,7 +179,7 @@ def alike_lines(rows: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, words: int = 5) -> DataFrame:
-    """``doc_id`` and, in ``lines``, the numbers (from 0) of its lines that repeat an earlier one.
+    """``doc_id`` and, in ``lines``, its lines that repeat an earlier one: number (from 0), size and ``origin``, the first such line.
 
     Earlier: in a document with a smaller id, or further up. Lines repeat each
     other if they differ in at most ``edits`` bytes, or if such lines connect them.
@@ -190,32 +190,70 @@ def repeated_lines(docs: DataFrame, edits: int = 2, words: int = 5) -> DataFrame
     near = alike_lines(rows, docs, edits).toDF("hash", "_near")
     counted = rows.groupBy("hash").agg(F.count("*").alias("_n"), F.min(F.struct("doc_id", "line")).alias("_first"))
     groups = counted.join(near, "hash", "left").withColumn("_near", F.coalesce("_near", "hash"))
-    firsts = groups.groupBy("_near").agg(F.sum("_n").alias("_all"), F.min("_first").alias("_origin")).where("_all > 1")
-    again = groups.select("hash", "_near").join(firsts, "_near").select("hash", "_origin")
+    firsts = groups.groupBy("_near").agg(F.sum("_n").alias("_all"), F.min("_first").alias("origin")).where("_all > 1")
+    again = groups.select("hash", "_near").join(firsts, "_near").select("hash", "origin")
     again = saved(again, "repeated-lines")
     marked = rows.select("doc_id", "line", "size", "hash").join(sized(again), "hash", "left")
-    repeats = F.col("_origin").isNotNull() & (F.struct("doc_id", "line") != F.col("_origin"))
-    return (marked.groupBy("doc_id").agg(F.collect_list(F.when(repeats, F.col("line"))).alias("lines"),
+    repeats = F.col("origin").isNotNull() & (F.struct("doc_id", "line") != F.col("origin"))
+    return (marked.groupBy("doc_id").agg(F.collect_list(F.when(repeats, F.struct("line", "size", "origin"))).alias("lines"),
                                          (F.sum(F.when(repeats, F.col("size")).otherwise(0)) / F.sum("size")).alias("share"))
             .where(F.size("lines") > 0))
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = 2, words: int = 5, most: float = 0.5) -> DataFrame:
+def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the lines whose numbers the stored table ``dropped`` (``doc_id``, ``lines``) names."""
+    row = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"))
+    text = F.col("_row.text")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
+    cleaned = row.join(sized(dropped.withColumnRenamed("doc_id", "_id"), 200_000), "_id", "left").select(
+        F.col("_row").withField("text", F.when(F.col("lines").isNull(), text).otherwise(kept)).alias("_row"))
+    return cleaned.select("_row.*")
+
+
+def sparing_copies(docs: DataFrame, found: DataFrame, most: float) -> DataFrame:
+    """``doc_id`` and the numbers of the lines to drop, so that near duplicates stay alike.
+
+    ``found``: the stored result of ``repeated_lines``. A document with over ``most`` of
+    its long lines repeated may be a copy of the one where most of them come
+    from. Both are compared without the lines that they have from elsewhere;
+    if they are near duplicates, the copy keeps what it shares with its original.
+    """
+    numbers = F.col("lines.line")
+    heavy = saved(found.where(F.col("share") > most).select("doc_id"), "mostly-repeated")
+    lines = found.where(F.col("share") > most).select("doc_id", F.inline("lines"))
+    source = (lines.where("origin.doc_id <> doc_id").groupBy("doc_id", F.col("origin.doc_id").alias("b")).agg(F.sum("size").alias("_n"))
+              .groupBy("doc_id").agg(F.max(F.struct("_n", "b")).alias("_m")).select("doc_id", "_m.b"))
+    pairs = saved(source.join(sized(heavy.toDF("b")), "b", "left_anti").select(F.col("doc_id").alias("a"), "b"), "likely-copies")
+    shared = (lines.join(sized(pairs), (F.col("doc_id") == F.col("a")) & (F.col("origin.doc_id") == F.col("b")))
+              .groupBy("doc_id", "origin").agg(F.min("line").alias("line")).groupBy("doc_id").agg(F.collect_list("line").alias("_shared")))
+    spared = saved(found.join(shared, "doc_id", "left").select("doc_id", F.when(F.col("_shared").isNull(), numbers).otherwise(
+        F.array_except(numbers, "_shared")).alias("lines")), "lines-from-elsewhere")
+
+    paired = saved(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), "paired")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(sized(paired), F.col("doc_id") == F.col("_id"), "left_semi")
+    texts = saved(without_lines(texts, spared), "paired-texts")
+    copies = near_duplicates.verified(pairs, saved(near_duplicates.sketches(texts, 5), "sketches"), texts, 5, 80)
+    copies = saved(copies.select(F.col("a").alias("doc_id")).distinct(), "copies")
+    return spared.join(sized(copies), "doc_id", "left_semi").union(found.select("doc_id", numbers).join(sized(copies), "doc_id", "left_anti"))
+
+
+def without_repeated_lines(docs: DataFrame, edits: int = 2, words: int = 5, most: float = 0.5, spare_copies: bool = True) -> DataFrame:
     """``docs`` with the lines that repeat earlier ones taken out of ``text``; every row and column stays.
 
-    A document that would lose more than the share ``most`` of its long lines is a
-    copy as a whole: it is left as it is, for document deduplication to judge.
+    With ``spare_copies``, near duplicates of an earlier document keep the lines they
+    share with it, so that document deduplication still finds them; see
+    ``sparing_copies`` for ``most``. Without it, no repeated line stays.
     Null texts and rows without ``doc_id`` stay as they are; rows that repeat a
     ``doc_id`` are cleaned alike.
     """
-    found = saved(repeated_lines(docs, edits, words).where(F.col("share") <= most).select(F.col("doc_id").alias("_id"), "lines"), "dropped-lines")
-    row = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"))
-    text = F.col("_row.text")
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
-    cleaned = row.join(sized(found, 200_000), "_id", "left").select(F.col("_row").withField("text", F.when(F.col("lines").isNull(), text).otherwise(kept)).alias("_row"))
-    return cleaned.select("_row.*")
+    found = repeated_lines(docs, edits, words)
+    if spare_copies:
+        dropped = sparing_copies(docs, saved(found, "found-lines"), most)
+    else:
+        dropped = found.select("doc_id", F.col("lines.line").alias("lines"))
+    return without_lines(docs, saved(dropped, "dropped-lines"))
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that repeat earlier ones."""
-    return without_repeated_lines(read_table(spark, root, "documents"))
+    return without_repeated_lines(read_table(spark, root, "documents"), spare_copies=False)

@@ -114,6 +114,19 @@ def test_repeated_lines_go_and_copies_stay(spark, docs):
     assert line_dedup.without_repeated_lines(empty(spark)).count() == 0
 
 
+def test_only_near_duplicates_keep_repeated_lines(spark):
+    own = "only this document has these six words"
+    rows = [(1, f"{PROSE[1]}\n{PROSE[2]}\n{PROSE[3]}"), (2, f"{PROSE[4]}\n{PROSE[5]}\n{PROSE[6]}\n{PROSE[1]}"),
+            (3, f"{PROSE[2]}\n{own}"),  # one long passage of a longer document
+            (4, f"{PROSE[4]}\n{PROSE[5]}\n{PROSE[6]}\n{PROSE[1]}\n{own} too"), (5, f"{PROSE[3]}\n{PROSE[5]}\nend")]
+    table = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in rows], SCHEMA)
+    first = {1: rows[0][1], 2: f"{PROSE[4]}\n{PROSE[5]}\n{PROSE[6]}", 3: own, 5: "end"}
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table).collect()}
+    assert found == first | {4: f"{PROSE[4]}\n{PROSE[5]}\n{PROSE[6]}\n{own} too"}
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table, spare_copies=False).collect()}
+    assert found == first | {4: f"{own} too"}
+
+
 def test_quality_measures_and_verdict(spark, docs):
     junk = [(200 + i, " ".join(f"{w}###" for w in t.split()), "en", "a", 1) for i, t in enumerate(PROSE[:3])]
     rows = docs.union(spark.createDataFrame(junk, SCHEMA))
