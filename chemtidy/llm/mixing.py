@@ -16,7 +16,10 @@ from chemtidy.sources.tables import read_table
 
 # The part of its parent's tokens that each named node should have; unnamed
 # siblings share the rest in proportion to their tokens.
-WEIGHTS = {"domain": {"note": 0.05}, "lang": {"en": 0.55}, "source": {}}
+WEIGHTS = {"domain": {"note": 0.05}, "lang": {"en": 0.55}}
+# On these levels they share it by a power of the tokens that each name has in the
+# whole corpus: below 1, large sources give way to small ones.
+POWERS = {"source": 0.5}
 EPOCHS = 2
 
 
@@ -48,7 +51,7 @@ def divided(children: DataFrame, parents: list[str]) -> DataFrame:
     return full.withColumn("budget", F.when(F.col("_full"), F.col("room")).otherwise(F.col("weight") * left / open_)).drop("_full")
 
 
-def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], total: float, epochs: int) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], powers: dict[str, float], total: float, epochs: int) -> DataFrame:
     """``budget`` for each leaf of a stored table of ``levels`` and ``supply`` (tokens, above 0)."""
     given = leaves.groupBy().agg(F.least(F.lit(float(total)), F.sum("supply") * epochs).alias("given")).withColumn("_root", F.lit(0))
     parents = ["_root"]
@@ -59,7 +62,11 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
         for name, weight in weights.get(level, {}).items():
             wanted = F.when(F.col(level) == name, F.lit(float(weight))).otherwise(wanted)
         nodes = nodes.withColumn("_wanted", wanted)
-        unnamed = F.when(F.col("_wanted").isNull(), F.col("supply"))
+        share = F.col("supply")
+        if level in powers:
+            nodes = nodes.join(leaves.groupBy(level).agg(F.sum("supply").alias("_everywhere")), level)
+            share = F.pow("_everywhere", F.lit(powers[level]))
+        unnamed = F.when(F.col("_wanted").isNull(), share)
         rest = F.greatest(1 - F.coalesce(F.sum("_wanted").over(family), F.lit(0.0)), F.lit(1e-9))
         nodes = nodes.withColumn("weight", F.coalesce("_wanted", rest * unnamed / F.sum(unnamed).over(family)))
         nodes = nodes.join(given, parents).withColumn("room", F.col("supply") * epochs).withColumn("node", F.col(level))
@@ -68,7 +75,8 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
     return given.drop("_root").withColumnRenamed("given", "budget")
 
 
-def mixed(docs: DataFrame, weights: dict[str, dict[str, float]] = WEIGHTS, total: float | None = None, epochs: int = EPOCHS, seed: int = 17) -> DataFrame:
+def mixed(docs: DataFrame, weights: dict[str, dict[str, float]] = WEIGHTS, total: float | None = None, epochs: int = EPOCHS, seed: int = 17,
+          powers: dict[str, float] = POWERS) -> DataFrame:
     """``docs`` in the target mix: each row as often as its leaf reads it, at most ``epochs`` times.
 
     ``total``: tokens (words) to select, by default as many as there are. A leaf's
@@ -83,7 +91,7 @@ def mixed(docs: DataFrame, weights: dict[str, dict[str, float]] = WEIGHTS, total
     leaves = saved(sizes.groupBy(*names).agg(F.sum("_tokens").alias("supply")), "leaves")
     if total is None:
         total = leaves.agg(F.sum("supply")).first()[0] or 0
-    plan = leaf_budgets(leaves, names, {f"_{k}": v for k, v in weights.items()}, total, epochs).join(leaves, names)
+    plan = leaf_budgets(leaves, names, {f"_{k}": v for k, v in weights.items()}, {f"_{k}": v for k, v in powers.items()}, total, epochs).join(leaves, names)
     plan = saved(plan.withColumn("_whole", F.floor(F.col("budget") / F.col("supply") + 1e-9)).withColumn(
         "_rest", F.greatest(F.col("budget") - F.col("_whole") * F.col("supply"), F.lit(0.0))).select(*names, "_whole", "_rest"), "leaf-budgets")
 

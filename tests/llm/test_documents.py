@@ -157,3 +157,14 @@ def test_mix_meets_its_weights(spark):
     assert {r["lang"]: r["count"] for r in got} == {"en": pytest.approx(400, abs=4), "de": 600}
     odd = spark.createDataFrame(ODD, SCHEMA)
     assert mixing.mixed(odd).columns == odd.columns and mixing.mixed(empty(spark)).count() == 0
+
+
+def test_large_sources_give_way_to_small_ones(spark):
+    rows = [(i, " ".join(["w"] * 20), "en", "large" if i < 900 else f"small{i % 2}", 1) for i in range(1100)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    # Token counts of 9 : 1 : 1 give target weights of 3 : 1 : 1.
+    got = {r["source"]: r["count"] for r in mixing.mixed(table, total=4000).groupBy("source").count().collect()}
+    assert got == {"large": pytest.approx(120, abs=2), "small0": pytest.approx(40, abs=2), "small1": pytest.approx(40, abs=2)}
+    # The small ones fill up at two epochs; the large one takes over the rest.
+    got = {r["source"]: r["count"] for r in mixing.mixed(table, total=24_000).groupBy("source").count().collect()}
+    assert got == {"large": pytest.approx(800, abs=2), "small0": 200, "small1": 200}
