@@ -19,6 +19,31 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Host and path start of each rule, and its verdict.
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
+# Suffixes of several names under which registries of these countries sell domains, as
+# in the ICANN part of the Public Suffix List; other suffixes count as one name.
+SECOND_LEVELS = {
+    "ar": "com edu gob gov int mil net org tur", "at": "ac co gv or", "au": "asn com edu gov id net org", "bd": "ac com edu gov mil net org",
+    "br": "adv art blog com eco edu eng gov ind inf jus leg med mil net org pro tv", "cn": "ac com edu gov mil net org", "co": "com edu gov mil net nom org",
+    "cy": "ac com gov net org", "ec": "com edu fin gob gov info med mil net org pro", "eg": "com edu eun gov mil name net org sci", "es": "com edu gob nom org",
+    "fr": "asso com gouv nom prd tm", "gr": "com edu gov net org", "hk": "com edu gov idv net org", "hu": "co info org", "id": "ac biz co desa go mil my net or sch web",
+    "il": "ac co gov idf k12 muni net org", "in": "ac co edu firm gen gov ind mil net nic org res", "it": "edu gov", "jp": "ac ad co ed go gr lg ne or",
+    "ke": "ac co go info me mobi ne or sc", "kr": "ac co es go hs kg mil ms ne or pe re sc", "lk": "ac com edu gov net org sch", "ma": "ac co gov net org press",
+    "mx": "com edu gob net org", "my": "com edu gov mil name net org", "ng": "com edu gov i mil mobi name net org sch", "np": "com edu gov mil net org",
+    "nz": "ac co cri geek gen govt health iwi kiwi maori mil net org parliament school", "pe": "com edu gob mil net nom org", "ph": "com edu gov i mil net ngo org",
+    "pk": "com edu gov net org", "pl": "com edu gov info net org", "pt": "com edu gov int net nome org publ", "ro": "com info nom org store www",
+    "sa": "com edu gov med net org pub sch", "sg": "com edu gov net org", "th": "ac co go in mi net or", "tr": "av bel biz com dr edu gen gov info k12 kep mil name net org pol tel tv web",
+    "tw": "com edu gov idv mil net org", "tz": "ac co go me mil ne or sc", "ua": "com edu gov in net org", "ug": "ac co com go ne or org sc",
+    "uk": "ac co gov ltd me net nhs org plc police sch", "uy": "com edu gub mil net org", "ve": "co com edu gob gov info mil net org web",
+    "vn": "ac biz com edu gov health info int name net org pro", "za": "ac co edu gov law mil net nom org school web",
+}
+
+
+def suffix_and_domain(host: Column) -> tuple[Column, Column]:
+    """The suffix of a host and its registered domain, which has one name more; a host that is a suffix is its own domain."""
+    last_two = F.substring_index(host, ".", -2)
+    double = last_two.isin([f"{name}.{country}" for country, names in SECOND_LEVELS.items() for name in names.split()])
+    return F.when(double, last_two).otherwise(F.substring_index(host, ".", -1)), F.when(double, F.substring_index(host, ".", -3)).otherwise(last_two)
+
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z in lower case) and path of a URL; both are empty for null and where ``://`` is missing."""
@@ -57,11 +82,11 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     """``host``, ``bad_share`` and its ``deviation``: the posterior of each host's share of bad pages.
 
     ``outcomes``: ``host`` and ``bad`` (boolean) for each labelled page; rows with a
-    null are left out. The registered domain is the host's last two names, the
-    suffix its last one.
+    null are left out. See ``suffix_and_domain`` for the levels above the host.
     """
+    suffix, domain = suffix_and_domain(F.col("host"))
     hosts = saved(outcomes.where("host IS NOT NULL AND bad IS NOT NULL").groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))
-                  .withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)), "hosts")
+                  .withColumn("domain", domain).withColumn("suffix", suffix), "hosts")
     total = hosts.agg(F.sum("bad"), F.sum("n")).first()
     level, parent = None, None
     for name in ("suffix", "domain", "host"):

@@ -51,6 +51,18 @@ def test_rules_and_reputation(spark):
     assert url_filter.judged_urls(pages.limit(0), outcomes.limit(0)).count() == 0
 
 
+def test_junk_spread_over_subdomains_counts_against_their_domain(spark):
+    # Made-up hosts: one bad page on each subdomain, under a suffix with many good domains.
+    bad, good = [f"p{i}.bad.co.uk" for i in range(40)], [f"www.good{i}.co.uk" for i in range(40)]
+    outcomes = spark.createDataFrame([(h, True) for h in bad] + [(h, False) for h in good * 10], "host string, bad boolean")
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(bad + good)], "page_id long, url string")
+    found = {r.host: r.verdict for r in url_filter.judged_urls(pages, outcomes).collect()}
+    assert found == dict.fromkeys(bad, "block") | dict.fromkeys(good, "allow")
+    hosts = spark.createDataFrame([("a.b.com",), ("a.b.co.uk",), ("co.uk",), ("h",)], "host string")
+    assert [tuple(r) for r in hosts.select(*url_filter.suffix_and_domain(F.col("host"))).collect()] == [
+        ("com", "b.com"), ("co.uk", "b.co.uk"), ("co.uk", "co.uk"), ("h", "h")]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     call = lambda turn, name, arguments, after=(), text=None: (1, turn, "assistant", text, name, "f", arguments, list(after))
     result = lambda turn, name: (1, turn, "tool", "r", name, None, None, None)
