@@ -71,29 +71,34 @@ def odd_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 
 
 def line_rows(docs: DataFrame, edits: int, words: int) -> DataFrame:
-    """Each line of at least ``words`` words: ``doc_id``, its number in the text, size, odd bytes, hash and segment keys."""
+    """Each line with words: ``doc_id``, its number in the text, size, odd bytes, hash, segment keys and ``edge``.
+
+    Lines of under ``words`` words have no keys; ``edge`` says whether they begin or end
+    a text of several lines, and is null for longer ones.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks.text_blocks(batch.column("text")):
                 starts, ends, bounds = blocks.lines(block)
                 begun = blocks.words(block)[0]
-                long = np.searchsorted(begun, ends) - np.searchsorted(begun, starts) >= words
-                text = blocks.owners(bounds)[long]
-                starts, ends = starts[long], ends[long]
+                count = np.searchsorted(begun, ends) - np.searchsorted(begun, starts)
+                text, starts, ends, long = blocks.owners(bounds)[count > 0], starts[count > 0], ends[count > 0], count[count > 0] >= words
+                edge = (np.diff(text, prepend=-1) != 0) != (np.diff(text, append=-1) != 0)
                 breaks = np.concatenate(([0], np.cumsum(block.data == 10)))
                 part = Substrings(block.data)
-                keys = segment_keys(part, starts, ends, edits)
+                keys = segment_keys(part, starts[long], ends[long], edits)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(block.first, len(block)).take(pa.array(text)),
                     pa.array((breaks[starts] - breaks[block.offsets[text]]).astype(np.int32)),
                     pa.array((ends - starts).astype(np.int32)),
                     pa.array(odd_bytes(block.data, starts, ends).view(np.int64)),
                     pa.array(blocks.mixed(part.of(starts, ends) + (ends - starts).astype(np.uint64)).view(np.int64)),
-                    pa.ListArray.from_arrays((np.arange(len(keys) + 1) * keys.shape[1]).astype(np.int32), keys.ravel().view(np.int64)),
-                ], ["doc_id", "line", "size", "odd", "hash", "keys"])
+                    pa.ListArray.from_arrays((np.concatenate(([0], np.cumsum(long))) * keys.shape[1]).astype(np.int32), keys.ravel().view(np.int64)),
+                    pa.array(edge, mask=long),
+                ], ["doc_id", "line", "size", "odd", "hash", "keys", "edge"])
 
     return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        scan, "doc_id long, line int, size int, odd long, hash long, keys array<long>")
+        scan, "doc_id long, line int, size int, odd long, hash long, keys array<long>, edge boolean")
 
 
 def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarray:
@@ -178,25 +183,28 @@ def alike_lines(rows: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
     return linked_items(posts, verified, lambda known: verified(stray_pairs(known, fits, 1)), fits=fits)
 
 
-def repeated_lines(docs: DataFrame, edits: int = 2, words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = 2, words: int = 5, common: int = 10) -> DataFrame:
     """``doc_id`` and, in ``lines``, its lines that repeat an earlier one: number (from 0), size and ``origin``, the first such line.
 
     Earlier: in a document with a smaller id, or further up. Lines repeat each
     other if they differ in at most ``edits`` bytes, or if such lines connect them.
-    Lines of under ``words`` words stay, as they recur by chance. ``share``: the part
-    of the document's bytes in long lines that these lines hold.
+    Lines of under ``words`` words recur by chance, so they count only as headers or
+    footers: equal lines that stand in the corpus at least ``common`` times, nine
+    tenths of them as the first or last line of a text. ``share``: the part of the
+    document's bytes in long lines that repeated ones hold.
     """
     rows = saved(line_rows(docs, edits, words), "lines")
     near = alike_lines(rows, docs, edits).toDF("hash", "_near")
-    counted = rows.groupBy("hash").agg(F.count("*").alias("_n"), F.min(F.struct("doc_id", "line")).alias("_first"))
+    counted = rows.groupBy("hash").agg(F.count("*").alias("_n"), F.min(F.struct("doc_id", "line")).alias("_first"),
+                                       F.sum(F.col("edge").cast("int")).alias("_edges")).where(F.col("_edges").isNull() | (F.col("_n") >= common) & (10 * F.col("_edges") >= 9 * F.col("_n")))
     groups = counted.join(near, "hash", "left").withColumn("_near", F.coalesce("_near", "hash"))
     firsts = groups.groupBy("_near").agg(F.sum("_n").alias("_all"), F.min("_first").alias("origin")).where("_all > 1")
     again = groups.select("hash", "_near").join(firsts, "_near").select("hash", "origin")
     again = saved(again, "repeated-lines")
-    marked = rows.select("doc_id", "line", "size", "hash").join(sized(again), "hash", "left")
+    marked = rows.select("doc_id", "line", "size", "hash", F.when(F.col("edge").isNull(), F.col("size")).alias("_long")).join(sized(again), "hash", "left")
     repeats = F.col("origin").isNotNull() & (F.struct("doc_id", "line") != F.col("origin"))
     return (marked.groupBy("doc_id").agg(F.collect_list(F.when(repeats, F.struct("line", "size", "origin"))).alias("lines"),
-                                         (F.sum(F.when(repeats, F.col("size")).otherwise(0)) / F.sum("size")).alias("share"))
+                                         (F.sum(F.when(repeats, F.col("_long")).otherwise(0)) / F.sum("_long")).alias("share"))
             .where(F.size("lines") > 0))
 
 

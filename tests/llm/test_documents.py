@@ -127,6 +127,13 @@ def test_only_near_duplicates_keep_repeated_lines(spark):
     assert found == first | {4: f"{own} too"}
 
 
+def test_short_headers_and_footers_go(spark):
+    rows = [(i, f"{t}\nYes.\n{i} more", "en", "a", 1) for i, t in enumerate(PROSE)]
+    table = spark.createDataFrame([(i, f"{t}\nAll rights reserved.", *rest) for i, t, *rest in rows], SCHEMA)
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(table, spare_copies=False).collect()}
+    assert found == {i: t + "\nAll rights reserved." * (i == 0) for i, t, *_ in rows}
+
+
 def test_quality_measures_and_verdict(spark, docs):
     junk = [(200 + i, " ".join(f"{w}###" for w in t.split()), "en", "a", 1) for i, t in enumerate(PROSE[:3])]
     rows = docs.union(spark.createDataFrame(junk, SCHEMA))
