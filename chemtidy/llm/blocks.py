@@ -131,3 +131,13 @@ def shingles(hashed: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndar
         step = mixed(value * np.uint64(0x9E3779B97F4A7C15) + hashed[np.minimum(head + k, len(hashed) - 1)]) if len(head) else value
         value = np.where(use, step, value)
     return value, text[head]
+
+
+def spaced(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The given byte ranges joined by single spaces, and where each one stands in the result."""
+    sizes = ends - starts + 1
+    first = np.cumsum(sizes) - sizes
+    place = np.arange(int(sizes.sum())) - np.repeat(first, sizes)
+    at = place + np.repeat(starts, sizes)
+    gap = place == np.repeat(sizes - 1, sizes)
+    return np.where(gap, np.uint8(32), data[np.where(gap, 0, at)] if len(data) else np.uint8(32)), first, first + sizes - 1
