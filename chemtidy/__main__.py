@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from .plans import activities, assays, exports, molecules, publications, targets
+from .plans import activities, assays, dataset, exports, history, molecules, potency, publications, targets, worklists, works
 
-MODULES = (activities, publications, molecules, assays, targets, exports)
+MODULES = (activities, history, potency, publications, works, worklists, molecules, assays, targets, dataset, exports)
 
 
 def jobs() -> dict:

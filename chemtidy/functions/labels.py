@@ -102,6 +102,15 @@ PUBMED_TYPE_ALIASES = {
     "address": "review",
 }
 PUBMED_TYPE_DROP = ["journal-article", "journal article", "article", "journal"]
+# PubMed types that name who paid for the research, not what kind of text it is.
+FUNDING_TYPES = [
+    "research support, american recovery and reinvestment act",
+    "research support, n.i.h., extramural",
+    "research support, n.i.h., intramural",
+    "research support, non-u.s. gov't",
+    "research support, u.s. gov't, non-p.h.s.",
+    "research support, u.s. gov't, p.h.s.",
+]
 SCHOLAR_TYPE_DROP = ["journalarticle", "study"]
 OPENALEX_TYPE_ALIASES = {"component": "paratext"}
 OPENALEX_TYPE_DROP = PUBMED_TYPE_DROP + ["0"]

@@ -479,27 +479,6 @@ def publication_source_rows(spark: SparkSession, root: str) -> DataFrame:
     return source_rows(read_table(spark, root, "document_sources"))
 
 
-# ------------------------------------------------------- separately stored sources
-
-def align_sources(pubmed: DataFrame, others: Mapping[str, DataFrame], key: str = "PMID",
-                  other_key: Optional[Mapping[str, str]] = None) -> DataFrame:
-    """Left-join per-source tables to the PubMed table on the PubMed id, one wide row each.
-
-    For exports that keep each source in its own table. Every other source's
-    columns are prefixed with its name (``crossref_doi``...); ``other_key``
-    names a source's id column when it is not ``key``. Ids are compared as
-    digits-only whole numbers. Each source should hold one row per id (see
-    ``operators.dedupe.first_per_key``), or its rows multiply the PubMed row.
-    """
-    wide = pubmed.withColumn("_align", pmid_digits(col(key)).try_cast("bigint"))
-    for name, table in others.items():
-        k = (other_key or {}).get(name, key)
-        side = table.select(pmid_digits(col(k)).try_cast("bigint").alias(f"_k_{name}"),
-                            *[col(c).alias(f"{name}_{c}") for c in table.columns if c != k])
-        wide = wide.join(side, wide["_align"] == side[f"_k_{name}"], "left").drop(f"_k_{name}")
-    return wide.drop("_align")
-
-
 # ------------------------------------------------------------- whole pipelines
 
 def reconcile(docs: DataFrame, max_support: int = 2) -> DataFrame:
@@ -575,6 +554,11 @@ EXTENDED_COLUMNS = ["citations", "K_min_significant", "significant_citations_fra
                     "n_responces", *OVERRIDE_FLAGS]
 
 
+def with_prior_and_vote(reconciled: DataFrame, reference: DataFrame, vote: ReviewVote = ReviewVote()) -> DataFrame:
+    """Reconciled rows with curated overrides, clean types and the review decision."""
+    return with_review_vote(with_clean_types(apply_document_overrides(reconciled, reference)), vote)
+
+
 def curate_publications(docs: DataFrame, reference: DataFrame, activity: DataFrame,
                         thresholds: DataFrame, max_support: int = 2,
                         vote: ReviewVote = ReviewVote(), extended: bool = False) -> DataFrame:
@@ -588,10 +572,7 @@ def curate_publications(docs: DataFrame, reference: DataFrame, activity: DataFra
     counts. ``extended`` appends the citation count, its threshold and
     significance, the vote's denominator and the two override flags.
     """
-    r = reconcile(docs, max_support)
-    r = apply_document_overrides(r, reference)
-    r = with_clean_types(r)
-    r = with_review_vote(r, vote)
+    r = with_prior_and_vote(reconcile(docs, max_support), reference, vote)
     metrics = A.rollup.attach_threshold(A.rollup.activity_metrics(activity), thresholds)
     metrics = metrics.withColumnRenamed("document_chembl_id", "_mdoc")
     r = r.join(metrics, r[KEY] == metrics["_mdoc"], "left").drop("_mdoc")

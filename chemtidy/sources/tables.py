@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import scratch_path
+
 ORDER_COL = "_ord"
 
 ACTIVITY_SCHEMA = (
@@ -97,6 +99,17 @@ SCHEMAS = {
 }
 
 
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Write ``frame`` to a new table in the shared folder that ``spark.checkpoint.dir`` names, and read it back.
+
+    This cuts the lineage: a lost executor costs the tasks that it was running,
+    not the steps before them.
+    """
+    path = scratch_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

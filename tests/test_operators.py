@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from chemtidy.operators import dedupe, joins, quality, rollup, schema
-from chemtidy.plans.publications import align_sources
 
 
 def test_lenient_cast_rules(spark):
@@ -92,13 +91,6 @@ def test_prepare_activity_accepts_variants(spark):
     assert tuple(r) == (7, "D1", None, None, False)
 
 
-def test_align_sources(spark):
-    pubmed = spark.createDataFrame([("PMID: 11", "t"), ("22", "u")], "PMID string, title string")
-    crossref = spark.createDataFrame([("11.0", "10.1/x")], "pmid string, doi string")
-    out = align_sources(pubmed, {"crossref": crossref}, other_key={"crossref": "pmid"})
-    assert sorted((r.title, r.crossref_doi) for r in out.collect()) == [("t", "10.1/x"), ("u", None)]
-
-
 def test_mode_with_priority(spark):
     from chemtidy.operators import consensus as C
     df = spark.createDataFrame([("x", "y", "y", None), ("a", "b", None, None), (None, None, None, None)],
