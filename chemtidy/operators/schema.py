@@ -44,8 +44,10 @@ def lenient_cast_column(c: Column, type_name: str) -> Column:
     """
     t = spark_type(type_name)
     if t in ("bigint", "int", "smallint", "tinyint"):
-        text = trim_ws(c.cast("string"))
-        return F.when(text.rlike(r"^[+-]?\d+(\.0*)?$"), F.regexp_extract(text, r"^[^.]*", 0).try_cast(t))
+        text, number = trim_ws(c.cast("string")), c.try_cast("double")
+        whole = F.when(text.rlike(r"^[+-]?\d+(\.0*)?$"), F.regexp_extract(text, r"^[^.]*", 0).try_cast(t))
+        # Large floating-point numbers would be written with an exponent.
+        return F.when(F.typeof(c).isin("double", "float"), F.when(number % 1 == 0, number.try_cast(t))).otherwise(whole)
     if t == "boolean":
         return parse_flag(c)
     if t == "double":

@@ -32,7 +32,7 @@ from ..functions.lists import clean_pipe, code_majors, hierarchy_tokens, split_p
 from ..functions.text import first_non_blank_trimmed, normalize_key, trim_ws
 from ..operators.dedupe import first_per_key
 from ..operators.schema import OutputContract, col, conform
-from ..sources.tables import ORDER_COL, read_table
+from ..sources.tables import ORDER_COL, read_table, stored
 
 PRED = ["protein_class_pred_L1", "protein_class_pred_L2", "protein_class_pred_L3",
         "protein_class_pred_rule_id", "protein_class_pred_evidence",
@@ -101,7 +101,7 @@ def target_synonyms(spark: SparkSession, root: str) -> DataFrame:
 
 def ec_tokens(c: Column) -> Column:
     """Trimmed, non-blank enzyme codes, repeats dropped keeping first position."""
-    return F.array_distinct(split_pipe(c))
+    return F.array_distinct(split_pipe(c, strip_brackets=False))
 
 
 def target_ec_annotations(spark: SparkSession, root: str) -> DataFrame:
@@ -589,10 +589,14 @@ def with_taxonomy_tiers(enriched: DataFrame, rows=TAXONOMY_LOOKUP_ROWS) -> DataF
                                            "_erow", "_crow", "_lrow", "_fill")
 
 
+def enriched_first_rows(targets: DataFrame) -> DataFrame:
+    """The first row of each target, enriched and stored, so that rules on top don't repeat the enriching expressions."""
+    return stored(enrich_targets(first_per_key(targets, ["target_chembl_id"], [F.col(ORDER_COL)])), "enriched-targets")
+
+
 def target_taxonomy_tiers(spark: SparkSession, root: str) -> DataFrame:
     t = read_table(spark, root, "protein_target", with_order=True)
-    first = first_per_key(enrich_targets(t), ["target_chembl_id"], [F.col(ORDER_COL)])
-    tiers = with_taxonomy_tiers(first)
+    tiers = with_taxonomy_tiers(enriched_first_rows(t))
     return tiers.filter(F.col("taxonomy_tier").isNotNull()).select(
         "target_chembl_id", "uniprot_id_primary", "taxonomy_tier", "iuphar_type", "iuphar_class",
         "iuphar_subclass", "iuphar_chain")
@@ -604,8 +608,7 @@ def backfill_taxonomy(targets: DataFrame, rows=TAXONOMY_LOOKUP_ROWS) -> DataFram
     Targets that neither fall in a tier nor carry an enzyme code are left
     out. The predictions are kept alongside the back-filled taxonomy.
     """
-    first = first_per_key(enrich_targets(targets), ["target_chembl_id"], [F.col(ORDER_COL)])
-    tiers = with_taxonomy_tiers(first, rows).filter(F.col("taxonomy_tier").isNotNull())
+    tiers = with_taxonomy_tiers(enriched_first_rows(targets), rows).filter(F.col("taxonomy_tier").isNotNull())
     return conform(tiers, TARGET_CONTRACT)
 
 

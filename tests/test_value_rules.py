@@ -69,3 +69,16 @@ def test_missing_assay_columns_are_seen(spark, root, tmp_path):
     assert {"bao_label", "assay_type"} <= found
     with pytest.raises(MissingColumnsError):
         assays.assay_curation(spark, str(tmp_path))
+
+
+def test_whole_doubles_of_any_size_become_integers(spark):
+    from chemtidy.operators.schema import lenient_cast
+    rows = spark.createDataFrame([(12345678.0, 1.5), (-3e15, 2.0), (float("nan"), float("inf")), (None, 1e300)], "a double, b float")
+    found = lenient_cast(rows, {"a": "bigint", "b": "int"}).collect()
+    assert [tuple(r) for r in found] == [(12345678, None), (-3 * 10**15, 2), (None, None), (None, None)]
+
+
+def test_enzyme_codes_keep_their_brackets(spark):
+    from chemtidy.plans.targets import ec_tokens
+    row = spark.createDataFrame([("[1.1.1.1| 2.7.1.1 ||2.7.1.1]",)], "c string").select(ec_tokens("c").alias("t")).first()
+    assert row.t == ["[1.1.1.1", "2.7.1.1", "2.7.1.1]"]
