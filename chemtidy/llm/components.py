@@ -5,39 +5,18 @@ Inverted lists have the columns ``value``, ``doc_id`` (the item), ``n`` (its siz
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chemtidy.llm.tables import saved
+from chemtidy.operators.groups import connected_components
 
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """(``node``, ``component``) for every node of ``links`` (``a``, ``b``): the smallest node reachable.
-
-    Large and small stars in turn: each node hands its larger, then its smaller
-    neighbours to the smallest node that it knows. Every pass keeps components
-    together and shortens paths, so passes grow with the logarithm of the longest
-    path. Nodes with many links are aggregated before the shuffle.
-    """
-    stars = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    before = None
-    while True:
-        both = stars.union(stars.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("_m")).select("a", F.least("a", "_m").alias("_m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("_m").alias("b")).union(
-            stars.join(least, "a").select("a", F.col("_m").alias("b"))).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("_m"))
-        small = large.join(least, "a").select(F.explode(F.array(
-            F.struct("a", F.col("_m").alias("b")), F.struct(F.col("b").alias("a"), F.col("_m").alias("b")))).alias("_l")).select("_l.*")
-        stars = saved(small.where("a > b").distinct(), "stars")
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-        stars.select("b", "b").distinct())
+# Members of a list or component that visitors are compared with at once.
+BLOCK_ROWS = 256
 
 
 def with_components(posts: DataFrame, links: DataFrame) -> DataFrame:
@@ -56,21 +35,65 @@ def pivot_pairs(posts: DataFrame, seed: int, shared: int, fits: Callable[[Column
     return met.groupBy("a").agg(F.max(F.struct("count", "b")).alias("_p")).select("a", "_p.b")
 
 
-def stray_pairs(posts: DataFrame, fits: Callable[[Column, Column], Column], shared: int) -> DataFrame:
-    """All pairs of items that meet in at least ``shared`` lists but in different components.
+def seated(members: DataFrame, visitors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal the members of each group into blocks, and send each visitor to all blocks of its groups.
+
+    Both have ``group``, ``doc_id`` and ``comp``, and get ``block``. Rows grow with members and
+    visitors, not with their product, and no task gets a whole group.
+    """
+    blocks = members.groupBy("group").count().select("group", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("_blocks"))
+    seats = members.join(blocks, "group").select("group", F.pmod(F.xxhash64("doc_id"), "_blocks").cast("int").alias("block"), "doc_id", "comp")
+    visits = visitors.join(blocks, "group").select("group", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("block"), "doc_id", "comp")
+    return seats, visits
+
+
+def met_members(seats: DataFrame, visits: DataFrame, items: DataFrame, finder: Callable[[list[dict]], Callable[[dict], np.ndarray]], linking: bool = True) -> DataFrame:
+    """Visitors (``a``) with members (``b``) of the block that are alike but known to belong to another component.
 
-    In each list the members of the component that holds most of them aren't
-    compared with one another; a list within one component gives no pair. ``fits``
-    tells whether items of two sizes can be alike at all.
+    ``items``: ``doc_id`` and what ``finder`` compares. It gets the members of a block and returns a
+    function that tells which of them are like a visitor. With ``linking``, the links
+    of a block connect all components with alike items and are no more than
+    it has rows. Otherwise each visitor gets one row at most, also with ``group``, ``block`` and ``comp``.
     """
-    held = posts.groupBy("value", "comp").count()
-    main = held.groupBy("value").agg(F.max(F.struct("count", "comp")).alias("_m"), F.count("*").alias("_k")).where("_k > 1").select("value", F.col("_m.comp").alias("main"))
-    listed = posts.join(main, "value")
-    strays = listed.where("comp <> main").select("value", F.col("doc_id").alias("a"), F.col("n").alias("m"), F.col("comp").alias("d"))
-    alike = (F.col("comp") != F.col("d")) & fits(F.col("n"), F.col("m"))
-    return (listed.join(strays, "value").where(alike & ((F.col("comp") == F.col("main")) | (F.col("a") < F.col("doc_id"))))
-            .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b"))
-            .groupBy("a", "b").count().where(F.col("count") >= shared).select("a", "b"))
+    rows = seats.withColumn("role", F.lit(0)).union(visits.withColumn("role", F.lit(1))).join(items, "doc_id")
+    rows = rows.repartition("group", "block").sortWithinPartitions("group", "block", "role")
+    schema = "group long, block int, a long, comp long, b long"
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, members, alike, parent = None, [], None, {}
+
+        def root(x: int) -> int:
+            while parent.get(x, x) != x:
+                x = parent[x]
+            return x
+
+        for batch in batches:
+            found = []
+            own = [c for c in batch.schema.names if c not in ("group", "block", "role")]
+            keys = zip(*(batch.column(c).to_pylist() for c in ("group", "block", "role")))
+            columns = [batch.column(c) for c in own]
+            plain = [None if pa.types.is_list(c.type) else c.to_pylist() for c in columns]
+            for i, (group, block, role) in enumerate(keys):
+                row = {c: column[i].values.to_numpy() if values is None else values[i] for c, column, values in zip(own, columns, plain)}
+                if (group, block) != place:
+                    place, members, alike, parent = (group, block), [], None, {}
+                if role == 0:
+                    members.append(row)
+                    continue
+                if not members:
+                    continue
+                alike = alike or finder(members)
+                for k in alike(row):
+                    other = members[k]
+                    if other["comp"] == row["comp"] or linking and root(other["comp"]) == root(row["comp"]):
+                        continue
+                    found.append((group, block, row["doc_id"], row["comp"], other["doc_id"]))
+                    if not linking:
+                        break
+                    parent[root(other["comp"])] = root(row["comp"])
+            yield pa.RecordBatch.from_arrays([pa.array([x[j] for x in found], t) for j, t in enumerate((pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))], ["group", "block", "a", "comp", "b"])
+
+    return rows.mapInArrow(compare, schema)
 
 
 def linked_items(posts: DataFrame, verified: Callable[[DataFrame], DataFrame], strays: Callable[[DataFrame], DataFrame], shared: int = 1, rounds: int = 2,

@@ -10,7 +10,7 @@ bit-parallel edit distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemtidy.llm import blocks, near_duplicates
-from chemtidy.llm.components import linked_items, stray_pairs
+from chemtidy.llm.components import linked_items, met_members, seated
 from chemtidy.llm.tables import saved, sized
 from chemtidy.sources.tables import read_table
 
@@ -147,6 +147,21 @@ def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarra
     return result <= edits
 
 
+def close_lines(edits: int) -> Callable[[list[dict]], Callable[[dict], np.ndarray]]:
+    """Finds the lines of a block that differ from another one in at most ``edits`` bytes."""
+    def finder(members: list[dict]) -> Callable[[dict], np.ndarray]:
+        lines = [m["line"].encode() for m in members]
+        size, odd = np.array([m["size"] for m in members]), np.array([m["odd"] for m in members], np.int64).view(np.uint64)
+
+        def alike(row: dict) -> np.ndarray:
+            near = np.flatnonzero((np.abs(size - row["size"]) <= edits) & (np.bitwise_count(odd ^ np.int64(row["odd"]).view(np.uint64)) <= 2 * edits))
+            return near[within_edits([row["line"].encode()] * len(near), [lines[k] for k in near], edits)] if len(near) else near
+
+        return alike
+
+    return finder
+
+
 def alike_lines(rows: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
     """(``node``, ``component``) for the hashes of lines that differ from others in a few edits only.
 
@@ -180,7 +195,16 @@ def alike_lines(rows: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
         both = pairs.join(texts.toDF("a", "_x"), "a").join(texts.toDF("b", "_y"), "b")
         return both.select("a", "b", "_x", "_y").mapInArrow(close, "a long, b long")
 
-    return linked_items(posts, verified, lambda known: verified(stray_pairs(known, fits, 1)), fits=fits)
+    def strays(known: DataFrame) -> DataFrame:
+        """Links of the lines that lie outside the largest component of a list, in blocks of its members."""
+        held = known.groupBy("value", "comp").count()
+        main = held.groupBy("value").agg(F.max(F.struct("count", "comp")).alias("_m"), F.count("*").alias("_k")).where("_k > 1").select("value", F.col("_m.comp").alias("_main"))
+        listed = saved(known.join(main, "value").select(F.col("value").alias("group"), "doc_id", "comp", "_main"), "mixed-lists")
+        seats, visits = seated(listed.drop("_main"), listed.where("comp <> _main").drop("_main"))
+        items = texts.join(rows.select("hash", "size", "odd").dropDuplicates(["hash"]), "hash").withColumnRenamed("hash", "doc_id")
+        return met_members(seats, visits, items, close_lines(edits)).select("a", "b")
+
+    return linked_items(posts, verified, strays, fits=fits)
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, words: int = 5, common: int = 10) -> DataFrame:

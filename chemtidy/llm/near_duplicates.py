@@ -9,16 +9,16 @@ connect. Texts with equal sets are one class and are compared once.
 * Two sets as similar as asked share most of their sketches, so they meet
   several times among each sketch's rarest values. This keeps common word pairs and
   passages from bringing everything together, and drops most texts at once.
-* A list isn't paired out. Its members are compared with one of them, the found
+* A long list isn't paired out. Its members are compared with one of them, the found
   components are joined, and only members of different components are compared
-  further.
+  further, in blocks.
 * The union of two sketches estimates the similarity; candidates near or above the
   threshold are verified on their full sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +26,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemtidy.llm import blocks
-from chemtidy.llm.components import linked_items
+from chemtidy.llm.components import linked_items, met_members, seated
 from chemtidy.llm.tables import saved, sized
 from chemtidy.sources.tables import read_table
 
 SKETCH = 96
 # In how many of their rarest values two similar sketches meet at least.
 MEETINGS = 2
+# Lists with more components are compared in blocks instead of pairing them out.
+CROWD = 32
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -126,80 +128,81 @@ def verified(pairs: DataFrame, found: DataFrame, docs: DataFrame, words: int, pe
     return both.where(100 * shared >= percent * (F.size("_xa") + F.size("_xb") - shared)).select("a", "b")
 
 
-def met_components(known: DataFrame) -> DataFrame:
-    """(``a``, ``comp``): classes and other components that they meet often enough.
+def met_components(known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(``doc_id``, ``comp``, ``group``): classes and other components that they meet often enough; and the strays of crowded lists.
 
-    Of two components the smaller one's members look for the larger one, in all
-    lists alike, so the members of a list's largest component look for none there.
+    Of two components the smaller one's members look for the larger one. In lists with
+    over ``CROWD`` components they look for the largest only, and the others there are
+    returned to be compared with each other, in groups of their own.
     """
     size = known.select("doc_id", "comp").distinct().groupBy("comp").agg(F.struct(F.count("*").alias("size"), F.col("comp").alias("id")).alias("_rank"))
     ranked = known.join(size, "comp")
-    held = ranked.select("value", "comp", "_rank").distinct()
-    main = held.groupBy("value").agg(F.max("_rank").alias("_main"), F.count("*").alias("_k")).where("_k > 1").select("value", "_main")
-    own = ranked.join(main, "value").where("_rank < _main").select("value", F.col("doc_id").alias("a"), F.col("_rank").alias("_own"))
-    return (own.join(held, "value").where("_own < _rank").groupBy("a", "comp").count().where(F.col("count") >= MEETINGS).select("a", "comp"))
-
-
-def alike_members(pairs: DataFrame, members: DataFrame, sets: DataFrame, percent: int, sketched: bool) -> DataFrame:
-    """One link (``a``, ``b``, ``comp``) for each of ``pairs`` (``a``, ``comp``) whose component has a member similar to ``a``.
-
-    ``sets``: ``doc_id``, ``n_shingles`` and ``hashes``, of full sets or of sketches. Members are
-    dealt into blocks of some hundred, and each class visits all blocks: rows grow
-    with pairs and members, not with their product.
-    """
-    blocks_ = members.groupBy("comp").count().select("comp", F.ceil(F.col("count") / 256).cast("int").alias("_blocks"))
-    wanted = pairs.select("comp").distinct().join(blocks_, "comp")
-    of_members = members.join(wanted, "comp").select("comp", F.pmod(F.xxhash64("doc_id"), "_blocks").cast("int").alias("block"), F.lit(0).alias("role"), "doc_id")
-    of_pairs = pairs.join(wanted, "comp").select("comp", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("block"), F.lit(1).alias("role"), F.col("a").alias("doc_id"))
-    rows = of_members.union(of_pairs).join(sets, "doc_id").repartition("comp", "block").sortWithinPartitions("comp", "block", "role")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, ids, sizes, parts, table = None, [], [], [], None
-        for batch in batches:
-            found = []
-            keys = zip(*(batch.column(c).to_pylist() for c in ("comp", "block", "role", "doc_id", "n_shingles")))
-            for i, (comp, block, role, doc, n) in enumerate(keys):
-                own = batch.column("hashes")[i].values.to_numpy()
-                if (comp, block) != group:
-                    group, ids, sizes, parts, table = (comp, block), [], [], [], None
-                if role == 0:
-                    ids.append(doc), sizes.append(n), parts.append(own)
-                    continue
-                if not ids:
-                    continue
-                if table is None:
-                    table = np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(x) for x in parts]), np.array(sizes)
-                at = np.minimum(np.searchsorted(own, table[0]), len(own) - 1)
-                shared = np.bincount(table[1][own[at] == table[0]], minlength=len(ids))
-                if sketched:
-                    hit = next((k for k in np.flatnonzero(shared * 2 >= min(len(own), SKETCH * percent // 100)) if _likely(own, parts[k], n, sizes[k], percent)), None)
-                else:
-                    hit = next(iter(np.flatnonzero(100 * shared >= percent * (n + table[2] - shared))), None)
-                if hit is not None:
-                    found.append((doc, ids[hit], comp))
-            yield pa.RecordBatch.from_arrays([pa.array([x[j] for x in found], pa.int64()) for j in range(3)], ["a", "b", "comp"])
-
-    return rows.select("comp", "block", "role", "doc_id", "n_shingles", "hashes").mapInArrow(compare, "a long, b long, comp long")
-
-
-def _likely(left: np.ndarray, right: np.ndarray, n: int, m: int, percent: int) -> bool:
-    """Whether two sketches can belong to similar sets, by the smallest hashes of their union."""
-    union = np.union1d(left, right)[:SKETCH]
-    share, size = percent / 100, max(len(union), (n + m) / (1 + percent / 100))
-    whole = len(union) < SKETCH
-    common = np.isin(union, left, True) & np.isin(union, right, True)
-    margin = 0 if whole else 4.5 * (len(union) * share * (1 - share) * max(1 - len(union) / size, 0)) ** 0.5
-    return common.sum() >= len(union) * share - margin - 1e-9
+    held = saved(ranked.select("value", "comp", "_rank").distinct(), "components-in-lists")
+    main = held.groupBy("value").agg(F.max("_rank").alias("_main"), F.count("*").alias("_k")).where("_k > 1")
+    own = saved(ranked.join(main, "value").where("_rank < _main").select("value", "doc_id", "comp", F.col("_rank").alias("_own"), "_main", "_k"), "strays")
+    few = own.where(F.col("_k") <= CROWD).join(held.select("value", F.col("comp").alias("group"), "_rank"), "value").where("_own < _rank")
+    pairs = few.select("doc_id", "comp", "group").union(own.where(F.col("_k") > CROWD).select("doc_id", "comp", "_main.id"))
+    crowds = own.where(F.col("_k") > CROWD).select(F.xxhash64("value", F.lit("list")).alias("group"), "doc_id", "comp")
+    return pairs.groupBy("doc_id", "comp", "group").count().where(F.col("count") >= MEETINGS).drop("count"), crowds
+
+
+def similar_sets(percent: int, sketched: bool) -> Callable[[list[dict]], Callable[[dict], np.ndarray]]:
+    """Finds the members of a block whose sets are similar to another one, or may be, by their sketches."""
+    def finder(members: list[dict]) -> Callable[[dict], np.ndarray]:
+        value = np.concatenate([m["hashes"] for m in members])
+        owner = np.repeat(np.arange(len(members)), [len(m["hashes"]) for m in members])
+        sizes = np.array([m["n_shingles"] for m in members])
+        table = _padded([m["hashes"] for m in members]) if sketched else None
+
+        def alike(row: dict) -> np.ndarray:
+            own, n = row["hashes"], row["n_shingles"]
+            at = np.minimum(np.searchsorted(own, value), len(own) - 1)
+            shared = np.bincount(owner[own[at] == value], minlength=len(members))
+            if sketched:
+                near = np.flatnonzero(shared * 2 >= min(len(own), SKETCH * percent // 100))
+                return near[_likely(_padded([own]), table[near], n, sizes[near], percent)]
+            return np.flatnonzero(100 * shared >= percent * (n + sizes - shared))
+
+        return alike
+
+    return finder
+
+
+def _padded(sketches_: list[np.ndarray]) -> np.ndarray:
+    """Sketches as rows of one length."""
+    table = np.full((len(sketches_), SKETCH), np.iinfo(np.int64).max)
+    for row, sketch in zip(table, sketches_):
+        row[:len(sketch)] = sketch
+    return table
+
+
+def _likely(own: np.ndarray, others: np.ndarray, n: int, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the other sketches can belong to similar sets, by the smallest hashes of each union."""
+    both = np.sort(np.hstack((others, np.repeat(own, len(others), 0))), 1)
+    real = both != np.iinfo(np.int64).max
+    again = np.zeros(both.shape, bool)
+    again[:, 1:] = (both[:, 1:] == both[:, :-1]) & real[:, 1:]
+    rank = np.cumsum(real & ~again, 1)
+    common, union = (again & (rank <= SKETCH)).sum(1), np.minimum(rank[:, -1], SKETCH)
+    share = percent / 100
+    size = np.maximum(union, (n + sizes) / (1 + share))
+    margin = np.where(union < SKETCH, 0, 4.5 * np.sqrt(union * share * (1 - share) * np.maximum(1 - union / size, 0)))
+    return common >= union * share - margin - 1e-9
 
 
 def links_of_strays(known: DataFrame, found: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between all components with similar members, first by sketches, then by full sets."""
-    members = known.select("doc_id", "comp").distinct()
-    pairs = saved(met_components(known), "met-components")
-    likely = saved(alike_members(pairs, members, found.select("doc_id", "n_shingles", F.col("_sketch").alias("hashes")), percent, True).select("a", "comp").distinct(), "likely-components")
-    needed = saved(likely.select("a").union(members.join(likely.select("comp").distinct(), "comp").select("doc_id")).distinct().toDF("doc_id"), "compared")
+    pairs, crowds = met_components(known)
+    pairs = saved(pairs, "met-components")
+    members = known.select("doc_id", "comp").distinct().join(pairs.select(F.col("group").alias("comp")).distinct(), "comp")
+    seats, visits = seated(members.select(F.col("comp").alias("group"), "doc_id", "comp").union(crowds), pairs.select("group", "doc_id", "comp").union(crowds))
+    seats = saved(seats, "seats")
+    sketches_ = found.select("doc_id", "n_shingles", F.col("_sketch").alias("hashes"))
+    likely = saved(met_members(seats, visits, sketches_, similar_sets(percent, True), linking=False).select("group", "block", F.col("a").alias("doc_id"), "comp"), "likely-visits")
+    seats = saved(seats.join(likely.select("group", "block").distinct(), ["group", "block"]), "likely-seats")
+    needed = saved(likely.select("doc_id").union(seats.select("doc_id")).distinct(), "compared")
     sets = full_sets(docs.join(sized(needed), "doc_id", "left_semi"), words)
-    return alike_members(likely, members, sets.select("doc_id", F.size("hashes").cast("long").alias("n_shingles"), "hashes"), percent, False).select("a", "b")
+    return met_members(seats, likely, sets.select("doc_id", F.size("hashes").cast("long").alias("n_shingles"), "hashes"), similar_sets(percent, False)).select("a", "b")
 
 
 def _ids(pairs: DataFrame) -> DataFrame:

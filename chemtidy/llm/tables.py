@@ -5,18 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chemtidy.session import scratch_path
+from chemtidy.sources.tables import stored as saved
 
-
-def saved(frame: DataFrame, label: str) -> DataFrame:
-    """Write ``frame`` to a new table in the shared folder and return the reread table.
-
-    This cuts the lineage: a lost executor costs the tasks that it was running,
-    not the steps before them.
-    """
-    path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+__all__ = ["saved", "sized"]
 
 
 def sized(ids: DataFrame, rows: int = 2_000_000) -> DataFrame:
