@@ -46,16 +46,39 @@ def problem(arguments: object, schema: dict | None) -> str | None:
         return "unknown tool"
     if not isinstance(arguments, dict):
         return "not an object"
-    fields = schema.get("properties", {})
-    for name in schema.get("required", []):
-        if name not in arguments:
-            return f"missing {name}"
-    for name, value in arguments.items():
-        if name not in fields:
-            return f"unknown {name}"
-        kind = fields[name]["type"]
-        if not isinstance(value, _KINDS[kind]) or isinstance(value, bool) and kind != "boolean":
-            return f"{name} is not {kind}"
+    return _unfit(arguments, {"additionalProperties": False} | schema, "")
+
+
+def _is(value: object, kind: str) -> bool:
+    if kind == "null":
+        return value is None
+    if kind == "integer" and isinstance(value, float):
+        return value.is_integer()
+    return isinstance(value, _KINDS.get(kind, ())) and (kind == "boolean" or not isinstance(value, bool))
+
+
+def _unfit(value: object, schema: dict, name: str) -> str | None:
+    """The first place where a value departs from its schema: types, fixed values, fields and items, at any depth."""
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is(value, kind) for kind in kinds):
+        return f"{name or 'value'} is not {' or '.join(kinds)}"
+    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
+        return f"{name or 'value'} is not allowed"
+    inner = f"{name}." if name else ""
+    if isinstance(value, dict):
+        fields, more = schema.get("properties", {}), schema.get("additionalProperties", True)
+        for field in schema.get("required", []):
+            if field not in value:
+                return f"missing {inner}{field}"
+        for field, part in value.items():
+            if field not in fields and more is False:
+                return f"unknown {inner}{field}"
+            own = fields.get(field, more)
+            if isinstance(own, dict) and (wrong := _unfit(part, own, inner + field)):
+                return wrong
+    if isinstance(value, list) and isinstance(schema.get("items"), dict):
+        return next((wrong for part in value if (wrong := _unfit(part, schema["items"], f"{name}[]"))), None)
     return None
 
 
@@ -95,8 +118,8 @@ def formatted(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
                     if m["role"] == "assistant":
                         try:
                             arguments = json.loads(m["arguments"] or "")
-                            canonical(arguments)
-                        except ValueError:
+                            canonical(arguments).encode()  # half a character can't be stored
+                        except (ValueError, RecursionError):
                             arguments = None
                         wrong = problem(arguments, tools.get(m["name"])) or wrong
                         out |= {"name": m["name"], "arguments": arguments}

@@ -71,7 +71,7 @@ def odd_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 
 
 def line_rows(docs: DataFrame, edits: int, words: int) -> DataFrame:
-    """Each line with words: ``doc_id``, its number in the text, size, odd bytes, hash, segment keys and ``edge``.
+    """Each line with words: ``doc_id``, a hash of the whole text (``row``, as ids may repeat), its number in the text, size, odd bytes, hash, segment keys and ``edge``.
 
     Lines of under ``words`` words have no keys; ``edge`` says whether they begin or end
     a text of several lines, and is null for longer ones.
@@ -88,17 +88,17 @@ def line_rows(docs: DataFrame, edits: int, words: int) -> DataFrame:
                 part = Substrings(block.data)
                 keys = segment_keys(part, starts[long], ends[long], edits)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(block.first, len(block)).take(pa.array(text)),
+                    *(batch.column(c).slice(block.first, len(block)).take(pa.array(text)) for c in ("doc_id", "row")),
                     pa.array((breaks[starts] - breaks[block.offsets[text]]).astype(np.int32)),
                     pa.array((ends - starts).astype(np.int32)),
                     pa.array(odd_bytes(block.data, starts, ends).view(np.int64)),
                     pa.array(blocks.mixed(part.of(starts, ends) + (ends - starts).astype(np.uint64)).view(np.int64)),
                     pa.ListArray.from_arrays((np.concatenate(([0], np.cumsum(long))) * keys.shape[1]).astype(np.int32), keys.ravel().view(np.int64)),
                     pa.array(edge, mask=long),
-                ], ["doc_id", "line", "size", "odd", "hash", "keys", "edge"])
+                ], ["doc_id", "row", "line", "size", "odd", "hash", "keys", "edge"])
 
-    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        scan, "doc_id long, line int, size int, odd long, hash long, keys array<long>, edge boolean")
+    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("row"), "text").mapInArrow(
+        scan, "doc_id long, row long, line int, size int, odd long, hash long, keys array<long>, edge boolean")
 
 
 def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarray:
@@ -173,10 +173,10 @@ def alike_lines(rows: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
     posts = saved(keys.join(sized(met), "value").select("value", F.col("hash").alias("doc_id"), "n", F.lit(0).alias("weight")).distinct(), "listed-lines")
 
     listed = posts.select(F.col("doc_id").alias("hash")).distinct()
-    at = (rows.select("hash", "doc_id", "line").join(listed, "hash").groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("_at"))
-          .groupBy("_at.doc_id").agg(F.collect_list(F.struct("_at.line", "hash")).alias("_lines")))  # lines of one document
+    at = (rows.select("hash", "doc_id", "row", "line").join(listed, "hash").groupBy("hash").agg(F.min(F.struct("doc_id", "row", "line")).alias("_at"))
+          .groupBy("_at.doc_id", "_at.row").agg(F.collect_list(F.struct("_at.line", "hash")).alias("_lines")))  # lines of one document
     at = saved(at, "listed-places")
-    texts = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(sized(at, 200_000), "doc_id")
+    texts = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("row"), "text").join(sized(at, 200_000), ["doc_id", "row"])
                   .select(F.explode(F.transform("_lines", lambda x: F.struct(
                       x["hash"].alias("hash"), F.get(F.split("text", "\n"), x["line"]).alias("line")))).alias("_l"))
                   .select("_l.*").dropDuplicates(["hash"]), "listed-texts")
@@ -208,7 +208,7 @@ def alike_lines(rows: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, words: int = 5, common: int = 10) -> DataFrame:
-    """``doc_id`` and, in ``lines``, its lines that repeat an earlier one: number (from 0), size and ``origin``, the first such line.
+    """``doc_id``, ``row`` (the hash of the text) and, in ``lines``, its lines that repeat an earlier one: number (from 0), size and ``origin``, the first such line.
 
     Earlier: in a document with a smaller id, or further up. Lines repeat each
     other if they differ in at most ``edits`` bytes, or if such lines connect them.
@@ -219,31 +219,31 @@ def repeated_lines(docs: DataFrame, edits: int = 2, words: int = 5, common: int
     """
     rows = saved(line_rows(docs, edits, words), "lines")
     near = alike_lines(rows, docs, edits).toDF("hash", "_near")
-    counted = rows.groupBy("hash").agg(F.count("*").alias("_n"), F.min(F.struct("doc_id", "line")).alias("_first"),
+    counted = rows.groupBy("hash").agg(F.count("*").alias("_n"), F.min(F.struct("doc_id", "row", "line")).alias("_first"),
                                        F.sum(F.col("edge").cast("int")).alias("_edges")).where(F.col("_edges").isNull() | (F.col("_n") >= common) & (10 * F.col("_edges") >= 9 * F.col("_n")))
     groups = counted.join(near, "hash", "left").withColumn("_near", F.coalesce("_near", "hash"))
     firsts = groups.groupBy("_near").agg(F.sum("_n").alias("_all"), F.min("_first").alias("origin")).where("_all > 1")
     again = groups.select("hash", "_near").join(firsts, "_near").select("hash", "origin")
     again = saved(again, "repeated-lines")
-    marked = rows.select("doc_id", "line", "size", "hash", F.when(F.col("edge").isNull(), F.col("size")).alias("_long")).join(sized(again), "hash", "left")
-    repeats = F.col("origin").isNotNull() & (F.struct("doc_id", "line") != F.col("origin"))
-    return (marked.groupBy("doc_id").agg(F.collect_list(F.when(repeats, F.struct("line", "size", "origin"))).alias("lines"),
+    marked = rows.select("doc_id", "row", "line", "size", "hash", F.when(F.col("edge").isNull(), F.col("size")).alias("_long")).join(sized(again), "hash", "left")
+    repeats = F.col("origin").isNotNull() & (F.struct("doc_id", "row", "line") != F.col("origin"))
+    return (marked.groupBy("doc_id", "row").agg(F.collect_list(F.when(repeats, F.struct("line", "size", "origin"))).alias("lines"),
                                          (F.sum(F.when(repeats, F.col("_long")).otherwise(0)) / F.sum("_long")).alias("share"))
             .where(F.size("lines") > 0))
 
 
 def without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the lines whose numbers the stored table ``dropped`` (``doc_id``, ``lines``) names."""
-    row = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"))
+    """``docs`` without the lines whose numbers the stored table ``dropped`` (``doc_id``, ``row``, ``lines``) names."""
+    row = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("row"))
     text = F.col("_row.text")
     kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
-    cleaned = row.join(sized(dropped.withColumnRenamed("doc_id", "_id"), 200_000), "_id", "left").select(
+    cleaned = row.join(sized(dropped.withColumnRenamed("doc_id", "_id"), 200_000), ["_id", "row"], "left").select(
         F.col("_row").withField("text", F.when(F.col("lines").isNull(), text).otherwise(kept)).alias("_row"))
     return cleaned.select("_row.*")
 
 
 def sparing_copies(docs: DataFrame, found: DataFrame, most: float) -> DataFrame:
-    """``doc_id`` and the numbers of the lines to drop, so that near duplicates stay alike.
+    """``doc_id``, ``row`` and the numbers of the lines to drop, so that near duplicates stay alike.
 
     ``found``: the stored result of ``repeated_lines``. A document with over ``most`` of
     its long lines repeated may be a copy of the one where most of them come
@@ -252,13 +252,13 @@ def sparing_copies(docs: DataFrame, found: DataFrame, most: float) -> DataFrame:
     """
     numbers = F.col("lines.line")
     heavy = saved(found.where(F.col("share") > most).select("doc_id"), "mostly-repeated")
-    lines = found.where(F.col("share") > most).select("doc_id", F.inline("lines"))
+    lines = found.where(F.col("share") > most).select("doc_id", "row", F.inline("lines"))
     source = (lines.where("origin.doc_id <> doc_id").groupBy("doc_id", F.col("origin.doc_id").alias("b")).agg(F.sum("size").alias("_n"))
               .groupBy("doc_id").agg(F.max(F.struct("_n", "b")).alias("_m")).select("doc_id", "_m.b"))
     pairs = saved(source.join(sized(heavy.toDF("b")), "b", "left_anti").select(F.col("doc_id").alias("a"), "b"), "likely-copies")
     shared = (lines.join(sized(pairs), (F.col("doc_id") == F.col("a")) & (F.col("origin.doc_id") == F.col("b")))
-              .groupBy("doc_id", "origin").agg(F.min("line").alias("line")).groupBy("doc_id").agg(F.collect_list("line").alias("_shared")))
-    spared = saved(found.join(shared, "doc_id", "left").select("doc_id", F.when(F.col("_shared").isNull(), numbers).otherwise(
+              .groupBy("doc_id", "row", "origin").agg(F.min("line").alias("line")).groupBy("doc_id", "row").agg(F.collect_list("line").alias("_shared")))
+    spared = saved(found.join(shared, ["doc_id", "row"], "left").select("doc_id", "row", F.when(F.col("_shared").isNull(), numbers).otherwise(
         F.array_except(numbers, "_shared")).alias("lines")), "lines-from-elsewhere")
 
     paired = saved(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct(), "paired")
@@ -266,7 +266,7 @@ def sparing_copies(docs: DataFrame, found: DataFrame, most: float) -> DataFrame:
     texts = saved(without_lines(texts, spared), "paired-texts")
     copies = near_duplicates.verified(pairs, saved(near_duplicates.sketches(texts, 5), "sketches"), texts, 5, 80)
     copies = saved(copies.select(F.col("a").alias("doc_id")).distinct(), "copies")
-    return spared.join(sized(copies), "doc_id", "left_semi").union(found.select("doc_id", numbers).join(sized(copies), "doc_id", "left_anti"))
+    return spared.join(sized(copies), "doc_id", "left_semi").union(found.select("doc_id", "row", numbers).join(sized(copies), "doc_id", "left_anti"))
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = 2, words: int = 5, most: float = 0.5, spare_copies: bool = True) -> DataFrame:
@@ -276,13 +276,13 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, words: int = 5, most
     share with it, so that document deduplication still finds them; see
     ``sparing_copies`` for ``most``. Without it, no repeated line stays.
     Null texts and rows without ``doc_id`` stay as they are; rows that repeat a
-    ``doc_id`` are cleaned alike.
+    ``doc_id`` are cleaned each by itself, equal ones alike.
     """
     found = repeated_lines(docs, edits, words)
     if spare_copies:
         dropped = sparing_copies(docs, saved(found, "found-lines"), most)
     else:
-        dropped = found.select("doc_id", F.col("lines.line").alias("lines"))
+        dropped = found.select("doc_id", "row", F.col("lines.line").alias("lines"))
     return without_lines(docs, saved(dropped, "dropped-lines"))
 
 

@@ -2,7 +2,7 @@
 
 Vectors are dealt into shards by hash. Each shard holds a hierarchical navigable
 small-world graph as flat arrays of neighbours; a search walks down from its top
-layer. All queries visit all shards in blocks, and the shards' best are merged.
+layer. All queries visit all shards, and the shards' best are merged.
 Equal vectors are one node, so copies can't crowd a graph.
 """
 
@@ -112,10 +112,11 @@ def search(vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, w
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` in double precision, without null, zero or non-finite vectors."""
+    """``vec_id`` and ``embedding`` in double precision, without null, zero or non-finite vectors; the smallest of those that share an id."""
     value = F.col("embedding").cast("array<double>")
     fine = ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(value, lambda x: x != 0)
-    return vectors.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long").alias("vec_id"), value.alias("embedding")).where(F.coalesce(fine, F.lit(False)))
+    kept = vectors.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long").alias("vec_id"), value.alias("embedding")).where(F.coalesce(fine, F.lit(False)))
+    return kept.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def indexed(vectors: DataFrame, k: int) -> DataFrame:
@@ -143,38 +144,42 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     Both tables have ``vec_id`` and ``embedding`` of one dimension. Null, zero and
     non-finite vectors take no part, on either side. A query isn't its own
-    neighbour; equal scores go by the smaller id; fewer than ``k`` candidates are all
+    neighbour; of rows that repeat a ``vec_id`` one counts; equal scores go by the smaller id; fewer than ``k`` candidates are all
     returned, and an empty table gives none.
     """
     shards = saved(indexed(usable(vectors), k), "vector-graphs")
-    asked = saved(usable(queries), "queries")
-    blocks = max(1, -(-asked.count() // QUERY_ROWS))
-    grouped = (asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).groupBy("block")
-               .agg(F.collect_list("vec_id").alias("query_ids"), F.flatten(F.collect_list("embedding")).alias("points")))  # about QUERY_ROWS rows
     numbers = [r["shard"] for r in shards.select("shard").collect()]  # one for each graph
-    pairs = grouped.withColumn("shard", F.explode(F.lit(numbers).cast("array<int>")))
+    asked = usable(queries).select(F.explode(F.lit(numbers).cast("array<int>")).alias("shard"), F.col("vec_id").alias("query_id"), F.col("embedding").alias("point"))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        data, layers, ids = np.zeros((0, 0)), [], []
         for batch in batches:
-            for i in range(len(batch)):
-                row = {c: batch.column(c)[i] for c in batch.schema.names}
-                dimension = row["dimension"].as_py()
-                data = np.frombuffer(row["vectors"].as_py(), float).reshape(-1, dimension)
-                layers = [np.frombuffer(x.as_py(), np.int32).reshape(-1, LINKS * 2 + LINKS // 2) for x in row["layers"]]
-                points = row["points"].values.to_numpy(zero_copy_only=False).reshape(-1, dimension)
-                query, ids = row["query_ids"].values.to_numpy(), row["ids"].as_py()
-                out: list[tuple[int, int, float]] = []
-                for q, nodes in enumerate(search(data, layers, points)):
-                    nodes = nodes[nodes >= 0]
-                    exact = data[nodes] @ points[q]
-                    best = np.argsort(-exact, kind="stable")
-                    cut = exact[best[min(k, len(best) - 1)]]
-                    held = sorted((-s, v) for s, n in zip(exact.tolist(), nodes.tolist()) if s >= cut for v in ids[n] if v != query[q])[:k]
-                    out += [(int(query[q]), v, -s) for s, v in held]
-                yield pa.RecordBatch.from_arrays([pa.array([x[j] for x in out], t) for j, t in enumerate((pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
-
-    joined = pairs.join(shards, "shard").repartition(max(1, blocks * 8), "shard", "block").select("query_ids", "points", "vectors", "dimension", "ids", "layers")
-    found = joined.mapInArrow(look, "query_id long, vec_id long, score double")
+            graphs = np.flatnonzero(batch.column("vectors").is_valid().to_numpy(zero_copy_only=False)).tolist()
+            for start, stop in zip([0, *graphs], [*graphs, len(batch)]):
+                if start in graphs:
+                    row = {c: batch.column(c)[start] for c in ("vectors", "dimension", "ids", "layers")}
+                    data = np.frombuffer(row["vectors"].as_py(), float).reshape(-1, row["dimension"].as_py())
+                    layers = [np.frombuffer(x.as_py(), np.int32).reshape(-1, LINKS * 2 + LINKS // 2) for x in row["layers"]]
+                    ids = row["ids"].as_py()
+                    start += 1
+                for first in range(start, stop, QUERY_ROWS):
+                    part = batch.slice(first, min(QUERY_ROWS, stop - first))
+                    yield answered(part.column("query_id").to_pylist(), np.stack(part.column("point").to_numpy(zero_copy_only=False)), data, layers, ids)
+
+    def answered(asking: list[int], points: np.ndarray, data: np.ndarray, layers: list[np.ndarray], ids: list[list[int]]) -> pa.RecordBatch:
+        out: list[tuple[int, int, float]] = []
+        for query, point, nodes in zip(asking, points, search(data, layers, points)):
+            nodes = nodes[nodes >= 0]
+            exact = data[nodes] @ point
+            best = np.argsort(-exact, kind="stable")
+            cut = exact[best[min(k, len(best) - 1)]]
+            held = sorted((-s, v) for s, n in zip(exact.tolist(), nodes.tolist()) if s >= cut for v in ids[n] if v != query)[:k]
+            out += [(query, v, -s) for s, v in held]
+        return pa.RecordBatch.from_arrays([pa.array([x[j] for x in out], t) for j, t in enumerate((pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
+
+    # Each graph goes to one task and all queries follow it there.
+    rows = shards.unionByName(asked, allowMissingColumns=True).repartition(max(1, len(numbers)), "shard").sortWithinPartitions("shard", F.col("query_id").asc_nulls_first())
+    found = rows.select("query_id", "point", "vectors", "dimension", "ids", "layers").mapInArrow(look, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -125,8 +125,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), _types(_RECORD))], _names(_RECORD))
                 start = stop
 
-    near = index.select("file", "offset", "length", (F.col("offset") / F.lit(8 * RUN)).cast("long").alias("_part"))
-    return near.repartition("file", "_part").sortWithinPartitions("file", "offset").drop("_part").mapInArrow(read, _RECORD)
+    tasks = -(-(index.agg(F.sum("length")).first()[0] or 1) // (2 * RUN))
+    near = index.select("file", "offset", "length", (F.col("offset") / F.lit(RUN)).cast("long").alias("_part"))
+    return near.repartition(tasks, "file", "_part").sortWithinPartitions("file", "offset").drop("_part").mapInArrow(read, _RECORD)
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -175,3 +175,10 @@ def test_large_sources_give_way_to_small_ones(spark):
     # The small ones fill up at two epochs; the large one takes over the rest.
     got = {r["source"]: r["count"] for r in mixing.mixed(table, total=24_000).groupBy("source").count().collect()}
     assert got == {"large": pytest.approx(800, abs=2), "small0": 200, "small1": 200}
+
+
+def test_repeated_lines_of_rows_that_share_an_id(spark):
+    line, other = " ".join(WORDS[:8]), " ".join(WORDS[20:28])
+    rows = [(1, f"{line}\n{PROSE[3]}"), (5, f"{other}\n{line}"), (5, f"{PROSE[4]}\n{PROSE[5]}\n{line}x"), (5, f"{other}\n{line}")]
+    found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), spare_copies=False)
+    assert sorted(map(tuple, found.collect())) == sorted([(1, rows[0][1]), (5, other), (5, f"{PROSE[4]}\n{PROSE[5]}"), (5, other)])

@@ -76,3 +76,23 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert '"arguments":{"x":"é","y":2}' in by["b", 0].message and json.loads(by["b", 0].message)["name"] == "f"
     assert {k[0]: r.problem for k, r in by.items() if k[0] and k[1] == 0} == {"a": None, "b": None, "c": "x is not string", "d": "not an object", "e": "circular", "f": "circular"}
     assert by["z", 1].problem == "no call"
+
+
+def test_arguments_that_are_hard_to_read(spark):
+    """All calls are made up."""
+    tools = {"find": {"properties": {"any": {}, "many": {"type": ["array", "null"], "items": {"type": "integer"}}, "mode": {"enum": ["a", 1]},
+                                     "deep": {"type": "object", "properties": {"x": {"type": "number"}}, "required": ["x"]}}}}
+    calls = ['{"any": "\\ud800"}', '{"any": ' + "[" * 100_000 + "]" * 100_000 + "}", '{"many": [1, "2"]}', '{"many": null}', '{"mode": "b"}', '{"deep": {}}', '{"deep": {"x": true}}', '{"any": 1, "mode": 1}', '{"so": 1}']
+    rows = [(1, i, role, "", f"c{i}", "find", text, None) for i, text in enumerate(calls) for role in ("assistant", "tool")]
+    found = chat.formatted(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, call_id string, name string, arguments string, after array<string>"), tools)
+    assert [r.problem for r in found.where("role = 'assistant'").orderBy("turn").collect()] == [
+        "not an object", "not an object", "many[] is not integer", None, "mode is not allowed", "missing deep.x", "deep.x is not number", None, "unknown so"]
+
+
+def test_neighbours_of_repeated_vectors(spark):
+    rows = [(i, [float(i % 7), 1.0, float(i)]) for i in range(30)] * 3 + [(None, [1.0, 1.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(vectors, vectors.where("vec_id = 3"), 5).collect()
+    own = np.array([3.0, 1.0, 3.0])
+    want = sorted(((-float(np.dot(own, v)), i) for i, v in rows[:30] if i != 3))[:5]
+    assert [(r["rank"], r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [(k, i, -s) for k, (s, i) in enumerate(want, 1)]
