@@ -22,6 +22,9 @@ from chemtidy.llm.components import linked_items, met_members, seated
 from chemtidy.llm.tables import saved, sized
 from chemtidy.sources.tables import read_table
 
+# Pairs up to which the strays of a list are paired with its members.
+PAIRS = 1024
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -151,10 +154,10 @@ def close_lines(edits: int) -> Callable[[list[dict]], Callable[[dict], np.ndarra
     """Finds the lines of a block that differ from another one in at most ``edits`` bytes."""
     def finder(members: list[dict]) -> Callable[[dict], np.ndarray]:
         lines = [m["line"].encode() for m in members]
-        size, odd = np.array([m["size"] for m in members]), np.array([m["odd"] for m in members], np.int64).view(np.uint64)
+        comp, size, odd = np.array([m["comp"] for m in members]), np.array([m["size"] for m in members]), np.array([m["odd"] for m in members], np.int64).view(np.uint64)
 
         def alike(row: dict) -> np.ndarray:
-            near = np.flatnonzero((np.abs(size - row["size"]) <= edits) & (np.bitwise_count(odd ^ np.int64(row["odd"]).view(np.uint64)) <= 2 * edits))
+            near = np.flatnonzero((comp != row["comp"]) & (np.abs(size - row["size"]) <= edits) & (np.bitwise_count(odd ^ np.int64(row["odd"]).view(np.uint64)) <= 2 * edits))
             return near[within_edits([row["line"].encode()] * len(near), [lines[k] for k in near], edits)] if len(near) else near
 
         return alike
@@ -196,13 +199,18 @@ def alike_lines(rows: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
         return both.select("a", "b", "_x", "_y").mapInArrow(close, "a long, b long")
 
     def strays(known: DataFrame) -> DataFrame:
-        """Links of the lines that lie outside the largest component of a list, in blocks of its members."""
+        """Links of the lines that lie outside the largest component of a list: pair by pair, in crowded lists by blocks of members."""
         held = known.groupBy("value", "comp").count()
-        main = held.groupBy("value").agg(F.max(F.struct("count", "comp")).alias("_m"), F.count("*").alias("_k")).where("_k > 1").select("value", F.col("_m.comp").alias("_main"))
-        listed = saved(known.join(main, "value").select(F.col("value").alias("group"), "doc_id", "comp", "_main"), "mixed-lists")
-        seats, visits = seated(listed.drop("_main"), listed.where("comp <> _main").drop("_main"))
+        main = held.groupBy("value").agg(F.max(F.struct("count", "comp")).alias("_m"), F.count("*").alias("_k"), F.sum("count").alias("_n")).where("_k > 1")
+        listed = saved(known.join(main.select("value", F.col("_m.comp").alias("_main"), (F.col("_n") * (F.col("_n") - F.col("_m.count")) > PAIRS).alias("_crowded")), "value")
+                       .select("value", "doc_id", "n", "comp", "_main", "_crowded"), "mixed-lists")
+        few, many = listed.where("NOT _crowded"), listed.where("_crowded").select(F.col("value").alias("group"), "doc_id", "comp", "_main")
+        own = few.where("comp <> _main").select("value", F.col("doc_id").alias("a"), F.col("n").alias("m"), F.col("comp").alias("d"))
+        pairs = few.join(own, "value").where((F.col("comp") != F.col("d")) & fits(F.col("n"), F.col("m")) & ((F.col("comp") == F.col("_main")) | (F.col("a") < F.col("doc_id"))))
+        seats, visits = seated(many.drop("_main"), many.where("comp <> _main").drop("_main"))
         items = texts.join(rows.select("hash", "size", "odd").dropDuplicates(["hash"]), "hash").withColumnRenamed("hash", "doc_id")
-        return met_members(seats, visits, items, close_lines(edits)).select("a", "b")
+        met_ = met_members(seats, visits, items, close_lines(edits)).select("a", "b")
+        return verified(pairs.select("a", F.col("doc_id").alias("b")).distinct()).union(met_)
 
     return linked_items(posts, verified, strays, fits=fits)
 
