@@ -2,8 +2,10 @@
 
     python -m chemtidy publication_curation /data/exports /data/curated/document
     python -m chemtidy molecule_curation /data/exports /tmp/out --format csv
+    python -m chemtidy release /data/csv /data/curated
 
-The job name is any query function of ``chemtidy.plans`` (``--list`` prints
+``release`` curates all tables from delimited exports, one file or folder for each, and
+prints how well their columns are filled. Any other job name is a query function of ``chemtidy.plans`` (``--list`` prints
 them). The session is built with ``chemtidy.session`` defaults on top of the
 usual Spark configuration; the output is replaced.
 """
@@ -14,7 +16,7 @@ import argparse
 import inspect
 import sys
 
-from .plans import activities, assays, dataset, exports, history, molecules, potency, publications, targets, worklists, works
+from .plans import activities, assays, dataset, exports, history, molecules, potency, publications, release, targets, worklists, works
 
 MODULES = (activities, history, potency, publications, works, worklists, molecules, assays, targets, dataset, exports)
 
@@ -44,11 +46,16 @@ def main(argv=None, spark=None) -> int:
         return 0
     if not (args.job and args.root and args.out):
         parser.error("job, root and out are required")
-    if args.job not in available:
+    if args.job != "release" and args.job not in available:
         parser.error(f"unknown job {args.job!r}; use --list")
     if spark is None:
         from .session import build_session
         spark = build_session(app_name=f"chemtidy-{args.job}")
+    if args.job == "release":
+        report = release.curate_exports(spark, args.root, args.out)
+        for row in report.orderBy("table_name", "position").collect():
+            print(*row, sep="\t")
+        return 0
     df = available[args.job](spark, args.root)
     if args.format == "csv":
         from .sources.delimited import write_delimited
