@@ -34,7 +34,7 @@ _INSIDE = ~_BREAKS
 _INSIDE[[9, 32]] = False
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 # Distinct runs that a task sums up before it hands them on.
-_HELD = 4_000_000
+_MOST_HELD = 4_000_000
 
 
 @dataclass
@@ -67,6 +67,12 @@ def runs_of(block: blocks.Block, languages: np.ndarray) -> Runs:
     return Runs(data, starts, ends, text, blocks.mixed(blocks.hashes(data, starts, ends) ^ languages[text]), left)
 
 
+def _held(known: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Which hashes a bitmap lets through."""
+    place = value >> np.uint64(65 - (len(known) * 8).bit_length())
+    return ((known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+
+
 def frequent_runs(runs: Runs, known: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length up to ``longest``, which words begin a run that may be frequent, and all runs' hashes.
 
@@ -80,8 +86,7 @@ def frequent_runs(runs: Runs, known: np.ndarray, longest: int) -> Iterator[tuple
             fine = fine & np.append(fine[1:], False)[:len(fine)] & (runs.left >= length)
         yield fine, value
         if length < longest:
-            place = value & np.uint64(len(known) * 8 - 1)
-            fine = fine & ((known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+            fine = fine & _held(known, value)
 
 
 def _language_blocks(batch: pa.RecordBatch) -> Iterator[tuple[blocks.Block, np.ndarray, pa.Array]]:
@@ -93,39 +98,69 @@ def _language_blocks(batch: pa.RecordBatch) -> Iterator[tuple[blocks.Block, np.n
         yield block, seeds[own], batch.column("lang").slice(block.first, len(block))
 
 
+def _summed(value: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and the sum of each one's times."""
+    order = np.argsort(value)
+    value, first = np.unique(value[order], return_index=True)
+    return value, np.add.reduceat(times[order], first) if len(value) else times
+
+
+def _packed(ascending: np.ndarray) -> bytes:
+    """Steps between 32-bit numbers, all their first bytes first, as the last ones are mostly zero and shrink to nothing."""
+    return np.diff(ascending, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.uint32).ravel(), dtype=np.uint32)
+
+
 def mined(docs: DataFrame, known: np.ndarray, length: int, shards: int, least: int) -> np.ndarray:
-    """``known`` and all runs of ``length`` words that occur ``least`` times in one of the shards."""
+    """``known`` and all runs of ``length`` words that occur ``least`` times in one of the shards.
+
+    Tasks hand on the sums of their runs as arrays, one for each range of hashes. Of
+    a hash 32 bits and the range are kept, so a few runs may be counted together.
+    """
+    ranges = 1 << (int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % shards
-        value, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        value, times = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         waiting: list[np.ndarray] = []
 
-        def summed() -> tuple[np.ndarray, np.ndarray]:
-            every = np.concatenate((value, *waiting))
-            weight = np.concatenate((times, np.ones(len(every) - len(value), np.int64)))
-            order = np.argsort(every)
-            every, first = np.unique(every[order], return_index=True)
-            return every, np.add.reduceat(weight[order], first) if len(every) else times
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            new = sum(map(len, waiting))
+            return _summed(np.concatenate((value, *waiting)), np.concatenate((times, np.ones(new, np.int32))))
 
-        def row() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(value), shard, np.int32)), pa.array(value.view(np.int64)), pa.array(times)], ["shard", "run", "n"])
+        def rows() -> pa.RecordBatch:
+            range_ = (value & np.uint64(ranges - 1)).astype(np.int32)
+            order = np.argsort(range_, kind="stable")
+            bounds = np.searchsorted(range_[order], np.arange(ranges + 1)).astype(np.int32)
+            runs = (value[order] >> np.uint64(32)).astype(np.uint32)
+            return pa.RecordBatch.from_arrays([pa.array(np.full(ranges, shard, np.int32)), pa.array(np.arange(ranges, dtype=np.int32)),
+                                               pa.array([_packed(runs[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
+                                               pa.ListArray.from_arrays(bounds, times[order].astype(np.int32))], ["shard", "range", "runs", "times"])
 
         for batch in batches:
             for block, seeds, _ in _language_blocks(batch):
                 for fine, found in frequent_runs(runs_of(block, seeds), known, length):
                     pass
                 waiting.append(found[fine])
-                if sum(map(len, waiting)) > _HELD:
-                    (value, times), waiting = summed(), []
-                    if len(value) > _HELD:
-                        yield row()
+                if sum(map(len, waiting)) > _MOST_HELD:
+                    (value, times), waiting = merged(), []
+                    if len(value) > _MOST_HELD:
+                        yield rows()
                         value, times = value[:0], times[:0]
-        value, times = summed()
-        yield row()
+        value, times = merged()
+        yield rows()
+
+    def frequent(table: pa.Table) -> pa.Table:
+        runs = np.concatenate([_unpacked(x.as_py()) for x in table.column("runs")])
+        value, total = _summed(runs, table.column("times").combine_chunks().flatten().to_numpy().astype(np.int64))
+        return pa.table({"place": value[total >= least].astype(np.int64) >> (33 - (len(known) * 8).bit_length())})
 
-    found = docs.mapInArrow(count, "shard int, run long, n long").groupBy("shard", "run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    found = docs.mapInArrow(count, "shard int, range int, runs binary, times array<int>").groupBy("shard", "range").applyInArrow(frequent, "place long")
     # Built-in bitmaps count places from 1 and come in pieces of 4096 bytes.
-    place = F.col("run").bitwiseAND(F.lit(len(known) * 8 - 1)) + 1
+    place = F.col("place") + 1
     pieces = found.groupBy(F.bitmap_bucket_number(place).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     both = known.copy()
     for piece in pieces.collect():  # a fixed number at most
@@ -147,7 +182,7 @@ def counted(docs: DataFrame, known: np.ndarray, longest: int) -> DataFrame:
                 words = np.bincount(runs.text, minlength=len(block))
                 yield pa.RecordBatch.from_arrays([langs, pa.array([""] * len(block)), pa.array(np.zeros(len(block), np.int32)), pa.array(words)], ["lang", "phrase", "words", "n"])
                 for length, (fine, value) in enumerate(frequent_runs(runs, known, longest), 1):
-                    at = np.flatnonzero(fine)
+                    at = np.flatnonzero(fine & _held(known, value))
                     _, first, times = np.unique(value[at], return_index=True, return_counts=True)
                     head = at[first]
                     a, b = starts[head], ends[head + length - 1]
@@ -166,7 +201,7 @@ def _part(first: Column, size: Column) -> Column:
 
 
 def collocations(docs: DataFrame, longest: int = 4, support: int = 30, cover: int = 80, best: int = 2000,
-                 shards: int = 3, filter_bits: int = 1 << 26) -> DataFrame:
+                 shards: int = 2, filter_bits: int = 1 << 26) -> DataFrame:
     """The ``best`` phrases of two to ``longest`` words of each language, ranked by how closely their words belong together.
 
     Texts are lower-cased (A-Z only) and phrases don't cross punctuation or line
@@ -174,7 +209,7 @@ def collocations(docs: DataFrame, longest: int = 4, support: int = 30, cover: in
     ``2000000 * a / (l + r)``, rounded down, at its weakest cut. One that stands inside a longer
     frequent phrase in ``cover`` per cent of its occurrences is left out. ``n``: all words of the
     language. Null texts are empty, a null language is ``und``, repeated rows count each time.
-    ``filter_bits``, a power of two, bounds what is sent to every task.
+    ``filter_bits``, a power of two up to 2 ** 32, bounds what is sent to every task.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     known = np.zeros(filter_bits // 8, np.uint8)

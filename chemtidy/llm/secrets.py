@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chemtidy.llm import blocks
+from chemtidy.llm.tables import saved
 from chemtidy.sources.tables import read_table
 
 # Each kind with the group that must have the least length.
@@ -125,7 +126,15 @@ def common_words(docs: DataFrame, most: int = 30_000) -> dict[str, int]:
                 words = [data[a:b].tobytes().decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(times)], ["word", "n"])
 
-    found = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = saved(docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    # How many words are how frequent, in steps of a tenth, tells which ones to sort.
+    step = F.floor(F.log("n") * 10)
+    least, held = 0, 0
+    for row in found.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():  # some hundred at most
+        least, held = row["step"], held + row["count"]
+        if held >= most:
+            break
+    found = found.where(step >= least)
     return {r["word"]: i for i, r in enumerate(found.orderBy(F.desc("n"), "word").limit(most).collect(), 1)}
 
 
