@@ -148,10 +148,32 @@ def test_quality_measures_and_verdict(spark, docs):
 def test_classifier_on_held_out_rows(spark):
     rows = [(i, (PROSE[i % 12] if i % 4 else " ".join(f"{w.upper()}!!" for w in PROSE[i % 12].split())), "en", "a", 1) for i in range(400)]
     table, labels = spark.createDataFrame(rows + ODD, SCHEMA), spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(400)], "doc_id long, quality int")
-    found = quality_classifier.score(table, quality_classifier.train(table, labels)).collect()
+    found = quality_classifier.classified(table, labels).collect()
     assert len(found) == 400 + len(ODD) and all(0 <= r.score <= 1 for r in found)
     held = [r for r in found if r.held_out and r.doc_id < 100 or r.held_out and 110 < r.doc_id < 400]
     assert np.mean([r.predicted == (r.doc_id % 4 > 0) for r in held]) > 0.95
+    # Labels of bad documents aren't needed, and without good ones nothing is known.
+    assert quality_classifier.classified(table, labels.where("quality = 1")).where("held_out AND doc_id < 100 AND predicted != int(doc_id % 4 > 0)").count() == 0
+    assert {r.score for r in quality_classifier.classified(table, labels.where("quality = 0")).collect()} == {0.5}
+    assert quality_classifier.classified(empty(spark), labels).count() == 0
+
+
+def test_share_of_good_texts_and_least_risk_use_all_rows(spark):
+    random = np.random.default_rng(5)
+    good, bad = random.normal(0.6, 0.1, (12_000, quality_classifier.FEATURES)), random.normal(0.5, 0.1, (4000, quality_classifier.FEATURES))
+    rows = np.vstack((good[:8000], bad)).astype(np.float16)
+    table = spark.createDataFrame([(x.tobytes(),) for x in rows], "x binary").repartition(5)
+    prior = quality_classifier.class_prior(good[8000:], rows.astype(float), table)
+    assert prior == pytest.approx(2 / 3, abs=0.05)
+    few = quality_classifier.fit(good[8000:], rows[::10].astype(float), prior)
+    got = quality_classifier.refined(few, good[8000:], rows[::10].astype(float), table, prior)
+
+    def risk(weights):
+        on_all, on_good = (x.astype(float) @ weights[:-1] + weights[-1] for x in (rows, good[8000:]))
+        as_bad = np.logaddexp(0, on_all).mean() - prior * np.logaddexp(0, on_good).mean()
+        return max(as_bad, 0) + prior * np.logaddexp(0, -on_good).mean() + quality_classifier.RIDGE / 2 * weights @ weights
+
+    assert risk(got) < 0.5 * risk(few)
 
 
 def test_mix_meets_its_weights(spark):
