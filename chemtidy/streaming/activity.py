@@ -7,12 +7,13 @@ there. The stream's checkpoint records which files each batch consumed, so
 after a restart Spark replays an uncommitted batch with the same files and
 the overwrite makes the replay harmless; committed batches are never re-run.
 
-* ``start_current_state_upsert`` keeps the current row per ``activity_id``.
-  Each batch writes only its winning rows; readers merge the batches with
-  the same winner rule (latest ``extracted_at``, then ``source_file``, then
-  ``standard_value`` text), which is associative and commutative, so batch
-  order, batch size and replays cannot change the result. ``compact``
-  folds the batches into one table when they pile up.
+* ``start_current_state_upsert`` keeps the current row per ``activity_id``
+  in a table that is dealt into buckets by a hash of the id. A batch rewrites
+  the buckets that its ids fall into, as new versions in its own folder, and
+  leaves the others alone; readers take each bucket's latest version, which
+  has one row per id. A replayed batch starts from the versions before it, so
+  it writes the same again. ``compact`` copies the latest versions to a new
+  table when old ones pile up.
 * ``start_citation_counts`` keeps running activity and citation counts per
   publication in the streaming state store (checkpointed with the query);
   each batch writes the publications whose counts changed, and readers take
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 from typing import Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,6 +35,7 @@ from ..sources.tables import ACTIVITY_SCHEMA
 
 WINNER_ORDER = ["extracted_at", "source_file", "standard_value"]
 BATCH_COL = "batch_id"
+BUCKET_COL = "bucket"
 
 
 def read_activity_stream(spark: SparkSession, path: str,
@@ -69,11 +71,47 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH_COL}={batch_id}")
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("activity_id"), F.lit(buckets)).cast("int")
+
+
+def latest_buckets(spark: SparkSession, table: str, before: Optional[int] = None,
+                   only: Optional[set[int]] = None) -> DataFrame:
+    """The stored rows of each bucket's latest version, with its number.
+
+    ``before`` leaves out the versions of that batch and later ones; ``only``
+    names the buckets to read. The list of versions has one entry per bucket.
+    """
+    schema = f"{ACTIVITY_SCHEMA}, {BATCH_COL} BIGINT, {BUCKET_COL} INT"
+    stored = spark.read.schema(schema).parquet(table)
+    versions = stored if before is None else stored.filter(F.col(BATCH_COL) < before)
+    latest = versions.groupBy(BUCKET_COL).agg(F.max(BATCH_COL).alias(BATCH_COL)).collect()
+    paths = [f"{table.rstrip('/')}/{BATCH_COL}={r[BATCH_COL]}/{BUCKET_COL}={r[BUCKET_COL]}"
+             for r in latest if only is None or r[BUCKET_COL] in only]
+    rows = spark.read.schema(schema).option("basePath", table).parquet(*paths) if paths else stored.limit(0)
+    return rows.select(*ACTIVITY_COLUMNS, BUCKET_COL)
+
+
+def _write_buckets(rows: DataFrame, table: str, batch_id: int, buckets: int) -> None:
+    """One file per bucket, so that readers see either all of a new version or none."""
+    (rows.repartition(buckets, BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL)
+     .parquet(f"{table.rstrip('/')}/{BATCH_COL}={batch_id}"))
+
+
 def start_current_state_upsert(stream: DataFrame, table: str, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
-    """Merge each batch into the keyed current-state table at ``table``."""
+                               available_now: bool = True, buckets: int = 16) -> StreamingQuery:
+    """Merge each batch into the keyed current-state table at ``table``.
+
+    ``buckets`` must stay the same for as long as the table is used. Choose it so that
+    a bucket fits into one task.
+    """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch_winners(batch), table, batch_id)
+        rows = batch.select(*ACTIVITY_COLUMNS)
+        if batch_id > 0:
+            touched = {r[0] for r in rows.select(_bucket(buckets)).distinct().collect()}
+            stored = latest_buckets(batch.sparkSession, table, batch_id, touched)
+            rows = rows.unionByName(stored.drop(BUCKET_COL))
+        _write_buckets(batch_winners(rows).withColumn(BUCKET_COL, _bucket(buckets)), table, batch_id, buckets)
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -81,16 +119,13 @@ def start_current_state_upsert(stream: DataFrame, table: str, checkpoint: str,
 
 
 def read_current_state(spark: SparkSession, table: str) -> DataFrame:
-    """The current row per activity id across all committed batches (merge on read)."""
-    stored = spark.read.schema(f"{ACTIVITY_SCHEMA}, {BATCH_COL} BIGINT").parquet(table)
-    return last_per_key(stored.select(*ACTIVITY_COLUMNS), ["activity_id"],
-                        [F.col(c) for c in WINNER_ORDER])
+    """The current row per activity id after all committed batches."""
+    return latest_buckets(spark, table).drop(BUCKET_COL)
 
 
-def compact(spark: SparkSession, table: str, out: str) -> None:
-    """Fold every committed batch of ``table`` into one merged table at ``out``."""
-    read_current_state(spark, table).withColumn(BATCH_COL, F.lit(0).cast("bigint")) \
-        .write.mode("overwrite").partitionBy(BATCH_COL).parquet(out)
+def compact(spark: SparkSession, table: str, out: str, buckets: int = 16) -> None:
+    """Copy the latest version of every bucket of ``table`` to a new table at ``out``."""
+    _write_buckets(latest_buckets(spark, table), out, 0, buckets)
 
 
 def start_citation_counts(stream: DataFrame, table: str, checkpoint: str,

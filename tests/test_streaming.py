@@ -55,6 +55,27 @@ def test_upsert_survives_restart_and_replay(spark, root):
     assert _same(S.read_current_state(spark, f"{folder}/compacted"), A.activity_current_state(spark, root))
 
 
+def test_batch_rewrites_only_the_buckets_of_its_ids(spark, root):
+    folder = tempfile.mkdtemp(prefix="chemtidy-stream-")
+    os.makedirs(f"{folder}/in")
+    table, ckpt = f"{folder}/table", f"{folder}/ckpt"
+    _exports(spark, root, folder, [0])
+    _run(spark, S.start_current_state_upsert, f"{folder}/in", table, ckpt)
+    before = S.read_current_state(spark, table)
+    # One made-up later export of a single known activity.
+    changed = before.limit(1).withColumn("standard_value", F.lit("42")).withColumn("extracted_at", F.lit("2100-01-01").cast("timestamp"))
+    key = changed.first()["activity_id"]
+    changed.coalesce(1).write.parquet(f"{folder}/late")
+    name = [f for f in os.listdir(f"{folder}/late") if f.endswith(".parquet")][0]
+    os.rename(f"{folder}/late/{name}", f"{folder}/in/late.parquet")
+    _run(spark, S.start_current_state_upsert, f"{folder}/in", table, ckpt)
+    assert len([f for f in os.listdir(f"{table}/batch_id=0") if f.startswith("bucket=")]) == 16
+    assert len([f for f in os.listdir(f"{table}/batch_id=1") if f.startswith("bucket=")]) == 1
+    after = S.read_current_state(spark, table)
+    assert after.count() == after.select("activity_id").distinct().count() == before.count()
+    assert [r.standard_value for r in after.where(F.col("activity_id") == key).collect()] == ["42"]
+
+
 def test_counts_survive_restart_and_replay(spark, root):
     folder = tempfile.mkdtemp(prefix="chemtidy-stream-")
     os.makedirs(f"{folder}/in")
