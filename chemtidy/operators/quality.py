@@ -14,6 +14,7 @@ from typing import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import stored
 from .schema import col, q
 
 SAMPLE_SIZE = 20
@@ -48,9 +49,10 @@ def report_key_violations(df: DataFrame, keys: Sequence[str], mode: str = "raise
                           context: str = "") -> DataFrame:
     """``key_violations`` with a switch: ``"raise"`` or ``"warn"`` when any key repeats.
 
-    Only a bounded sample of violating keys is brought back for the message.
+    Only a bounded sample of violating keys is brought back for the message. The
+    result is stored first, so that the table is searched once.
     """
-    violations = key_violations(df, keys)
+    violations = stored(key_violations(df, keys), "key-violations")
     sample = violations.limit(SAMPLE_SIZE).collect()
     if sample:
         shown = ", ".join(str(tuple(r[k] for k in keys)) for r in sample)
@@ -142,7 +144,7 @@ def order_breaks(df: DataFrame, key: str, order: str = "_ord",
 
 def check_sorted(df: DataFrame, key: str, order: str = "_ord", context: str = "") -> DataFrame:
     """Warn, never fail, when rows are out of key order; returns the one-row report."""
-    report = order_breaks(df, key, order)
+    report = stored(order_breaks(df, key, order), "order-breaks")
     row = report.first()
     if row is not None and not row["sorted"]:
         where = f" in {context}" if context else ""

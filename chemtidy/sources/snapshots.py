@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from typing import Optional
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,9 @@ def list_snapshots(spark: SparkSession, folder: str, prefix: str, ext: str = "cs
     pattern = f"{folder.rstrip('/')}/{prefix}_*.{ext}"
     try:
         files = spark.read.format("binaryFile").load(pattern).select("path")
-    except Exception:  # the glob matched nothing
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     dated = files.select("path", F.regexp_extract("path", DATE_RE, 1).alias("date")) \
         .filter(F.col("date") != "")
