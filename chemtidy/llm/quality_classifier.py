@@ -95,22 +95,28 @@ def refined(weights: np.ndarray, positive: np.ndarray, drawn: np.ndarray, unlabe
     return best
 
 
-def class_prior(positive: np.ndarray, drawn: np.ndarray, unlabelled: DataFrame) -> float:
+def class_prior(positive: np.ndarray, drawn: np.ndarray, unlabelled: DataFrame, splits: int = 4) -> float:
     """The share of good texts among all rows of ``unlabelled``.
 
     Above any score, the share of unlabelled texts is at least the prior times the share of
     good ones. So the smallest ratio of the two bounds the prior, and reaches it where
     hardly any bad text scores as high. Half of the good texts train the score and the
-    others are counted; margins for chance keep small counts from deciding.
+    others are counted; margins for chance keep small counts from deciding. The result is the
+    mean over ``splits`` random halves, all counted in one pass.
     """
-    counted = positive[1::2] if len(positive) > 1 else positive
-    weights = fit(positive[::2], drawn, 0.5)
-    cuts = np.quantile(_with_offset(counted) @ weights, np.linspace(0, 0.95, 39))
-    total = summed(unlabelled, lambda x: np.append((_with_offset(x) @ weights >= cuts[:, None]).sum(1), len(x)))
-    good = (_with_offset(counted) @ weights >= cuts[:, None]).mean(1)
-    share = total[:-1] / total[-1]
-    margin = np.sqrt(np.log(40) / 2) * (total[-1] ** -0.5 + len(counted) ** -0.5)
-    return float(np.clip((share / good)[np.argmin((share + margin) / good)], 0.01, 0.99))
+    random, tries = np.random.default_rng(0), []
+    for _ in range(splits):
+        order = random.permutation(positive)
+        half = (len(order) + 1) // 2
+        weights, counted = fit(order[:half], drawn, 0.5), _with_offset(order[half:] if len(order) > 1 else order)
+        cuts = np.quantile(counted @ weights, np.linspace(0, 0.95, 39))[:, None]
+        tries.append((weights, cuts, (counted @ weights >= cuts).mean(1), len(counted)))
+    total = summed(unlabelled, lambda x: np.concatenate([*((_with_offset(x) @ w >= cuts).sum(1) for w, cuts, *_ in tries), [len(x)]]))
+    found = []
+    for (*_, good, n), count in zip(tries, np.split(total[:-1], splits)):
+        share, margin = count / total[-1], np.sqrt(np.log(40) / 2) * (total[-1] ** -0.5 + n ** -0.5)
+        found.append((share / good)[np.argmin((share + margin) / good)])
+    return float(np.clip(np.mean(found), 0.01, 0.99))
 
 
 def summed(rows: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
@@ -178,8 +184,6 @@ def train(found: DataFrame, labels: DataFrame, sample: int = 10_000) -> np.ndarr
         _drawn(unlabelled.join(F.broadcast(ids), "doc_id", "left_semi"), sample), _drawn(unlabelled, sample)))
     if not len(good) or not len(other):
         return np.zeros(FEATURES + 1)
-    # In a random order, as half of the good rows have a job of their own.
-    good = np.random.default_rng(0).permutation(good)
     prior = class_prior(good, other, unlabelled)
     return refined(fit(good, other, prior), good, other, unlabelled, prior)
 
