@@ -32,6 +32,16 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return np.hstack([vectors, np.sqrt(np.maximum(top - square, 0))[:, None]]).astype(np.float32) / np.float32(max(top, 1e-300) ** 0.5)
 
 
+def entry_order(vectors: np.ndarray) -> np.ndarray:
+    """Longest vectors first, equally long ones in random order.
+
+    Long vectors have the largest inner products with most queries, so they belong
+    in the upper layers and among the oldest links.
+    """
+    order = np.random.default_rng(7).permutation(len(vectors))
+    return order[np.argsort(-(vectors[order] ** 2).sum(1), kind="stable")]
+
+
 def build(vectors: np.ndarray, links: int = LINKS) -> list[np.ndarray]:
     """The layers of a graph, lowest first: row ``i`` holds the neighbours of node ``i``, padded with ``i``.
 
@@ -129,7 +139,7 @@ def indexed(vectors: DataFrame, k: int) -> DataFrame:
     def graph(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         data = np.stack(table.column("embedding").to_numpy())
-        order = np.random.default_rng(7).permutation(len(data))  # entry order must not follow the data's
+        order = entry_order(data)
         data, ids = data[order], table.column("ids").take(pa.array(order))
         layers = build(data)
         return pa.table({"shard": table.column("shard").slice(0, 1), "vectors": [data.tobytes()], "dimension": pa.array([data.shape[1]], pa.int32()),

@@ -5,6 +5,7 @@ import hashlib
 import json
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from chemtidy.llm import chat, neighbours, url_filter, warc
@@ -28,6 +29,18 @@ def test_neighbours_against_all_vectors(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("spread", [0, 0.5])
+def test_recall_on_a_full_shard(spread):
+    draw = np.random.default_rng(1)
+    data = draw.normal(size=(neighbours.SHARD_ROWS, 64))
+    data *= (draw.lognormal(0, spread, len(data)) / np.linalg.norm(data, axis=1) ** (spread == 0))[:, None]
+    queries = data[:200]
+    data = data[neighbours.entry_order(data)]
+    found = neighbours.search(data, neighbours.build(data), queries)
+    best = np.argpartition(-(queries @ data.T), 19, 1)[:, :20]
+    assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(found.tolist(), best.tolist())]) >= 0.9
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a/", "<p>é</p>"), (2, "http://b/\nx", "<p>é</p>"), (3, None, None), (4, "u", ""), (5, "u", "x" * 300_000), (6, "u", "a\r\n\r\nb")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)
