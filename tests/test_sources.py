@@ -77,8 +77,23 @@ def test_header_repair_refuses_empty(spark, folder):
         D.read_delimited_repaired(spark, f"{folder}/e.csv")
 
 
+def test_charsets_are_decoded_in_one_scan(spark, folder):
+    # Made-up exports: one with a byte order mark, one with a byte that its charset lacks.
+    texts = {"utf-8": "Ångström – 日本", "utf-8-sig": "café – 日本", "cp1252": "€ “Å” é", "ascii": "plain"}
+    for charset, text in texts.items():
+        with open(f"{folder}/{charset}.csv", "w", encoding=charset, newline="") as fh:
+            fh.write(f'k,Größe\n{charset},"{text}\n{text}"\n' if charset != "ascii" else f"k,Size\n{charset},{text}\n{charset},NA\n")
+    with open(f"{folder}/cp1252.csv", "ab") as fh:
+        fh.write(b"bad,\x81\xe9\n")
+    for columns in (None, ["k", "v"]):
+        df = D.read_delimited_any_charset(spark, folder, D.CsvOptions(multi_line=True), columns=columns)
+        assert df.columns[1] in ("Größe", "Size") if columns is None else df.columns == ["k", "v", "_charset"]
+        want = {(c, f"{t}\n{t}" if c != "ascii" else t) for c, t in texts.items()} | {("ascii", None), ("bad", "�é")}
+        assert {(r[0], r[1]) for r in df.collect()} == want
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("] csv") == 1
+
+
 def test_charset_fallback_per_file(spark, folder):
-    D.legacy_charsets_enabled(spark)
     text = "pages 12–19 – café"
     os.makedirs(f"{folder}/u"), os.makedirs(f"{folder}/w")
     with open(f"{folder}/u/a.csv", "w", encoding="utf-8") as fh:
