@@ -111,6 +111,15 @@ def test_writers_replace_earlier_output(spark, root):
         assert _same(back, df)
 
 
+def test_published_tables_are_stored(spark, root):
+    from chemtidy.plans import published
+    for publish, job in ((published.typed_activity_table, A.activity_conform), (published.current_activity_table, A.activity_current_state),
+                         (published.curated_assay_table, AS.assay_curation), (published.curated_molecule_table, M.molecule_curation)):
+        table, again = publish(spark, root), publish(spark, root)
+        assert table.dtypes == job(spark, root).dtypes and _same(table, job(spark, root))
+        assert table.inputFiles() and not set(table.inputFiles()) & set(again.inputFiles())
+
+
 def test_command_line_runs_a_job(spark, root, capsys):
     import tempfile
     from chemtidy.__main__ import jobs, main
