@@ -67,7 +67,7 @@ def stereoisomer_gaps(potency: DataFrame, molecules: DataFrame) -> DataFrame:
     ``molecules`` must carry the table order; a molecule's first row counts. Ties go to the
     first id for the strongest and to the last one for the weakest.
     """
-    first = first_per_key(molecules, ["molecule_chembl_id"], [F.col(ORDER_COL)])
+    first = first_per_key(molecules, ["molecule_chembl_id"], [ORDER_COL])
     skeletons = with_structure_keys(first).select("molecule_chembl_id", F.upper("skeleton_inchi_key").alias("skeleton_inchi_key")).where(F.col("skeleton_inchi_key") != "")
     rank = F.struct((-_rounded(F.col("median_pchembl"))).alias("p"), F.col("molecule_chembl_id").alias("id"))
     ends = potency.join(skeletons, "molecule_chembl_id").groupBy("skeleton_inchi_key", "target_chembl_id").agg(

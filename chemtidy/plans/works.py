@@ -30,7 +30,7 @@ def align_sources(tables: Mapping[str, DataFrame], id_columns: Mapping[str, str]
         number = pmid_digits(F.col(id_columns[name])).try_cast("bigint")
         keyed = table.withColumn("_number", number).where("_number IS NOT NULL")
         keys = ["_number", KEY] if KEY in table.columns else ["_number"]
-        own = first_per_key(keyed, keys, [F.col(ORDER_COL)]).drop(ORDER_COL)
+        own = first_per_key(keyed, keys, [ORDER_COL]).drop(ORDER_COL)
         wide = own if wide is None else wide.join(own, "_number", "left")
     wide = wide.drop("PMID").withColumn("PMID", F.col("_number").cast("string"))
     have = set(wide.columns)

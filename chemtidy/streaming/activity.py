@@ -36,6 +36,8 @@ from ..sources.tables import ACTIVITY_SCHEMA
 WINNER_ORDER = ["extracted_at", "source_file", "standard_value"]
 BATCH_COL = "batch_id"
 BUCKET_COL = "bucket"
+# Rows of a bucket on average, at most; a task sorts a few buckets in memory.
+BUCKET_ROWS = 200_000
 
 
 def read_activity_stream(spark: SparkSession, path: str,
@@ -61,16 +63,25 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
 
 
-def batch_winners(batch: DataFrame) -> DataFrame:
-    """The current-state winner of every activity id in one batch."""
-    return last_per_key(batch.select(*ACTIVITY_COLUMNS), ["activity_id"],
-                        [F.col(c) for c in WINNER_ORDER])
+def batch_winners(rows: DataFrame, buckets: int) -> DataFrame:
+    """The current-state winner of every activity id, with its bucket.
+
+    Rows are dealt by bucket first and merged there, so they are shuffled once
+    and a task holds no more than its buckets, however large the batch.
+    """
+    dealt = rows.select(*ACTIVITY_COLUMNS, _bucket(buckets).alias(BUCKET_COL)).repartition(buckets, BUCKET_COL)
+    return last_per_key(dealt, [BUCKET_COL, "activity_id"], WINNER_ORDER)
 
 
 def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH_COL}={batch_id}")
 
 
+def buckets_for(rows: int) -> int:
+    """A number of buckets for a table that is built from ``rows`` activity rows."""
+    return max(16, -(-rows // BUCKET_ROWS))
+
+
 def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("activity_id"), F.lit(buckets)).cast("int")
 
@@ -92,9 +103,12 @@ def latest_buckets(spark: SparkSession, table: str, before: Optional[int] = None
     return rows.select(*ACTIVITY_COLUMNS, BUCKET_COL)
 
 
-def _write_buckets(rows: DataFrame, table: str, batch_id: int, buckets: int) -> None:
-    """One file per bucket, so that readers see either all of a new version or none."""
-    (rows.repartition(buckets, BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL)
+def _write_buckets(rows: DataFrame, table: str, batch_id: int) -> None:
+    """One file per bucket, so that readers see either all of a new version or none.
+
+    All ``rows`` of a bucket lie in one partition.
+    """
+    (rows.write.mode("overwrite").partitionBy(BUCKET_COL)
      .parquet(f"{table.rstrip('/')}/{BATCH_COL}={batch_id}"))
 
 
@@ -103,7 +117,7 @@ def start_current_state_upsert(stream: DataFrame, table: str, checkpoint: str,
     """Merge each batch into the keyed current-state table at ``table``.
 
     ``buckets`` must stay the same for as long as the table is used. Choose it so that
-    a bucket fits into one task.
+    a bucket fits into one task (``buckets_for``).
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*ACTIVITY_COLUMNS)
@@ -111,7 +125,7 @@ def start_current_state_upsert(stream: DataFrame, table: str, checkpoint: str,
             touched = {r[0] for r in rows.select(_bucket(buckets)).distinct().collect()}
             stored = latest_buckets(batch.sparkSession, table, batch_id, touched)
             rows = rows.unionByName(stored.drop(BUCKET_COL))
-        _write_buckets(batch_winners(rows).withColumn(BUCKET_COL, _bucket(buckets)), table, batch_id, buckets)
+        _write_buckets(batch_winners(rows, buckets), table, batch_id)
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -125,7 +139,7 @@ def read_current_state(spark: SparkSession, table: str) -> DataFrame:
 
 def compact(spark: SparkSession, table: str, out: str, buckets: int = 16) -> None:
     """Copy the latest version of every bucket of ``table`` to a new table at ``out``."""
-    _write_buckets(latest_buckets(spark, table), out, 0, buckets)
+    _write_buckets(latest_buckets(spark, table).repartition(buckets, BUCKET_COL), out, 0)
 
 
 def start_citation_counts(stream: DataFrame, table: str, checkpoint: str,

@@ -3,6 +3,7 @@ no shuffle at all in row-local jobs, and filters and column pruning reaching the
 
 import pytest
 
+from chemtidy.operators import dedupe
 from chemtidy.plans import activities as A
 from chemtidy.plans import assays as AS
 from chemtidy.plans import molecules as M
@@ -95,3 +96,12 @@ def test_first_row_per_key_combines_before_the_shuffle(spark, root):
 def test_current_state_combines_before_the_shuffle(spark, root):
     text = plan_text(A.activity_current_state(spark, root))
     assert "partial_max" in text and text.find("Exchange hashpartitioning") < text.find("partial_max")
+
+
+def test_order_columns_are_shuffled_once(spark):
+    rows = spark.createDataFrame([(1, "b", "x", 1), (1, "b", "y", 2), (1, "a", "z", 3), (2, None, None, None)], "k int, name string, other string, n int")
+    last = dedupe.last_per_key(rows, ["k"], ["name"])
+    packed = last._jdf.queryExecution().optimizedPlan().toString().split("max(", 1)[1].split("_w", 1)[0]
+    assert packed.count("name#") == 1
+    assert sorted(map(tuple, last.collect())) == [(1, "b", "y", 2), (2, None, None, None)]
+    assert sorted(map(tuple, dedupe.first_per_key(rows.select("k", "name"), ["k"], ["name"]).collect())) == [(1, "a"), (2, None)]

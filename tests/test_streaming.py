@@ -88,3 +88,13 @@ def test_counts_survive_restart_and_replay(spark, root):
     _replay_last_batch(ckpt)
     _run(spark, S.start_citation_counts, f"{folder}/in", table, ckpt)
     assert _same(S.read_citation_counts(spark, table), want)
+
+
+def test_buckets_grow_with_the_table_and_rows_are_shuffled_once(spark, root):
+    assert S.buckets_for(1000) == 16
+    assert S.buckets_for(100_000_000) * S.BUCKET_ROWS >= 100_000_000
+    rows = spark.read.parquet(f"{root}/activity.parquet")
+    winners = S.batch_winners(rows, 40)
+    assert winners._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    held = winners.select("bucket", F.spark_partition_id().alias("p")).distinct().groupBy("bucket").count()
+    assert held.count() == 40 and held.where("count > 1").count() == 0
