@@ -30,10 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import is_true_flag
 from ..operators.dedupe import last_per_key
-from ..plans.activities import ACTIVITY_COLUMNS
+from ..plans.activities import ACTIVITY_COLUMNS, WINNER_ORDER
 from ..sources.tables import ACTIVITY_SCHEMA
 
-WINNER_ORDER = ["extracted_at", "source_file", "standard_value"]
 BATCH_COL = "batch_id"
 BUCKET_COL = "bucket"
 # Rows of a bucket on average, at most; a task sorts a few buckets in memory.

@@ -7,6 +7,7 @@ from chemtidy.operators import dedupe
 from chemtidy.plans import activities as A
 from chemtidy.plans import assays as AS
 from chemtidy.plans import molecules as M
+from chemtidy.plans import dataset
 from chemtidy.plans import publications as P
 from chemtidy.plans import targets as T
 
@@ -105,3 +106,10 @@ def test_order_columns_are_shuffled_once(spark):
     assert packed.count("name#") == 1
     assert sorted(map(tuple, last.collect())) == [(1, "b", "y", 2), (2, None, None, None)]
     assert sorted(map(tuple, dedupe.first_per_key(rows.select("k", "name"), ["k"], ["name"]).collect())) == [(1, "a"), (2, None)]
+
+
+def test_analysis_table_shuffles_deciding_columns_only(spark, root):
+    """Comments don't change which values win, and abstracts aren't part of the table."""
+    assert set(dataset.OWN_COLUMNS) <= set(dataset.DECIDING_COLUMNS) and "activity_comment" not in dataset.DECIDING_COLUMNS
+    first = dataset.first_rows(spark, root, "document_sources", "ChEMBL_document_chembl_id").select("ChEMBL_document_chembl_id", "PMID")
+    assert "PubMed_Abstract" not in first._jdf.queryExecution().executedPlan().toString()
