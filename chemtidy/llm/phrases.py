@@ -1,10 +1,10 @@
 """Collocations: phrases whose words stand together far more often than apart.
 
-The corpus is mined in a few shards. A phrase that occurs ``support`` times in all
+The corpus is mined from single words up: a longer run can only be frequent if the
+two runs that it extends are. What is frequent is then counted exactly and by its text.
+It can also be mined in ``shards``. A phrase that occurs ``support`` times in all
 occurs ``support / shards`` times in one of them at least, so each shard is mined
-completely at that lower support, from single words up: a longer run can only be
-frequent if the two runs that it extends are. What is frequent in any shard is then
-counted over the whole corpus, exactly and by its text.
+at that lower support. This lets more rare phrases through to the exact count.
 
 Many tasks mine one shard together, so neither its size nor a frequent phrase
 burdens a single one. The runs found so far travel as a bitmap of fixed size. It lets some
@@ -120,7 +120,7 @@ def mined(docs: DataFrame, known: np.ndarray, length: int, shards: int, least: i
     Tasks hand on the sums of their runs as arrays, one for each range of hashes. Of
     a hash 32 bits and the range are kept, so a few runs may be counted together.
     """
-    ranges = 1 << (int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+    ranges = 2 << (int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % shards
@@ -201,7 +201,7 @@ def _part(first: Column, size: Column) -> Column:
 
 
 def collocations(docs: DataFrame, longest: int = 4, support: int = 30, cover: int = 80, best: int = 2000,
-                 shards: int = 2, filter_bits: int = 1 << 26) -> DataFrame:
+                 shards: int = 1, filter_bits: int = 1 << 26) -> DataFrame:
     """The ``best`` phrases of two to ``longest`` words of each language, ranked by how closely their words belong together.
 
     Texts are lower-cased (A-Z only) and phrases don't cross punctuation or line

@@ -112,3 +112,18 @@ def test_ranks_of_keys_over_the_whole_range(spark):
     assert [r["rank"] for r in found] == list(range(1, 501))
     assert [(r.a, r.b) for r in found] == sorted(r[:2] for r in rows)
     assert {r.i for r in found} == set(range(500))
+
+
+def test_only_frequent_phrases_are_counted_by_text(spark, monkeypatch):
+    seen = []
+    counted = phrases.counted
+
+    def kept(*args):
+        seen.append(counted(*args))
+        return seen[0]
+
+    monkeypatch.setattr(phrases, "counted", kept)
+    text = "ka mi. " * 40 + "lo re. " * 20  # 20 is over half of the support, but below it
+    found = phrases.collocations(spark.createDataFrame([(1, text, "en", 1, 1)], SCHEMA))
+    assert [r.phrase for r in found.collect()] == ["ka mi"]
+    assert {r.phrase for r in seen[0].collect()} == {"", "ka", "mi", "ka mi"}
