@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from chemtidy.llm import line_dedup, mixing, near_duplicates, packing, quality_classifier, quality_rules
+from chemtidy.llm import components, line_dedup, mixing, near_duplicates, packing, quality_classifier, quality_rules
 
 SCHEMA = "doc_id long, text string, lang string, source string, length int"
 WORDS = [a + b + "ing" for a in "bcdfghjklmnprstvwxyz" for b in ("a", "e", "i", "o", "u", "ai", "ou", "ee")]
@@ -204,3 +204,22 @@ def test_repeated_lines_of_rows_that_share_an_id(spark):
     rows = [(1, f"{line}\n{PROSE[3]}"), (5, f"{other}\n{line}"), (5, f"{PROSE[4]}\n{PROSE[5]}\n{line}x"), (5, f"{other}\n{line}")]
     found = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), spare_copies=False)
     assert sorted(map(tuple, found.collect())) == sorted([(1, rows[0][1]), (5, other), (5, f"{PROSE[4]}\n{PROSE[5]}"), (5, other)])
+
+
+@pytest.mark.parametrize("sketched", [True, False])
+def test_alike_members_against_plain_sets(sketched):
+    draw = np.random.default_rng(5)
+    base = [np.unique(draw.integers(0, 1 << 40, 90)) for _ in range(4)]
+    sets = [np.unique(np.concatenate((b[k:], draw.integers(0, 1 << 40, k)))) for b in base for k in (0, 3, 9, 20, 60)]
+    members = [{"hashes": s, "n_shingles": len(s)} for s in sets]
+    alike = near_duplicates.similar_sets(80, sketched)(members)
+    for own in members:
+        want = [i for i, s in enumerate(sets) if 100 * len(np.intersect1d(s, own["hashes"])) >= 80 * len(np.union1d(s, own["hashes"]))]
+        assert list(alike(own)) == want
+
+
+def test_blocks_are_compared_in_many_tasks(spark):
+    rows = spark.createDataFrame([(1, 0, 7, 7)], "group long, block int, doc_id long, comp long")
+    items = spark.createDataFrame([(7, [1], 1)], "doc_id long, hashes array<long>, n_shingles long")
+    plan = components.met_members(rows, rows, items, near_duplicates.similar_sets(80, False))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan  # Spark merges the tasks of other shuffles by their bytes
