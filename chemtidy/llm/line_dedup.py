@@ -4,8 +4,8 @@ A segment-partition edit join. If two lines differ in at most ``edits`` bytes an
 one is cut into ``edits + 1`` segments, one segment stands unchanged in the other
 line, shifted by a few places at most. So each line is listed under its own
 segments and under the substrings where segments of lines of its own length or
-slightly shorter ones could stand. Lines that meet are compared by a banded
-bit-parallel edit distance.
+slightly shorter ones could stand. Lines that meet are compared by how far they
+agree with each further edit.
 """
 
 from __future__ import annotations
@@ -107,47 +107,38 @@ def line_rows(docs: DataFrame, edits: int, words: int) -> DataFrame:
 def within_edits(left: list[bytes], right: list[bytes], edits: int) -> np.ndarray:
     """Which pairs of lines differ in at most ``edits`` bytes inserted, deleted or replaced.
 
-    A column of the distance table is held as differences between neighbouring
-    cells, one bit each, and only the ``2 * edits + 1`` cells around the diagonal
-    count. All pairs move on by one byte of the right line at a time.
+    For each shift between the lines, follows how far into the right one they can
+    agree with one more edit each time. All pairs are searched for their next
+    difference at once, so the steps depend on ``edits`` and not on the lines' length.
     """
-    width = 2 * edits + 1
-    one, full = np.uint64(1), np.uint64((1 << width) - 1)
     size = np.array([[len(a), len(b)] for a, b in zip(left, right)], np.int64).reshape(-1, 2)
-    most = int(size.max(initial=0))
-    # Text codes from 1 on; the padding of both sides differs, so it never matches.
-    a = np.zeros((len(left), most + 2 * width), np.uint16)
-    b = np.full((len(left), most), 999, np.uint16)
-    for k, (x, y) in enumerate(zip(left, right)):
-        a[k, edits:edits + len(x)] = np.frombuffer(x, np.uint8) + np.uint16(1)
-        b[k, :len(y)] = np.frombuffer(y, np.uint8)
-        b[k, :len(y)] += 1
-    # Bit t stands for row j - edits + t of column j; rows above the table count as matches at no cost.
-    up = np.full(len(left), full >> np.uint64(edits) << np.uint64(edits), np.uint64)
-    down = np.zeros(len(left), np.uint64)
-    lowest = np.full(len(left), edits, np.int64)  # distance at the band's lower edge
-    result = np.full(len(left), edits + 1, np.int64)
-    result[size[:, 1] == 0] = size[size[:, 1] == 0, 0]
-    for j in range(most):
-        match = np.zeros(len(left), np.uint64)
-        for t in range(width):
-            match |= (a[:, j + t] == b[:, j]).astype(np.uint64) << np.uint64(t)
-        level = (((match & up) + up) ^ up) | match | down
-        right_up, right_down = down | ~(level | up), level & up
-        lowest += ((level >> np.uint64(width - 1)) & one) == 0
-        shifted = (level & full) >> one
-        up, down = (right_down | ~(shifted | right_up)) & full, shifted & right_up & full
-        done = np.flatnonzero(size[:, 1] == j + 1)
-        if len(done):
-            # From the lower edge up to the row where the left line ends.
-            value = lowest[done].copy()
-            climb = j + 1 + edits - size[done, 0]
-            for t in range(width - 1):
-                bit = np.uint64(width - 2 - t)
-                step = ((up[done] >> bit) & one).astype(np.int64) - ((down[done] >> bit) & one).astype(np.int64)
-                value -= np.where(t < climb, step, 0)
-            result[done] = np.where((climb >= 0) & (climb < width), value, edits + 1)
-    return result <= edits
+    near = np.flatnonzero(np.abs(size[:, 0] - size[:, 1]) <= edits)
+    result = np.zeros(len(left), bool)
+    if not len(near):
+        return result
+    size = size[near]
+    most = int(size[:, 1].max())
+    a = np.frombuffer(b"".join([bytes(edits) + left[k].ljust(most + edits + 1, b"\0") for k in near]), np.uint8).reshape(len(near), -1)
+    b = np.frombuffer(b"".join([right[k].ljust(most + 1, b"\0") for k in near]), np.uint8).reshape(len(near), -1)
+    place = np.arange(most + 1)
+
+    def agreed(shift: int, start: np.ndarray) -> np.ndarray:
+        """Where the right lines first differ from the left ones, moved by ``shift``, from ``start`` on, or where either ends."""
+        end = np.minimum(size[:, 1], size[:, 0] - shift)
+        differ = a[:, edits + shift:edits + shift + most + 1] != b
+        differ &= place >= start[:, None]
+        differ[np.arange(len(end)), np.maximum(end, 0)] = True
+        return np.minimum(differ.argmax(1), end)
+
+    reach = {0: agreed(0, np.zeros(len(near), np.int64))}
+    for spent in range(1, edits + 1):
+        before, reach = reach, {}
+        for shift in range(-spent, spent + 1):
+            ways = [before[s] + more for s, more in ((shift, 1), (shift - 1, 0), (shift + 1, 1)) if s in before]
+            reach[shift] = agreed(shift, np.max(ways, 0))
+    for shift, end in reach.items():
+        result[near[(size[:, 0] - size[:, 1] == shift) & (end == size[:, 1])]] = True
+    return result
 
 
 def close_lines(edits: int) -> Callable[[list[dict]], Callable[[dict], np.ndarray]]:

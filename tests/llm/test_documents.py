@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -104,6 +105,15 @@ def test_edit_distance_and_segments(edits):
             assert set(keys[0]) & set(keys[1])
 
 
+def test_long_lines_are_compared_quickly():
+    line = bytes(random.Random(1).choices(b"abcdefgh ", k=20_000))
+    left, right = [line] * 3, [line[:9_000] + b"x" + line[9_001:-1], line[1:] + b"xy", line[:5_000] + b"xyz" + line[5_000:-3]]
+    began = time.process_time()
+    for _ in range(50):
+        assert line_dedup.within_edits(left, right, 2).tolist() == [True, False, False]
+    assert time.process_time() - began < 5
+
+
 def test_repeated_lines_go_and_copies_stay(spark, docs):
     line = "this very line stands in many places of the corpus"
     rows = [(i, f"{PROSE[i]}\n{line if i != 3 else line.replace('very', 'verx')}\nshort line\nshort line", "en", "a", 1) for i in range(5)]
