@@ -20,7 +20,7 @@ from __future__ import annotations
 import bisect
 import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +36,16 @@ from chemtidy.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 # Words whose ids a worker keeps at most; beyond it, the cache starts anew.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 500_000
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # How the tokenizer splits normalised text before it merges characters; a space ends a word.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+| ")
 # Words for the tokenizer's own code: whole texts, special tokens, and letters on which Unicode versions may differ.
-_ODD = regex.compile("[ \u0530-\U0010ffff]|<\\|")
+_ODD = "[ \u0530-\U0010ffff]|<\\|"
+# New words that are split and merged at once; more would only take memory.
+_LEARNT_WORDS = 50_000
+# Known words that new texts are compared with at once.
+_SOUGHT_WORDS = 100_000
 # Arrow splits words at these, the tokenizer doesn't: texts that hold one are encoded whole.
 _SEPARATORS = "[\x1c-\x1f]"
 
@@ -61,25 +65,26 @@ class WordTokens:
         self._clear()
 
     def _clear(self) -> None:
-        self.parts = _Ids({" ": []})
-        self.words = _Ids({None: [END_ID], "": []})
+        self.parts = _Ids([" "], [[]])
+        self.words = _Ids([None, ""], [[END_ID], []])
 
     def _part(self, part: str) -> list[int]:
         if not (part.isascii() and part.isprintable()):
             part = self.as_bytes.pre_tokenize_str(part)[0][0]
         return [t.id for t in self.tokenizer.model.tokenize(part)]
 
-    def _learn(self, new: list[str]) -> None:
-        plain = [w for w in new if not _ODD.search(w)]
-        if len(plain) < len(new):
-            odd = [w for w in new if _ODD.search(w)]
-            self.words.add(odd, [self.tokenizer.encode(w, add_special_tokens=False).ids for w in odd])
-        found = _PARTS.findall(self.tokenizer.normalizer.normalize_str(" ".join([*plain, ""])))
-        fresh = [p for p in set(found) if p not in self.parts.known]
-        self.parts.add(fresh, [self._part(p) for p in fresh])
-        at = self.parts.find(found)
-        ids, stops = self.parts.of(at)
-        self.words.add(plain, ids, np.diff(stops[at == 0], prepend=0))
+    def _learn(self, new: pa.Array) -> None:
+        is_odd = pc.match_substring_regex(new, _ODD)
+        if pc.any(is_odd).as_py():
+            odd = new.filter(is_odd)
+            self.words.add(odd, [self.tokenizer.encode(w, add_special_tokens=False).ids for w in odd.to_pylist()])
+        plain = new.filter(pc.invert(is_odd))
+        for k in range(0, len(plain), _LEARNT_WORDS):
+            some = plain.slice(k, _LEARNT_WORDS)
+            found = pa.array(_PARTS.findall(self.tokenizer.normalizer.normalize_str(" ".join([*some.to_pylist(), ""]))), pa.large_string()).dictionary_encode()
+            at = self.parts.find(found.dictionary, lambda fresh: self.parts.add(fresh, [self._part(p) for p in fresh.to_pylist()]))[found.indices.to_numpy()]
+            ids, stops = self.parts.of(at)
+            self.words.add(some, ids, np.diff(stops[at == 0], prepend=0))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by the end id, and where each text's ids begin."""
@@ -91,33 +96,41 @@ class WordTokens:
                              pa.large_list(pa.large_string()))
         split = pc.list_flatten(split), pc.list_value_length(split).to_numpy(zero_copy_only=False)
         words = split[0].dictionary_encode()
-        seen = words.dictionary.to_pylist()
-        if new := [w for w in seen if w not in self.words.known]:
-            self._learn(new)
-        at = self.words.find(seen)[words.indices.to_numpy(zero_copy_only=False)]
+        at = self.words.find(words.dictionary, self._learn)[words.indices.to_numpy(zero_copy_only=False)]
         ends = np.cumsum(split[1])
         ids, stops = self.words.of(np.insert(at, ends, 0))  # unit 0 is the end id
         return ids, np.concatenate(([0], stops[ends + np.arange(len(ends))]))
 
 
 class _Ids:
-    """Token ids of many strings in one array."""
+    """Token ids of many strings in one array; the strings are one Arrow array, which takes a tenth of a dict's memory."""
 
-    def __init__(self, first: dict[str | None, list[int]]):
-        self.known: dict[str | None, int] = {}
+    def __init__(self, first: list[str | None], ids: list[list[int]]):
+        self.known = pa.array([], pa.large_string())
         self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-        self.add(list(first), list(first.values()))
+        self.add(pa.array(first, pa.large_string()), ids)
 
-    def add(self, new: list[str], ids: list[list[int]] | np.ndarray, sizes: np.ndarray | None = None) -> None:
+    def add(self, new: pa.Array, ids: list[list[int]] | np.ndarray, sizes: np.ndarray | None = None) -> None:
         if sizes is None:
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             ids = np.fromiter(itertools.chain.from_iterable(ids), np.uint32, sizes.sum())
-        self.known.update(zip(new, range(len(self.bounds) - 1, len(self.bounds) - 1 + len(new))))
+        self.known = pa.concat_arrays([self.known, new])
         self.ids = np.concatenate((self.ids, ids))
         self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(sizes)))
 
-    def find(self, strings: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.known.__getitem__, strings), np.int64, len(strings))
+    def find(self, strings: pa.Array, learn: Callable[[pa.Array], None]) -> np.ndarray:
+        """The places of distinct strings; ``learn`` has to add those that are new."""
+        at, done = np.full(len(strings), -1), 0
+        rest = np.arange(len(strings))
+        while len(rest):
+            if done == len(self.known):
+                learn(strings.take(pa.array(rest)))
+            # Arrow builds a table of the known strings for each look-up, so some at a time.
+            found = pc.index_in(strings.take(pa.array(rest)), self.known.slice(done, _SOUGHT_WORDS)).fill_null(-1).to_numpy()
+            at[rest[found >= 0]] = found[found >= 0] + done
+            rest = rest[found < 0]
+            done = min(done + _SOUGHT_WORDS, len(self.known))
+        return at
 
     def of(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all these strings in a row, and where each string's ids end."""

@@ -3,6 +3,7 @@
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -26,6 +27,18 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_known_words_take_little_memory():
+    import pyarrow as pa
+    words = [f"{a}{b}{c}" for a in WORDS for b in WORDS for c in "xz"]
+    encoder = packing.WordTokens(packing.tokenizer_file())
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    encoder.encode(pa.array([" ".join(words)], pa.large_string()))
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    tracemalloc.stop()
+    assert held < 150 * len(words)
+
+
 def test_packing_round_trip(spark, docs):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(packing.tokenizer_file())
