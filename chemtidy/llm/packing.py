@@ -18,9 +18,9 @@ the driver's work don't depend on the number of documents.
 from __future__ import annotations
 
 import bisect
-import itertools
 import os
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,9 +43,11 @@ _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|
 # Words for the tokenizer's own code: whole texts, special tokens, and letters on which Unicode versions may differ.
 _ODD = "[ \u0530-\U0010ffff]|<\\|"
 # New words that are split and merged at once; more would only take memory.
-_LEARNT_WORDS = 50_000
+_LEARNT_WORDS = 20_000
 # Known words that new texts are compared with at once.
 _SOUGHT_WORDS = 100_000
+# Words whose ids are copied at once: the places of single ids take several times the memory of the ids.
+_GATHERED_WORDS = 50_000
 # Arrow splits words at these, the tokenizer doesn't: texts that hold one are encoded whole.
 _SEPARATORS = "[\x1c-\x1f]"
 
@@ -77,12 +79,12 @@ class WordTokens:
         is_odd = pc.match_substring_regex(new, _ODD)
         if pc.any(is_odd).as_py():
             odd = new.filter(is_odd)
-            self.words.add(odd, [self.tokenizer.encode(w, add_special_tokens=False).ids for w in odd.to_pylist()])
+            self.words.add(odd, (self.tokenizer.encode(w, add_special_tokens=False).ids for w in odd.to_pylist()))
         plain = new.filter(pc.invert(is_odd))
         for k in range(0, len(plain), _LEARNT_WORDS):
             some = plain.slice(k, _LEARNT_WORDS)
             found = pa.array(_PARTS.findall(self.tokenizer.normalizer.normalize_str(" ".join([*some.to_pylist(), ""]))), pa.large_string()).dictionary_encode()
-            at = self.parts.find(found.dictionary, lambda fresh: self.parts.add(fresh, [self._part(p) for p in fresh.to_pylist()]))[found.indices.to_numpy()]
+            at = self.parts.find(found.dictionary, lambda fresh: self.parts.add(fresh, (self._part(p) for p in fresh.to_pylist())))[found.indices.to_numpy()]
             ids, stops = self.parts.of(at)
             self.words.add(some, ids, np.diff(stops[at == 0], prepend=0))
 
@@ -107,20 +109,26 @@ class _Ids:
 
     def __init__(self, first: list[str | None], ids: list[list[int]]):
         self.known = pa.array([], pa.large_string())
-        self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.ids, self.bounds = np.empty(1 << 20, np.uint32), np.zeros(1 << 18, np.int64)
         self.add(pa.array(first, pa.large_string()), ids)
 
-    def add(self, new: pa.Array, ids: list[list[int]] | np.ndarray, sizes: np.ndarray | None = None) -> None:
+    def add(self, new: pa.Array, ids: Iterable[list[int]] | np.ndarray, sizes: np.ndarray | None = None) -> None:
         if sizes is None:
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            ids = np.fromiter(itertools.chain.from_iterable(ids), np.uint32, sizes.sum())
+            flat, counts = array("I"), array("q")
+            for some in ids:
+                flat.extend(some)
+                counts.append(len(some))
+            ids, sizes = np.array(flat, np.uint32), np.array(counts, np.int64)
+        count, used = len(self.known), self.bounds[len(self.known)]
         self.known = pa.concat_arrays([self.known, new])
-        self.ids = np.concatenate((self.ids, ids))
-        self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(sizes)))
+        self.ids = _with_room(self.ids, used + len(ids))
+        self.ids[used:used + len(ids)] = ids
+        self.bounds = _with_room(self.bounds, len(self.known) + 1)
+        self.bounds[count + 1:len(self.known) + 1] = used + np.cumsum(sizes)
 
     def find(self, strings: pa.Array, learn: Callable[[pa.Array], None]) -> np.ndarray:
         """The places of distinct strings; ``learn`` has to add those that are new."""
-        at, done = np.full(len(strings), -1), 0
+        at, done = np.full(len(strings), -1, np.int32), 0
         rest = np.arange(len(strings))
         while len(rest):
             if done == len(self.known):
@@ -134,10 +142,25 @@ class _Ids:
 
     def of(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all these strings in a row, and where each string's ids end."""
-        begin = self.bounds[at]
-        size = self.bounds[at + 1] - begin
-        stop = np.cumsum(size)
-        return self.ids[np.arange(stop[-1] if len(stop) else 0) + np.repeat(begin - stop + size, size)], stop
+        stops = np.cumsum(self.bounds[at + 1] - self.bounds[at])
+        ids = np.empty(stops[-1] if len(stops) else 0, np.uint32)
+        done = 0
+        for k in range(0, len(at), _GATHERED_WORDS):
+            begin = self.bounds[at[k:k + _GATHERED_WORDS]]
+            stop = stops[k:k + _GATHERED_WORDS]
+            size = np.diff(stop, prepend=done)
+            ids[done:stop[-1]] = self.ids[np.arange(done, stop[-1]) + np.repeat(begin - stop + size, size)]
+            done = stop[-1]
+        return ids, stops
+
+
+def _with_room(values: np.ndarray, size: int) -> np.ndarray:
+    """``values``, or a copy at least twice as long if ``size`` items don't fit: growing bit by bit leaves gaps in memory."""
+    if size <= len(values):
+        return values
+    longer = np.empty(max(size, 2 * len(values)), values.dtype)
+    longer[:len(values)] = values
+    return longer
 
 
 _encoders: dict[str, WordTokens] = {}
@@ -156,7 +179,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
         _encoders[tokenizer_file] = encoder
         for batch in batches:
             column = batch.column("text").cast(pa.large_string()).fill_null("")
-            for block in text_blocks(column, 4 * BLOCK_BYTES):  # larger blocks repeat more words
+            for block in text_blocks(column, 2 * BLOCK_BYTES):  # larger blocks repeat more words
                 ids, bounds = encoder.encode(column.slice(block.first, len(block)))
                 total = np.diff(bounds)
                 pieces = -(-total // sequence_tokens)

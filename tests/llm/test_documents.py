@@ -39,6 +39,20 @@ def test_known_words_take_little_memory():
     assert held < 150 * len(words)
 
 
+def test_encoding_needs_little_memory_besides_the_ids():
+    import pyarrow as pa
+    encoder = packing.WordTokens(packing.tokenizer_file())
+    texts = pa.array(["one more word " * 100_000] * 2, pa.large_string())
+    expected = encoder.tokenizer.encode("one more word", add_special_tokens=False).ids
+    encoder.encode(texts)
+    tracemalloc.start()
+    ids, bounds = encoder.encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids.tolist() == 2 * (100_000 * expected + [packing.END_ID]) and bounds.tolist() == [0, len(ids) // 2, len(ids)]
+    assert peak < 8 * ids.nbytes
+
+
 def test_packing_round_trip(spark, docs):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(packing.tokenizer_file())
